@@ -50,6 +50,7 @@ class Settings:
         if isinstance(self.platforms, str) or not self.platforms:
             raise ValueError("platforms must be a non-empty list of names")
         object.__setattr__(self, "platforms", tuple(dict.fromkeys(self.platforms)))
+        object.__setattr__(self, "platform_account_keys", dict(self.platform_account_keys))
         if self.months_back < 0 or self.lookback_days < 0:
             raise ValueError("months_back and lookback_days must not be negative")
         for name in ("fee", "fee_tolerance", "max_diff", "ok_tolerance"):

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from settlebook.config import Settings
 from settlebook.functions.money import money
-from settlebook.operators.closest import DAY
 from settlebook.operators.vouchers import daily_totals
 
 DEBIT, CREDIT = "bank_debit", "platform_credit"
@@ -69,7 +68,8 @@ def attach_totals(vouchers: DataFrame) -> DataFrame:
     The totals are one row per platform and day, so they are broadcast. A window would gather
     all vouchers of a day in one task.
     """
-    return vouchers.join(F.broadcast(daily_totals(vouchers).drop("vouchers")), DAY)
+    totals = daily_totals(vouchers).drop("vouchers")
+    return vouchers.join(F.broadcast(totals), ["pay_date", "platform"])
 
 
 def split_sides(vouchers: DataFrame) -> DataFrame:

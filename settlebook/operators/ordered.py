@@ -144,11 +144,10 @@ def mutual_best(
 ) -> DataFrame:
     """The candidate pairs that come first by `order` for both their left and their right item.
 
-    Both ranks are taken over all candidates, so an item whose first choice prefers another gets
-    no second choice. Each item should have a bounded number of candidates.
+    Both sides choose among all candidates, so an item whose first choice prefers another gets no
+    second choice. `order` must leave no ties. Null keys form a group like any other.
     """
-    ranks = {
-        name: F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        for name, keys in (("_left_rank", left_keys), ("_right_rank", right_keys))
-    }
-    return candidates.withColumns(ranks).where("_left_rank = 1 and _right_rank = 1").drop(*ranks)
+    keyed = candidates.withColumn("_pair", F.struct(*dict.fromkeys([*left_keys, *right_keys])))
+    left_choices = first_per_group(keyed, left_keys, order)
+    right_choices = first_per_group(keyed, right_keys, order)
+    return left_choices.join(right_choices, "_pair", "left_semi").drop("_pair")

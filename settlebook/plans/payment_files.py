@@ -15,6 +15,7 @@ from settlebook.config import MARCH_CLOSE, Settings
 from settlebook.functions.money import coerce_amount, finite_sum
 from settlebook.operators.ordered import first_per_group, first_rows
 from settlebook.operators.payments import (
+    CATALOG_HEADERS,
     POSITION,
     REPORT_HEADERS,
     load_catalog,
@@ -22,6 +23,7 @@ from settlebook.operators.payments import (
     payments_report,
 )
 from settlebook.session import concurrently
+from settlebook.sources.delimited import read_delimited
 from settlebook.sources.inbox import Inbox, unpack_archive
 from settlebook.sources.sinks import is_complete, read_stored, write_table
 from settlebook.sources.storage import materialize, output_folder
@@ -123,6 +125,23 @@ def report_workbooks_export(
     return _export(report, output, partition_by=["category"], rows_per_file=rows_per_file)
 
 
+def catalog_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the stored catalog to `catalog_csv` for editing; return it as a reader will see it."""
+    path = f"{output_folder(spark, output, 'catalog')}/catalog_csv"
+    catalog = read_table(spark, data_dir, "payment_catalog")
+    catalog.toDF(*CATALOG_HEADERS).write.csv(
+        path,
+        mode="overwrite",
+        header=True,
+        escape='"',
+        quoteAll=True,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+    exported = read_delimited(spark, path, "Id bigint, Categoria string", multi_line=True)
+    return exported.toDF(*catalog.columns)
+
+
 def workbook_intake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every workbook: usable or why not, its control totals, and the earlier file that it copies."""
     files = read_table(spark, data_dir, "payment_workbooks")
