@@ -83,31 +83,29 @@ def match_bundles(deposits: DataFrame, payouts: DataFrame) -> DataFrame:
 def closest_payouts(deposits: DataFrame, payouts: DataFrame, n: int) -> DataFrame:
     """For each deposit, the `n` payouts of its day that are closest in amount, however far.
 
-    The distinct payout amounts of a day are numbered in order, and each deposit looks only at
-    the `n` below and the `n` above its own place. `choice` is 0 if the day has no payout.
+    The distinct payout amounts of a day are numbered in order, and each distinct deposit amount
+    looks only at the `n` below and the `n` above it. `choice` is 0 if the day has no payout.
     """
-    levels = (
-        top_per_group(payouts, [*DAY, "expected_amount"], ["trace"], n)
-        .groupBy(*DAY, "expected_amount")
-        .agg(F.expr("collect_list(trace) as traces"))
-        .withColumnRenamed("expected_amount", "amount")
+    level = [*DAY, "amount"]
+    first_payouts = top_per_group(payouts, [*DAY, "expected_amount"], ["trace"], n)
+    amounts = (
+        first_payouts.selectExpr(*DAY, "expected_amount as amount", "trace")
+        .union(deposits.selectExpr(*DAY, "bank_amount", "null"))
+        .groupBy(*level)
+        .agg(F.expr("collect_list(trace) as traces"), F.expr("any(trace is null) as deposited"))
     )
-    line = deposits.selectExpr(*DAY, "bank_id", "bank_amount as amount")
-    line = materialize(line.unionByName(levels, allowMissingColumns=True), "amounts")
-    line = running_totals(line, DAY, ["amount", "bank_id"], {"level": F.expr("int(bank_id is null)")})
-
-    around = f"explode(sequence(level - {n - 1}, level + {n})) as level"
-    asking = line.where("bank_id is not null").selectExpr(
-        *DAY, "bank_id", "amount as bank_amount", around
+    amounts = running_totals(
+        materialize(amounts, "amounts"), DAY, ["amount"], {"rung": F.expr("int(size(traces) > 0)")}
     )
-    offered = line.where("bank_id is null").selectExpr(
-        *DAY, "level", "amount as expected_amount", "explode(traces) as trace"
+    asking = amounts.where("deposited").selectExpr(
+        *DAY, "amount as bank_amount", f"explode(sequence(rung - {n - 1}, rung + {n})) as rung"
     )
-    nearby = asking.join(offered, [*DAY, "level"], "left").withColumn(
-        "gap", money("abs(bank_amount - expected_amount)")
+    offered = amounts.selectExpr(
+        *DAY, "rung", "amount as expected_amount", "explode(traces) as trace"
     )
-    return (
-        top_per_group(nearby, ["bank_id"], [F.asc_nulls_last("gap"), "trace", "expected_amount"], n)
-        .where("trace is not null or place = 1")
-        .withColumn("choice", F.expr("if(trace is null, 0, place)"))
+    nearby = asking.join(offered, [*DAY, "rung"]).withColumn(
+        "gap", money("abs(bank_amount - expected_amount)")
     )
+    choices = top_per_group(nearby, [*DAY, "bank_amount"], ["gap", "trace", "expected_amount"], n)
+    answered = deposits.join(materialize(choices, "choices"), [*DAY, "bank_amount"], "left")
+    return answered.withColumn("choice", F.expr("coalesce(place, 0)"))

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from settlebook.session import shuffle_partitions
 from settlebook.sources.storage import materialize
 
 MAX_GROUP_ROWS = "spark.settlebook.maxGroupRows"
@@ -71,8 +72,9 @@ def _running_totals_by_range(
     brought = F.struct(*(F.sum(n).over(earlier).alias(n) for n in names))
     carried = ends.select("_range", "_group", brought.alias("_brought"))
 
+    task_per_range = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
     return (
-        _accumulate(ranged, ["_range", *keys], order, names)
+        _accumulate(task_per_range, ["_range", *keys], order, names)
         .join(F.broadcast(carried), ["_range", "_group"], "left")
         .withColumns({n: F.expr(f"{n} + coalesce(_brought.{n}, 0)") for n in names})
         .select(*rows.columns)

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.session import shuffle_partitions
+from settlebook.sources.storage import materialize
+
 MAX_EDITS = 2
 PIECE_LENGTH, MIN_PIECES, MAX_PIECES = 3, 8, 24
 
@@ -24,13 +27,19 @@ _LENGTH_CHANGES = [
 
 
 def _remainders(texts: DataFrame, column: str, changes: list[tuple[int, int]]) -> DataFrame:
-    """Hashes of each text without two pieces of a name that it could be an edited form of."""
+    """Hashes of each text without two pieces of a name that it could be an edited form of.
+
+    `<column>_letters` has a bit for each letter that occurs an odd number of times. An edit flips
+    at most two of them, which rules out most false hits cheaply.
+    """
+    letters = f"aggregate(split({column}, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c)))"
     listed = ", ".join(f"struct({first} as d1, {second} as d2)" for first, second in changes)
     pieces = f"least(greatest(size div {PIECE_LENGTH} + 1, {MIN_PIECES}), {MAX_PIECES})"
     cuts = {"a": "i", "b": "i + 1", "c": "j", "d": "j + 1"}
     kept = f"left({column}, a), substr({column}, b + d1 + 1, c - b), right({column}, size - d)"
     return (
-        texts.selectExpr(column, f"length({column}) as chars", f"inline(array({listed}))")
+        texts.selectExpr(column, f"length({column}) as chars", f"{letters} as {column}_letters")
+        .selectExpr("*", f"inline(array({listed}))")
         .withColumn("size", F.expr("chars - d1 - d2"))
         .where("size > 0")
         .withColumn("pieces", F.expr(pieces))
@@ -40,19 +49,19 @@ def _remainders(texts: DataFrame, column: str, changes: list[tuple[int, int]]) -
         .withColumn("j", F.expr("explode(sequence(i + 1, last))"))
         .withColumns({cut: F.expr(f"int(({at}) * size div pieces)") for cut, at in cuts.items()})
         .where("b + d1 >= a and d + d2 >= c")
-        .selectExpr(column, f"xxhash64(size, i, j, {kept}) as remainder")
+        .selectExpr(column, f"{column}_letters", f"xxhash64(size, i, j, {kept}) as remainder")
     )
 
 
 def similar_texts(typed: DataFrame, known: DataFrame) -> DataFrame:
     """All pairs of distinct texts from the columns `typed` and `known` with a `distance` up to 2."""
-    tasks = int(typed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probes = _remainders(typed.distinct().repartition(tasks, "typed"), "typed", _LENGTH_CHANGES)
-    index = _remainders(known.distinct().repartition(tasks, "known"), "known", [(0, 0)])
+    tasks = shuffle_partitions(typed.sparkSession)
+    probes = _remainders(typed.distinct().repartition(tasks), "typed", _LENGTH_CHANGES)
+    index = _remainders(known.distinct().repartition(tasks), "known", [(0, 0)])
     # Size estimates ignore how often a row is exploded, so a broadcast has to be ruled out.
-    return (
-        probes.join(index.hint("merge"), "remainder")
-        .selectExpr("typed", "known", f"levenshtein(typed, known, {MAX_EDITS}) as distance")
-        .where("distance >= 0")
-        .distinct()
-    )
+    hits = probes.join(index.hint("merge"), "remainder")
+    hits = hits.where(f"bit_count(typed_letters ^ known_letters) <= {2 * MAX_EDITS}")
+    # Measuring is the dearest step. From a table, it is done once per pair and not per hit.
+    candidates = materialize(hits.select("typed", "known").distinct(), "similar-names")
+    distance = f"levenshtein(typed, known, {MAX_EDITS}) as distance"
+    return candidates.selectExpr("*", distance).where("distance >= 0")

@@ -209,8 +209,6 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     output = output_folder(spark, output, "catalog")
     initial, files = read_tables(spark, data_dir, "payment_catalog", "catalog_files")
     table, staged = f"{output}/catalog", f"{output}/catalog_changes"
-    load = load_catalog(files)
-    arrivals = files.select("source_file", "loaded_at")
 
     def stored_catalog() -> DataFrame:
         if is_complete(spark, table):
@@ -218,17 +216,14 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None
         unapplied = is_complete(spark, staged)
         return write_table(read_stored(spark, staged, initial.schema) if unapplied else initial, table)
 
-    stored, incoming, _ = concurrently(
-        spark,
-        stored_catalog,
-        lambda: materialize(load.rows.join(arrivals, "source_file"), "incoming-catalog"),
-        lambda: write_table(load.rejected, f"{output}/catalog_rejected"),
-    )
+    stored, load = concurrently(spark, stored_catalog, lambda: load_catalog(files))
+    incoming = load.rows.join(files.select("source_file", "loaded_at"), "source_file")
     without_id = incoming.unionByName(initial, allowMissingColumns=True).where("id is null")
-    changes, _ = concurrently(
+    changes, *_ = concurrently(
         spark,
         lambda: write_table(merge_catalog(stored, incoming), staged),
         lambda: write_table(without_id, f"{output}/catalog_without_id"),
+        lambda: write_table(load.rejected, f"{output}/catalog_rejected"),
     )
     write_table(changes.select("id", "category"), table)
     return changes

@@ -45,11 +45,12 @@ def frequent_descriptions_approx(
             F.expr("count(*) as total"),
             F.expr(f"approx_top_k_accumulate(description, {TRACKED_DESCRIPTIONS}) as sketch"),
         )
+        # Any grouping will do: without one, empty input fails for want of a sketch to combine.
+        .groupBy(F.expr("total > 0"))
         .agg(
             F.expr("sum(total) as total"),
             F.expr(f"approx_top_k_combine(sketch, {TRACKED_DESCRIPTIONS}) as sketch"),
         )
-        .where("total > 0")
         .selectExpr("total", f"inline({items}) as (description, approx_rows)")
         .where(f"approx_rows >= total * {reported_share}d")
         .drop("total")

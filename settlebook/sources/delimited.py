@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegralType, StructType
 from settlebook.functions.money import NUMBER
 from settlebook.functions.text import null_if_missing, whole_number
 from settlebook.sources.inbox import Load
+from settlebook.sources.storage import materialize
 from settlebook.sources.tables import InputError
 
 # A field is an optional quoted part and whatever follows it up to the next separator. A quote
@@ -81,17 +82,24 @@ def parse_csv_files(files: DataFrame, columns: Mapping[str, str]) -> Load:
         null_if_missing(_unquoted(F.expr(f"get(fields, int(places[{at}]) - 1)"))).alias(name)
         for at, name in enumerate(columns.values())
     )
+    # A rejected file gives one row without a record, so that a single pass serves for both.
     rows = (
         parsed.withColumn("places", F.transform(headers, lambda h: F.array_position("header", h)))
-        .selectExpr("source_file", "places", "posexplode(if(reason is null, records, null))")
-        .where("pos > 0")
-        .withColumn("fields", _fields("col"))
-        .select("source_file", F.expr("pos + 1L as source_row"), *cells)
+        .selectExpr(
+            "source_file",
+            "reason",
+            "nullif(array_join(missing, ', '), '') as detail",
+            "places",
+            "posexplode_outer(if(reason is null, records, null)) as (before, record)",
+        )
+        .withColumn("fields", _fields("record"))
+        .select("source_file", F.expr("before + 1L as source_row"), *cells, "reason", "detail")
     )
-    rejected = parsed.where("reason is not null").selectExpr(
-        "source_file", "reason", "nullif(array_join(missing, ', '), '') as detail"
+    rows = materialize(rows, "records")
+    return Load(
+        rows=rows.where("source_row > 1").drop("reason", "detail"),
+        rejected=rows.where("reason is not null").select("source_file", "reason", "detail"),
     )
-    return Load(rows, rejected)
 
 
 def _fields(record: str) -> Column:

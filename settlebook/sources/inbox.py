@@ -67,7 +67,7 @@ def unpack_archive(files: DataFrame, folder: str | None = None) -> Inbox:
 
 def _escaped(name: str) -> str:
     """A relative path for any name that stays in the folder, is visible and is not too long."""
-    text = quote(name, safe=" ()")
+    text = quote(name, safe=" ()").replace("._", ".%5F")
     starts = range(0, len(text) or 1, _NAME_PIECE_LENGTH)
     return "@/".join("@" + text[start : start + _NAME_PIECE_LENGTH] for start in starts)
 

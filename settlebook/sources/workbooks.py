@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType
 
 from settlebook.functions.text import null_if_missing
 from settlebook.operators.ordered import occurrence_rank
-from settlebook.session import ship_with_tasks
+from settlebook.session import ship_with_tasks, shuffle_partitions
 from settlebook.sources.inbox import Inbox, Load
 from settlebook.sources.storage import SharedPath, materialize
 from settlebook.sources.xlsx import MAX_SHEET_ROWS, UNREADABLE, first_sheet, pack_sheet
@@ -115,9 +115,8 @@ def write_workbooks(
     )
     file = [*partition_by, "file_no"]
     name = _file_name(partition_by).alias("file_name")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     workbooks = (
-        placed.repartition(tasks, *file)
+        placed.repartition(shuffle_partitions(rows.sparkSession), *file)
         .sortWithinPartitions(*file, "sheet_row")
         .select(F.when(F.expr("sheet_row = 2"), name), _row_xml(rows, list(columns.values())))
         .toDF("starts_file", "xml")
