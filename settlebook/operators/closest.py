@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.money import cents, from_cents
@@ -47,17 +47,20 @@ class Band:
 
 def _levels(deposits: DataFrame, expected: DataFrame) -> DataFrame:
     """Each side's distinct amounts per day, with the first `bank_id` or `first_trace` there."""
-    paid = deposits.select(*DAY, cents("bank_amount").alias("cents"), "bank_id")
-    owed = expected.select(
-        *DAY, cents("expected_amount").alias("cents"), F.expr("coalesce(trace, '') as trace")
-    )
+    paid = deposits.selectExpr(*DAY, "bank_amount as amount", "bank_id", "null as trace")
+    owed = expected.selectExpr(*DAY, "expected_amount", "null", "coalesce(trace, '')")
     return (
-        paid.unionByName(owed, allowMissingColumns=True)
-        .groupBy(*DAY, "cents", F.expr("bank_id is not null as is_deposit"))
+        paid.union(owed)
+        .groupBy(cents("amount").alias("cents"), *DAY, F.expr("bank_id is not null as is_deposit"))
         .agg(F.expr("min(bank_id) as bank_id"), F.expr("min(trace) as first_trace"))
     )
 
 
+def _in_cell(key: str, order: str) -> str:
+    """A SQL window within a cell. All of them share the one shuffle by cell."""
+    return f"over (partition by {key}, cell, {', '.join(DAY)} order by {order})"
+
+
 def neighbouring_levels(deposits: DataFrame, expected: DataFrame, band: Band) -> DataFrame:
     """Pairs of levels whose difference is in the band and of which one is next to the other.
 
@@ -67,38 +70,27 @@ def neighbouring_levels(deposits: DataFrame, expected: DataFrame, band: Band) ->
     difference in cents and `miss` its distance from the band's target.
     """
     overlap, width = 2 * band.reach, band.cell_width
-    cells = f"explode(sequence((cents - {overlap}) div {width}, (cents + {overlap}) div {width}))"
+    cells = f"sequence((cents - {overlap}) div {width}, (cents + {overlap}) div {width})"
     shifts = ", ".join(str(shift) for shift in sorted({-band.target, band.target}))
-    line = (
+    along = _in_cell("shift", "if(is_deposit, cents + shift, cents), is_deposit")
+    below, above = (
+        f"struct(coalesce(paid, {step}(paid) ignore nulls {along}) as paid,"
+        f" coalesce(owed, {step}(owed) ignore nulls {along}) as owed)"
+        for step in ("lag", "lead")
+    )
+    gap = "abs(paid.bank_cents - owed.expected_cents)"
+    return (
         _levels(deposits, expected)
-        .withColumn("cell", F.expr(cells))
+        .selectExpr("*", f"explode({cells}) as cell")
         .repartition(*DAY, "cell")
         .selectExpr(
-            *DAY,
-            "cell",
-            "cents",
-            "is_deposit",
+            "*",
             f"explode(array({shifts})) as shift",
             "if(is_deposit, struct(cents as bank_cents, bank_id), null) as paid",
             "if(is_deposit, null, struct(cents as expected_cents, first_trace)) as owed",
         )
-    )
-    along = Window.partitionBy(*DAY, "cell", "shift").orderBy(
-        F.expr("if(is_deposit, cents + shift, cents)"), "is_deposit"
-    )
-    neighbours = {
-        f"{side}_{step}": F.coalesce(side, F.expr(f"{step}({side}) ignore nulls").over(along))
-        for side in ("paid", "owed")
-        for step in ("lag", "lead")
-    }
-    both_ways = (
-        "inline(array(struct(paid_lag as paid, owed_lag as owed),"
-        " struct(paid_lead as paid, owed_lead as owed)))"
-    )
-    gap = "abs(paid.bank_cents - owed.expected_cents)"
-    return (
-        line.withColumns(neighbours)
-        .selectExpr(*DAY, "cell", both_ways)
+        .selectExpr(*DAY, "cell", f"array({below}, {above}) as pairs")
+        .selectExpr(*DAY, "cell", "inline(pairs)")
         .selectExpr(
             *DAY,
             "cell",
@@ -121,23 +113,23 @@ def mutually_closest(deposits: DataFrame, expected: DataFrame, band: Band) -> Da
     `bank_amount`.
     """
     choice = ["miss", "gap", "bank_id"]
-    of_deposit = Window.partitionBy(*DAY, "cell", "bank_cents").orderBy(
-        *choice, "first_trace", "expected_cents"
-    )
-    of_level = Window.partitionBy(*DAY, "cell", "expected_cents").orderBy(*choice)
+    order = ", ".join([*choice, "first_trace", "expected_cents"])
     best_of_level = (
         neighbouring_levels(deposits, expected, band)
-        .withColumns(
-            {"deposit_rank": F.rank().over(of_deposit), "level_rank": F.row_number().over(of_level)}
+        .selectExpr(
+            "*",
+            f"rank() {_in_cell('bank_cents', order)} = 1 as is_mutual",
+            f"row_number() {_in_cell('expected_cents', order)} as level_rank",
         )
         .where("level_rank = 1 and at_home")
     )
     offers = expected.withColumn("expected_cents", cents("expected_amount")).join(
         best_of_level, [*DAY, "expected_cents"]
     )
-    order = [*choice, "expected_cents", "branch_id", "segment"]
+    choice_of_trace = [*choice, "expected_cents", "branch_id", "segment"]
     return (
-        first_per_group(offers, [*DAY, "trace"], order)
-        .where("deposit_rank = 1 and first_trace = coalesce(trace, '')")
-        .select(*expected.columns, "bank_id", from_cents("bank_cents").alias("bank_amount"))
+        first_per_group(offers, ["pay_date", "trace", "platform"], choice_of_trace)
+        .where("is_mutual and first_trace = coalesce(trace, '')")
+        .withColumn("bank_amount", from_cents("bank_cents"))
+        .selectExpr(*expected.columns, "bank_id", "bank_amount")
     )

@@ -137,6 +137,7 @@ def _cut_into_blocks(items: DataFrame, attempt: int) -> tuple[DataFrame, DataFra
     traces = placed.where("trace_key is not null").join(scattered, [*DAY, "trace_key"], "left")
     blocks = (
         traces.unionByName(placed.where("trace_key is null"), allowMissingColumns=True)
+        .where(f"occurrence <= {per_level}")
         .withColumn("undecided", F.expr(f"occurrence = {per_level} or scattered is not null"))
         .join(edges, [*DAY, "block"])
         .select(*DAY, *_ITEM, "block", "below", "above", "undecided")

@@ -24,7 +24,7 @@ def match_exact(deposits: DataFrame, expected: DataFrame) -> DataFrame:
     pairs = pair_in_order(
         deposits,
         expected.withColumnRenamed("expected_amount", "bank_amount"),
-        keys=[*DAY, "bank_amount"],
+        keys=["bank_amount", *DAY],
         left_order=["bank_id"],
         right_order=EXPECTATION_ORDER,
     )

@@ -74,7 +74,7 @@ def _running_totals_by_range(
 
     task_per_range = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
     return (
-        _accumulate(task_per_range, ["_range", *keys], order, names)
+        _accumulate(task_per_range, [*keys, "_range"], order, names)
         .join(F.broadcast(carried), ["_range", "_group"], "left")
         .withColumns({n: F.expr(f"{n} + coalesce(_brought.{n}, 0)") for n in names})
         .select(*rows.columns)

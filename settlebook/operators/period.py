@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from settlebook.config import Settings
 from settlebook.functions.money import money
 from settlebook.functions.text import loose_form, loose_text
+from settlebook.sources.storage import materialize
 
 
 def since_cutoff(rows: DataFrame, column: str, settings: Settings, extra_days: int = 0) -> DataFrame:
@@ -30,7 +31,7 @@ def of_platforms(rows: DataFrame, settings: Settings) -> DataFrame:
         .withColumn("platform", F.try_element_at(proper, loose_form("spelling")))
         .where("platform is not null")
     )
-    return rows.join(spellings, "spelling").drop("spelling")
+    return rows.join(materialize(spellings, "spellings"), "spelling").drop("spelling")
 
 
 def platform_deposits(bank: DataFrame, settings: Settings, *extra: str) -> DataFrame:

@@ -90,7 +90,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    # Without dictionaries, the size on disk is a fair guide to the size in memory.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     written = SharedPath(spark, path)
     written._fs.deleteOnExit(written._path)
     _tables_of_block.get([]).append(written)
