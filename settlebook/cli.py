@@ -85,7 +85,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("settlebook").setLevel(logging.INFO)
     try:
         result = run_job(build_session(), options.job, vars(options))
-    except InputError as error:
+    except (InputError, FileExistsError) as error:
         parser.exit(1, f"{error}\n")
     if options.output:
         write_table(result, f"{options.output}/results/{options.job.__name__}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from settlebook.config import MARCH_CLOSE, Settings
 from settlebook.functions.money import money
-from settlebook.models.metrics import report_metrics
+from settlebook.models.training import report_metrics
 from settlebook.operators.period import of_platforms
 from settlebook.sources.sinks import write_table
 from settlebook.sources.storage import output_folder

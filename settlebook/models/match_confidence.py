@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from settlebook.config import MARCH_CLOSE, Settings
 from settlebook.functions.text import words
-from settlebook.models.metrics import report_metrics, split_role
+from settlebook.models.training import report_metrics, save_model, split_role
 from settlebook.operators.payouts import expected_payouts
 from settlebook.session import concurrently
 from settlebook.sources.sinks import write_table
@@ -85,7 +85,7 @@ def match_confidence_model(
         scored = pairs.withColumn("score", F.lit(0.5))
     else:
         learner = LogisticRegression(labelCol="confirmed", regParam=0.003, maxIter=25, tol=1e-4)
-        learner.fit(training).write().overwrite().save(f"{folder}/model")
+        save_model(spark, learner.fit(training), f"{folder}/model")
         scored = LogisticRegressionModel.load(f"{folder}/model").transform(pairs)
         scored = scored.withColumn("score", vector_to_array(F.col("probability"))[1])
     scored = write_table(

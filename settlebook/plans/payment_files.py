@@ -53,7 +53,7 @@ def load_catalog_folder(spark: SparkSession, catalogs: Inbox | str, output: str)
 
 
 def _export(report: DataFrame, output: str, **layout) -> DataFrame:
-    """Write `workbooks`, and then the `manifest` that vouches for them."""
+    """Write `workbooks` and the `manifest` that lists them."""
     manifest = write_workbooks(report, f"{output}/workbooks", REPORT_HEADERS, POSITION, **layout)
     manifest = write_table(manifest, f"{output}/manifest")
     log.info("The report's workbooks are in %s/workbooks", output)

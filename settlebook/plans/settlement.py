@@ -10,8 +10,9 @@ from settlebook.config import MARCH_CLOSE, Settings
 from settlebook.functions.money import money
 from settlebook.operators import matching, payouts, period
 from settlebook.operators.matching import BRANCH_COLUMNS, PAIR_COLUMNS
+from settlebook.operators.orders import current_versions
 from settlebook.operators.vouchers import daily_totals
-from settlebook.reconciliation import Reconciliation
+from settlebook.reconciliation import Books, Reconciliation
 from settlebook.sources.tables import read_table, read_tables
 
 
@@ -107,6 +108,15 @@ def settlement_vouchers_loose_names(
     return settlement_vouchers(spark, data_dir, replace(settings, loose_names=True))
 
 
+def settlement_vouchers_current_orders(
+    spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE
+) -> DataFrame:
+    """The vouchers when only the latest version of each order counts, not its repeats."""
+    books = Books.read(spark, data_dir)
+    deduplicated = replace(books, orders=current_versions(books.orders))
+    return Reconciliation.of(deduplicated, settings).vouchers
+
+
 def settlement_daily_totals(
     spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE
 ) -> DataFrame:

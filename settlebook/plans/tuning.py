@@ -14,7 +14,9 @@ from settlebook.functions.dates import week_start
 from settlebook.functions.money import money, money_sum
 from settlebook.operators.closest import DAY
 from settlebook.operators.ordered import top_per_group
-from settlebook.reconciliation import Reconciliation
+from settlebook.reconciliation import Books, Reconciliation
+from settlebook.session import concurrently
+from settlebook.sources.tables import read_table
 
 SWEPT_LIMITS = tuple(map(Decimal, ("0.02", "1", "10", "50", "200", "800", "3200")))
 
@@ -112,3 +114,58 @@ def recurring_variances(
     return top_per_group(recurring, ["platform"], [F.desc("vouchers"), "variance"], top).select(
         "platform", "place", "variance", "vouchers", "branches", "pay_dates"
     )
+
+
+def stage_review_agreement(
+    spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE
+) -> DataFrame:
+    """How often clerks agreed with the pairs of each stage, which shows how far to trust it.
+
+    A pair is `confirmed` or `rejected` by the last verdict on its deposit and one of its batches.
+    """
+    reconciliation = Reconciliation.read(spark, data_dir, settings)
+    traces = reconciliation.expectations.selectExpr("raw_branch as branch", "batch_date", "trace")
+    verdicts = (
+        read_table(spark, data_dir, "match_reviews")
+        .where("confirmed in (0, 1)")
+        .join(traces, ["branch", "batch_date"])
+        .groupBy("bank_id", "trace")
+        .agg(F.expr("max_by(confirmed, review_id) as verdict"))
+    )
+    return (
+        reconciliation.matches.join(verdicts, ["bank_id", "trace"], "left")
+        .groupBy("outcome")
+        .agg(
+            F.expr("count(*) as pairs"),
+            F.expr("count_if(verdict = 1) as confirmed"),
+            F.expr("count_if(verdict = 0) as rejected"),
+            F.expr("avg(verdict) as agreement"),
+        )
+    )
+
+
+def legacy_outcome_shifts(
+    spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE
+) -> DataFrame:
+    """How deposits move between outcomes once each sale counts once, to sign off a migration.
+
+    `same_trace` counts those that stay with the batch to which the legacy view credits them.
+    """
+    books = Books.read(spark, data_dir)
+
+    def deposits(version: str, fanout: bool) -> DataFrame:
+        run = Reconciliation.of(books, replace(settings, calendar_fanout=fanout))
+        return run.vouchers.alias(version)
+
+    legacy, corrected = concurrently(
+        spark, lambda: deposits("legacy", True), lambda: deposits("corrected", False)
+    )
+    return (
+        legacy.join(corrected, "bank_ref")
+        .groupBy(F.expr("legacy.outcome as legacy_outcome"), "corrected.outcome")
+        .agg(
+            F.expr("count(*) as deposits"),
+            F.expr("count_if(legacy.trace = corrected.trace) as same_trace"),
+            money_sum("corrected.bank_amount").alias("bank_amount"),
+        )
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -28,10 +29,25 @@ def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Reserve `path` for a job's output, which later runs will replace.
+
+    A folder that already holds something else is refused, so that a wrong output folder cannot
+    cost anyone their files. The mark lies beside the folder, where replacing it doesn't reach.
+    """
+    parent, name = posixpath.split(str(path).rstrip("/"))
+    mark = SharedPath(spark, posixpath.join(parent, f".{name}.settlebook"))
+    if not mark.exists():
+        if SharedPath(spark, path).children():
+            raise FileExistsError(f"{path} is not empty and is not the output of an earlier run")
+        mark.touch()
+
+
 def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str | int
 ) -> DataFrame:
-    """Store `rows` in place of the table at `path`, and return them as read back."""
+    """Store `rows` at `path` in place of earlier output, and return them as read back."""
+    claim(rows.sparkSession, path)
     writer = _clustered(rows, partition_by).write.mode("overwrite").partitionBy(*partition_by)
     writer.options(partitionOverwriteMode="static", **options).parquet(path)
     SharedPath(rows.sparkSession, f"{path}/_SUCCESS").touch()
@@ -89,9 +105,7 @@ class PartitionedTable:
         stored = {str(value) for value in values}.intersection(self.partitions())
         filled = {str(value) for value in self._values(rows)} if stored else set()
         self._overwrite_filled(rows)
-        nothing = rows.limit(0).drop(self.partition)
-        for value in stored - filled:
-            write_table(nothing, f"{self.path}/{self.partition}={value}")
+        self._overwrite_empty(stored - filled)
 
     def upsert(
         self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
@@ -123,7 +137,14 @@ class PartitionedTable:
         return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
     def _overwrite_filled(self, rows: DataFrame) -> None:
+        claim(self.spark, self.path)
         writer = _clustered(rows, [self.partition]).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(
             self.path, partitionBy=self.partition
         )
+
+    def _overwrite_empty(self, values: Collection) -> None:
+        """A dynamic overwrite leaves a partition alone if it has no rows for it."""
+        for value in values:
+            nothing = self.spark.createDataFrame([], self.schema).limit(0).drop(self.partition)
+            nothing.write.parquet(f"{self.path}/{self.partition}={value}", mode="overwrite")

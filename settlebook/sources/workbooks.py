@@ -18,6 +18,7 @@ from settlebook.functions.text import null_if_missing
 from settlebook.operators.ordered import occurrence_rank
 from settlebook.session import ship_with_tasks, shuffle_partitions
 from settlebook.sources.inbox import Inbox, Load
+from settlebook.sources.sinks import claim
 from settlebook.sources.storage import SharedPath, materialize
 from settlebook.sources.xlsx import MAX_SHEET_ROWS, UNREADABLE, first_sheet, pack_sheet
 
@@ -193,12 +194,13 @@ def _store_workbooks(workbooks: DataFrame, folder: str) -> None:
     bytes through and adds a line separator, for which the zero that ends a ZIP file serves. It
     names files itself, so each then gets its proper name.
     """
+    spark = workbooks.sparkSession
+    claim(spark, folder)
     unterminated = "string(substr(content, 1, length(content) - 1))"
     writer = workbooks.selectExpr(unterminated, "file_name").write.partitionBy("file_name")
     writer.option("partitionOverwriteMode", "static").mode("overwrite").text(
         folder, compression="none", lineSep="\0"
     )
-    spark = workbooks.sparkSession
     for entry in SharedPath(spark, folder).children():
         if entry.startswith("file_name="):
             holder = SharedPath(spark, f"{folder}/{entry}")

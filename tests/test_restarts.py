@@ -14,7 +14,7 @@ from settlebook import Books
 from settlebook.config import MARCH_CLOSE
 from settlebook.jobs import all_jobs
 from settlebook.plans.upkeep import refresh_journal, upsert_orders
-from settlebook.sources.sinks import PartitionedTable, Progress, write_table
+from settlebook.sources.sinks import PartitionedTable, Progress, claim
 from settlebook.sources.tables import SCHEMAS, read_table
 from settlebook.streaming.landing import landed_orders_table, start_order_landing
 from settlebook.streaming.runner import AppendedTable, watch_table
@@ -53,8 +53,8 @@ def stopped_at(owner: type, method: str, call: int, instead=None) -> Iterator[No
 
 def lose_partitions(table: PartitionedTable, rows) -> None:
     """The worst moment of an overwrite: the old rows are gone and the new ones not yet there."""
-    for (value,) in rows.select(table.partition).distinct().collect():
-        write_table(rows.limit(0).drop(table.partition), f"{table.path}/{table.partition}={value}")
+    claim(table.spark, table.path)
+    table._overwrite_empty(table._values(rows))
 
 
 @pytest.mark.parametrize(
