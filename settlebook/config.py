@@ -70,6 +70,11 @@ class Settings:
         """The first day whose sales are taken into account."""
         return self.cutoff - timedelta(days=self.lookback_days)
 
+    @property
+    def last_close(self) -> date:
+        """When the books were last closed: at the start of the month of `as_of`."""
+        return self.as_of.replace(day=1)
+
     def account_key(self, platform: str) -> str:
         """The ledger key of the account credited for a platform's deposits."""
         return self.platform_account_keys.get(platform, platform)

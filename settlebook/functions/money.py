@@ -43,7 +43,7 @@ def coerce_amount(text: Column) -> Column:
 
 
 def amount_kind(text: Column) -> Column:
-    """How an amount was typed: 'blank', 'parsed', 'formatted' (as in $1,250.50) or 'unparseable'."""
+    """How an amount was typed: 'blank', 'parsed', 'formatted' ($1,250.50) or 'unparseable'."""
     return (
         F.when(text.isNull() | text.rlike(BLANK), "blank")
         .when(text.rlike(NUMBER), "parsed")

@@ -53,7 +53,9 @@ def score_vouchers(vouchers: DataFrame) -> DataFrame:
     )
     profiles = materialize(profiles, "profiles")
     means = ", ".join(f"sum(own.{name}) / sum(n) as {name}" for name in _MOMENTS)
-    priors = profiles.groupBy("peers.platform", "peers.kind").agg(F.expr(f"struct({means}) as prior"))
+    priors = profiles.groupBy("peers.platform", "peers.kind").agg(
+        F.expr(f"struct({means}) as prior")
+    )
 
     usual = (
         f"(own.{name} - {value} + {PRIOR_VOUCHERS} * prior.{name}) / (n - 1 + {PRIOR_VOUCHERS})"
@@ -65,7 +67,9 @@ def score_vouchers(vouchers: DataFrame) -> DataFrame:
         "unusual_variance": f"if(outcome in ('pending', 'surplus'), 0, {_surprise('gap')})",
         "unusual_status": "-ln(greatest(1 - abs(cleared - usual_cleared), 1e-9))",
     }
-    parts = ", ".join(f"struct({value} as nats, '{name}' as name)" for name, value in surprises.items())
+    parts = ", ".join(
+        f"struct({value} as nats, '{name}' as name)" for name, value in surprises.items()
+    )
     return (
         described.join(profiles, "peers")
         .withColumn("kind", F.col("peers.kind"))

@@ -77,7 +77,9 @@ def match_confidence_model(
         bank.withColumnRenamed("platform", "classification"), "bank_id", "left"
     ).join(batches, F.expr("branch <=> seller and batch_date = sold_on"), "left")
     role = split_role("confirmed in (0, 1)", "bank_id", "undecided")
-    pairs = pair_features(pairs, settings).selectExpr("review_id", role, "gap", "confirmed", "inputs")
+    pairs = pair_features(pairs, settings).selectExpr(
+        "review_id", role, "gap", "confirmed", "inputs"
+    )
     pairs = materialize(pairs, "reviewed").withColumn("features", array_to_vector(F.col("inputs")))
 
     training = pairs.where("role = 'train'")

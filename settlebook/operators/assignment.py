@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.money import cents
-from settlebook.operators.closest import DAY, Band
+from settlebook.operators.closest import Band
 from settlebook.operators.matching import EXPECTATION_ORDER
 from settlebook.operators.ordered import occurrence_rank
+from settlebook.operators.period import DAY
 from settlebook.session import concurrently, ship_with_tasks
 from settlebook.sources.storage import materialize
 
@@ -45,14 +46,11 @@ def match_optimally(deposits: DataFrame, expected: DataFrame, band: Band) -> Dat
         .groupBy(*level)
         .agg(F.expr("sum(paid) as paid"), F.expr("sum(owed) as owed"))
     )
-    decide = partial(_quotas, band.tolerance)
+    reach = band.tolerance
+    quotas = histogram.groupBy(*DAY).applyInArrow(lambda day: _quotas(day, reach), _QUOTA_SCHEMA)
     quotas, paid, owed = concurrently(
         deposits.sparkSession,
-        partial(
-            materialize,
-            histogram.groupBy(*DAY).applyInArrow(lambda day: decide(day), _QUOTA_SCHEMA),
-            "quotas",
-        ),
+        partial(materialize, quotas, "quotas"),
         partial(occurrence_rank, paid, level, ["bank_id"]),
         partial(occurrence_rank, owed, level, EXPECTATION_ORDER),
     )
@@ -67,7 +65,8 @@ def match_optimally(deposits: DataFrame, expected: DataFrame, band: Band) -> Dat
     return pairs.drop("position")
 
 
-def _quotas(reach: int, histogram: pa.Table) -> pa.Table:
+def _quotas(histogram: pa.Table, reach: int) -> pa.Table:
+    """Per amount and side, how many rows take part, and how many of lower amounts do."""
     histogram = histogram.sort_by("cents")
     counts = (histogram[name].to_numpy() for name in ("cents", "paid", "owed"))
     columns = {name: histogram[name] for name in (*DAY, "cents")}

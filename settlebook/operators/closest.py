@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.money import cents, from_cents
 from settlebook.operators.ordered import first_per_group
+from settlebook.operators.period import DAY
 
-DAY = ["platform", "pay_date"]
 MIN_CELL_CENTS = 50_000
 
 

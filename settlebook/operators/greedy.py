@@ -13,14 +13,16 @@ import itertools
 import math
 from bisect import bisect_left
 from collections import defaultdict
-from functools import partial, reduce
+from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.functions.money import cents, from_cents
-from settlebook.operators.closest import DAY, Band, mutually_closest
+from settlebook.operators.closest import Band, mutually_closest
 from settlebook.operators.ordered import (
     first_per_group,
     has_hot_group,
@@ -28,6 +30,7 @@ from settlebook.operators.ordered import (
     occurrence_rank,
     running_totals,
 )
+from settlebook.operators.period import DAY
 from settlebook.session import ship_with_tasks
 from settlebook.sources.storage import materialize
 
@@ -35,7 +38,6 @@ ship_with_tasks(__name__)
 
 # A row is a deposit or an expectation with the other's two columns null, or a pair of both.
 _ITEM = ["bank_id", "bank_cents", "trace_key", "expected_cents"]
-_ITEM_TYPES = [pa.int64(), pa.int64(), pa.string(), pa.int64()]
 _ROW_SCHEMA = (
     "platform string, pay_date date, bank_id bigint, bank_cents bigint, "
     "trace_key string, expected_cents bigint"
@@ -57,11 +59,12 @@ def match_until_stable(deposits: DataFrame, expected: DataFrame, band: Band) ->
     items = deposits.select(*DAY, "bank_id", cents("bank_amount").alias("bank_cents"))
     items = items.unionByName(keyed.select(*offer).distinct(), allowMissingColumns=True)
 
-    found = []
+    reach, found = band.tolerance, []
     for attempt in itertools.count():
         blocks, waiting = _cut_into_blocks(materialize(items, "unpaired"), attempt)
-        settle = partial(_settle_block, band.tolerance)
-        settled = blocks.groupBy(*DAY, "block").applyInArrow(lambda rows: settle(rows), _ROW_SCHEMA)
+        settled = blocks.groupBy(*DAY, "block").applyInArrow(
+            lambda rows: _settle_block(rows, reach), _ROW_SCHEMA
+        )
         settled = materialize(settled.unionByName(waiting), "settled")
         found.append(settled.where(_IS_PAIR))
         undecided = settled.where(f"not ({_IS_PAIR})")
@@ -145,80 +148,96 @@ def _cut_into_blocks(items: DataFrame, attempt: int) -> tuple[DataFrame, DataFra
     return blocks, ranked.where(f"occurrence > {per_level}").select(*DAY, *_ITEM)
 
 
+class _Choice(NamedTuple):
+    """A possible pair as one of its two items sees it. The least is the best."""
+
+    gap: int
+    their_key: int | str
+    their_amount: int
+    own_amount: int
+
+
 class _Block:
-    """The deposits and traces of one block, each side in order of amount and key."""
+    """The items of one block. An item is `(_DEPOSIT, bank_id)` or `(_TRACE, trace_key)`."""
 
     def __init__(self, rows: pa.Table):
+        below, above = rows["below"][0].as_py(), rows["above"][0].as_py()
+        self.below = -math.inf if below is None else below
+        self.above = math.inf if above is None else above
         self.amounts = defaultdict(list)
         self.undecided = set()
+        self.sides = ([], [])
         columns = (rows[name].to_pylist() for name in (*_ITEM, "undecided"))
         for bank_id, paid, trace, owed, undecided in zip(*columns):
-            item = (_DEPOSIT, bank_id) if trace is None else (_TRACE, trace)
-            self.amounts[item].append(paid if trace is None else owed)
+            item, amount = ((_DEPOSIT, bank_id), paid) if trace is None else ((_TRACE, trace), owed)
+            self.amounts[item].append(amount)
+            self.sides[item[0]].append((amount, item[1]))
             if undecided:
                 self.undecided.add(item)
-        self.sides = ([], [])
-        for (side, key), amounts in self.amounts.items():
-            self.sides[side].extend((amount, key) for amount in amounts)
         for side in self.sides:
             side.sort()
 
-    def first_choice(self, item: tuple) -> tuple | None:
-        """The gap, the counterpart's key, its amount and the item's own, for the best pair."""
+    def first_choice(self, item: tuple, reach: int) -> _Choice | None:
+        """The best of the first rows of the next amounts above and below the item's own."""
         others = self.sides[1 - item[0]]
-        options = []
+        choices = []
         for amount in self.amounts[item]:
             at = bisect_left(others, (amount,))
             heads = others[at : at + 1]
             if at:
                 heads.append(others[bisect_left(others, others[at - 1][:1])])
-            options += [(abs(other - amount), key, other, amount) for other, key in heads]
-        return min(options, default=None)
+            choices += [_Choice(abs(other - amount), key, other, amount) for other, key in heads]
+        return min((choice for choice in choices if choice.gap <= reach), default=None)
+
+    def sees_all_within(self, item: tuple, gap: int) -> bool:
+        return all(self.below + gap < amount < self.above - gap for amount in self.amounts[item])
 
     def remove(self, item: tuple) -> None:
         side, key = item
         for amount in self.amounts.pop(item):
             del self.sides[side][bisect_left(self.sides[side], (amount, key))]
 
-
-def _settle_block(reach: int, rows: pa.Table) -> pa.Table:
-    """A block's certain pairs and its undecided rows. Rows that can never pair are left out.
-
-    Following first choices from any item ends at two that choose each other. Once those are
-    taken, the walk resumes from the item before them.
-    """
+    def certain_pairs(self, reach: int) -> Iterator[dict]:
+        """Take out all pairs that nothing outside can affect, and all items that can never pair.
+
+        Following first choices from any item ends at two that choose each other. Once those are
+        taken, the walk resumes from the item before them. What stays is `undecided`.
+        """
+        for start in list(self.amounts):
+            walk = [start]
+            while walk:
+                item = walk[-1]
+                if item not in self.amounts or item in self.undecided:
+                    walk.pop()
+                    continue
+                choice = self.first_choice(item, reach)
+                partner = choice and (1 - item[0], choice.their_key)
+                certain = self.sees_all_within(item, choice.gap if choice else reach)
+                if not certain or partner in self.undecided:
+                    self.undecided.add(item)
+                elif partner is None:
+                    self.remove(item)
+                elif walk[-2:-1] == [partner]:
+                    yield _as_row(item, choice.own_amount) | _as_row(partner, choice.their_amount)
+                    self.remove(item)
+                    self.remove(partner)
+                else:
+                    walk.append(partner)
+
+
+def _as_row(item: tuple, amount: int) -> dict:
+    side, key = item
+    if side == _DEPOSIT:
+        return {"bank_id": key, "bank_cents": amount}
+    return {"trace_key": key, "expected_cents": amount}
+
+
+def _settle_block(rows: pa.Table, reach: int) -> pa.Table:
+    """A block's certain pairs and its undecided rows."""
     block = _Block(rows)
-    below, above = rows["below"][0].as_py(), rows["above"][0].as_py()
-    below, above = -math.inf if below is None else below, math.inf if above is None else above
-
-    result = []
-    for start in list(block.amounts):
-        walk = [start]
-        while walk:
-            item = walk[-1]
-            if item not in block.amounts or item in block.undecided:
-                walk.pop()
-                continue
-            gap, key, theirs, ours = block.first_choice(item) or (math.inf, None, None, None)
-            partner = (1 - item[0], key) if gap <= reach else None
-            sight = min(gap, reach)
-            inside = all(below + sight < amount < above - sight for amount in block.amounts[item])
-            if not inside or partner in block.undecided:
-                block.undecided.add(item)
-            elif partner is None:
-                block.remove(item)
-            elif walk[-2:-1] == [partner]:
-                halves = {item[0]: (item[1], ours), partner[0]: (key, theirs)}
-                result.append((*halves[_DEPOSIT], *halves[_TRACE]))
-                block.remove(item)
-                block.remove(partner)
-            else:
-                walk.append(partner)
-
-    for side, key in block.undecided:
-        for amount in block.amounts[side, key]:
-            result.append((None, None, key, amount) if side == _TRACE else (key, amount, None, None))
-    columns = {name: pa.repeat(rows[name][0], len(result)) for name in DAY}
-    for position, (name, kind) in enumerate(zip(_ITEM, _ITEM_TYPES)):
-        columns[name] = pa.array([row[position] for row in result], kind)
-    return pa.table(columns)
+    result = list(block.certain_pairs(reach))
+    result += [_as_row(item, amount) for item in block.undecided for amount in block.amounts[item]]
+    table = pa.Table.from_pylist(result, rows.select(_ITEM).schema)
+    for name in DAY:
+        table = table.append_column(name, pa.repeat(rows[name][0], len(result)))
+    return table

@@ -6,11 +6,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from settlebook.config import Settings
 from settlebook.functions.money import money
 from settlebook.operators.vouchers import daily_totals
+from settlebook.sources.tables import column_names
 
 DEBIT, CREDIT = "bank_debit", "platform_credit"
 IS_DEBIT = f"line_type = '{DEBIT}'"
@@ -105,4 +105,4 @@ def journal_lines(vouchers: DataFrame, accounts: DataFrame, settings: Settings)
     """The journal of `vouchers`: one line per voucher, side and account."""
     lines = allocate_variance(split_sides(attach_totals(vouchers)))
     posted = attach_accounts(lines, accounts, settings)
-    return posted.selectExpr(*StructType.fromDDL(JOURNAL_SCHEMA).names)
+    return posted.selectExpr(*column_names(JOURNAL_SCHEMA))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.functions.money import money
-from settlebook.operators.closest import DAY
 from settlebook.operators.ordered import pair_in_order, running_totals, top_per_group
+from settlebook.operators.period import DAY
 from settlebook.sources.storage import materialize
 
 

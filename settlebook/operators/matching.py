@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.config import Settings
-from settlebook.operators.closest import DAY, Band, mutually_closest
+from settlebook.operators.closest import Band, mutually_closest
 from settlebook.operators.ordered import pair_in_order
+from settlebook.operators.period import DAY
 from settlebook.session import concurrently
 from settlebook.sources.storage import materialize
 
@@ -90,6 +91,10 @@ class OpenItems:
     deposits: DataFrame
     expected: DataFrame
 
+    def to_match(self) -> tuple[DataFrame, DataFrame]:
+        """Both sides, with only the columns that a pair carries."""
+        return self.deposits, self.expected.selectExpr(*DAY, *BRANCH_COLUMNS, "expected_amount")
+
     def without(self, matches: DataFrame) -> OpenItems:
         """What `matches` leave. Matching one row of a trace closes all rows of that trace."""
         return OpenItems(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from settlebook.config import Settings
 from settlebook.functions.money import coerce_amount
 from settlebook.functions.text import normalize_text, whole_number
+from settlebook.operators.ordered import first_per_group
 from settlebook.sources.delimited import parse_csv_files
 from settlebook.sources.inbox import Load
 from settlebook.sources.workbooks import parse_workbooks
@@ -70,3 +71,27 @@ def payments_report(payments: DataFrame, catalog: DataFrame, settings: Settings)
     """Raw payments cleaned, categorised and taxed. No payment is lost."""
     categorised = enrich_with_catalog(clean_payments(payments), catalog)
     return with_tax(report_layout(categorised), settings.tax_rate)
+
+
+def merge_catalog(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """One row per non-null id with its new `category`, its `old_category` and the `action`.
+
+    The last row of the last loaded file wins, even with a null category. Nothing is deleted.
+    """
+    newest_first = [F.desc(column) for column in ("loaded_at", *POSITION)]
+    winners = first_per_group(incoming.where("id is not null"), ["id"], newest_first)
+    action = """
+        case
+            when was_stored is null then 'inserted'
+            when source_file is null then 'kept'
+            when category <=> old_category then 'unchanged'
+            else 'updated'
+        end as action"""
+    return (
+        stored.where("id is not null")
+        .groupBy("id")
+        .agg(F.expr("min(category) as old_category"), F.expr("true as was_stored"))
+        .join(winners, "id", "full")
+        .withColumn("category", F.expr("if(source_file is null, old_category, category)"))
+        .selectExpr("id", "category", "old_category", action)
+    )

@@ -12,8 +12,13 @@ from settlebook.functions.money import money
 from settlebook.functions.text import loose_form, loose_text
 from settlebook.sources.storage import materialize
 
+# Deposits and payouts are only ever compared within one platform and pay date.
+DAY = ["platform", "pay_date"]
 
-def since_cutoff(rows: DataFrame, column: str, settings: Settings, extra_days: int = 0) -> DataFrame:
+
+def since_cutoff(
+    rows: DataFrame, column: str, settings: Settings, extra_days: int = 0
+) -> DataFrame:
     """The rows from `extra_days` before the cutoff on. There is no upper bound."""
     return rows.where(f"{column} >= date '{settings.cutoff - timedelta(days=extra_days)}'")
 

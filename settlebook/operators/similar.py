@@ -17,47 +17,54 @@ from settlebook.sources.storage import materialize
 MAX_EDITS = 2
 PIECE_LENGTH, MIN_PIECES, MAX_PIECES = 3, 8, 24
 
-# How edits can change the length of the first and of the second damaged piece.
-_LENGTH_CHANGES = [
+# By how much edits can lengthen the first and the second damaged piece.
+_UNEDITED = [(0, 0)]
+_EDITED = [
     (first, second)
     for first in range(-MAX_EDITS, MAX_EDITS + 1)
     for second in range(-MAX_EDITS, MAX_EDITS + 1)
     if abs(first) + abs(second) <= MAX_EDITS
 ]
 
+# A bit for each letter that occurs an odd number of times. An edit flips at most two.
+_ODD_LETTERS = "aggregate(split(text, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c)))"
 
-def _remainders(texts: DataFrame, column: str, changes: list[tuple[int, int]]) -> DataFrame:
-    """Hashes of each text without two pieces of a name that it could be an edited form of.
 
-    `<column>_letters` has a bit for each letter that occurs an odd number of times. An edit flips
-    at most two of them, which rules out most false hits cheaply.
-    """
-    letters = f"aggregate(split({column}, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c)))"
-    listed = ", ".join(f"struct({first} as d1, {second} as d2)" for first, second in changes)
+def _remainders(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
+    """Hashes of each text without two pieces of a name of `size` that it could stem from."""
+    listed = ", ".join(f"struct({one} as growth1, {two} as growth2)" for one, two in growths)
     pieces = f"least(greatest(size div {PIECE_LENGTH} + 1, {MIN_PIECES}), {MAX_PIECES})"
-    cuts = {"a": "i", "b": "i + 1", "c": "j", "d": "j + 1"}
-    kept = f"left({column}, a), substr({column}, b + d1 + 1, c - b), right({column}, size - d)"
+    # With both edits in one piece, any second piece will do, so only its neighbour is tried.
+    last_piece2 = "if(greatest(abs(growth1), abs(growth2)) > 1, piece1 + 1, pieces - 1)"
+    cuts = {"start1": "piece1", "end1": "piece1 + 1", "start2": "piece2", "end2": "piece2 + 1"}
+    remainder = """
+        xxhash64(
+            size, piece1, piece2,
+            left(text, start1),
+            substr(text, end1 + growth1 + 1, start2 - end1),
+            right(text, size - end2)
+        ) as remainder"""
     return (
-        texts.selectExpr(column, f"length({column}) as chars", f"{letters} as {column}_letters")
+        texts.toDF("text")
+        .distinct()
+        .repartition(shuffle_partitions(texts.sparkSession))
+        .withColumn("odd_letters", F.expr(_ODD_LETTERS))
         .selectExpr("*", f"inline(array({listed}))")
-        .withColumn("size", F.expr("chars - d1 - d2"))
+        .withColumn("size", F.expr("length(text) - growth1 - growth2"))
         .where("size > 0")
         .withColumn("pieces", F.expr(pieces))
-        .withColumn("i", F.expr("explode(sequence(0, pieces - 2))"))
-        # With both edits in one piece, any second piece will do, so only its neighbour is tried.
-        .withColumn("last", F.expr("if(greatest(abs(d1), abs(d2)) > 1, i + 1, pieces - 1)"))
-        .withColumn("j", F.expr("explode(sequence(i + 1, last))"))
+        .withColumn("piece1", F.expr("explode(sequence(0, pieces - 2))"))
+        .withColumn("piece2", F.expr(f"explode(sequence(piece1 + 1, {last_piece2}))"))
         .withColumns({cut: F.expr(f"int(({at}) * size div pieces)") for cut, at in cuts.items()})
-        .where("b + d1 >= a and d + d2 >= c")
-        .selectExpr(column, f"{column}_letters", f"xxhash64(size, i, j, {kept}) as remainder")
+        .where("end1 + growth1 >= start1 and end2 + growth2 >= start2")
+        .selectExpr("text", "odd_letters", remainder)
     )
 
 
 def similar_texts(typed: DataFrame, known: DataFrame) -> DataFrame:
-    """All pairs of distinct texts from the columns `typed` and `known` with a `distance` up to 2."""
-    tasks = shuffle_partitions(typed.sparkSession)
-    probes = _remainders(typed.distinct().repartition(tasks), "typed", _LENGTH_CHANGES)
-    index = _remainders(known.distinct().repartition(tasks), "known", [(0, 0)])
+    """All pairs `typed`, `known` from two one-column tables that have a `distance` up to 2."""
+    probes = _remainders(typed, _EDITED).toDF("typed", "typed_letters", "remainder")
+    index = _remainders(known, _UNEDITED).toDF("known", "known_letters", "remainder")
     # Size estimates ignore how often a row is exploded, so a broadcast has to be ruled out.
     hits = probes.join(index.hint("merge"), "remainder")
     hits = hits.where(f"bit_count(typed_letters ^ known_letters) <= {2 * MAX_EDITS}")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from settlebook.config import Settings
 from settlebook.functions.money import money, money_sum
-from settlebook.operators.closest import DAY
 from settlebook.operators.matching import BRANCH_COLUMNS, open_items
+from settlebook.operators.period import DAY
 
 VOUCHER_IDENTITY = ["pay_date", "platform", *BRANCH_COLUMNS, "bank_ref", "outcome"]
 OUTCOME_COLUMNS = [*VOUCHER_IDENTITY, "bank_amount", "expected_amount"]

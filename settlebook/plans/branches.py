@@ -9,7 +9,7 @@ from settlebook.config import MARCH_CLOSE, Settings
 from settlebook.functions.money import money_sum
 from settlebook.functions.text import loose_form
 from settlebook.operators.components import connected_components
-from settlebook.operators.payouts import IS_ACTIVE, active_branches
+from settlebook.operators.payouts import IS_ACTIVE, active_branches, business_days
 from settlebook.operators.period import of_platforms
 from settlebook.operators.similar import similar_texts
 from settlebook.sources.storage import materialize
@@ -134,6 +134,19 @@ def branch_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _business_days_so_far(calendar: DataFrame) -> DataFrame:
+    """One row per day of the calendar's span, with the business days `before` and `through` it."""
+    span = calendar.selectExpr("min(cal_date) as first_day", "max(cal_date) as last_day")
+    so_far = Window.partitionBy("first_day").orderBy("cal_date")
+    return (
+        span.selectExpr("first_day", "explode(sequence(0, datediff(last_day, first_day))) as days")
+        .withColumn("cal_date", F.expr("first_day + days"))
+        .join(business_days(calendar), "cal_date", "left")
+        .withColumn("through", F.count("is_business").over(so_far))
+        .selectExpr("cal_date as sale_date", "through - nvl(is_business, 0) as before", "through")
+    )
+
+
 def branch_reporting_gaps(
     spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE, min_days: int = 3
 ) -> DataFrame:
@@ -142,32 +155,17 @@ def branch_reporting_gaps(
     They suggest that an export is missing.
     """
     orders, calendar = read_tables(spark, data_dir, "platform_orders", "treasury_calendar")
-    span = calendar.agg(
-        F.expr("min(cal_date) as first_day"),
-        F.expr("datediff(max(cal_date), min(cal_date)) as days"),
-        F.expr("collect_set(if(is_business = 1, cal_date, null)) as business"),
-    )
-    # One row per day of the calendar's span, so it is small enough to broadcast.
-    business_days_by = (
-        span.selectExpr("first_day", "business", "explode(sequence(0, days)) as day")
-        .selectExpr("first_day + day as sale_date", "business")
-        .selectExpr(
-            "sale_date",
-            "size(filter(business, d -> d < sale_date)) as before",
-            "size(filter(business, d -> d <= sale_date)) as through",
-        )
-    )
     by_date = Window.partitionBy("platform", "branch").orderBy("sale_date")
     return (
         of_platforms(orders.where("branch is not null"), settings)
         .selectExpr("platform", "branch", "date(sold_at) as sale_date")
         .distinct()
-        .join(F.broadcast(business_days_by), "sale_date")
+        .join(F.broadcast(_business_days_so_far(calendar)), "sale_date")
         .select(
             "branch",
             F.lag("sale_date").over(by_date).alias("last_sale"),
             F.expr("sale_date as next_sale"),
-            (F.expr("bigint(before)") - F.lag("through").over(by_date)).alias("business_days"),
+            (F.col("before") - F.lag("through").over(by_date)).alias("business_days"),
         )
         .where(f"business_days >= {min_days}")
     )

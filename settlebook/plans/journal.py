@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from settlebook.config import MARCH_CLOSE, MARCH_CLOSE_ALL_PLATFORMS, Settings
 from settlebook.functions.money import money_sum
-from settlebook.operators.closest import DAY
 from settlebook.operators.journal import CREDIT, DEBIT, account_problems
+from settlebook.operators.period import DAY
 from settlebook.reconciliation import Reconciliation
 from settlebook.sources.sinks import publish_view, write_table
 from settlebook.sources.storage import output_folder

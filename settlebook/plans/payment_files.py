@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from settlebook.config import MARCH_CLOSE, Settings
 from settlebook.functions.money import coerce_amount, finite_sum
-from settlebook.operators.ordered import first_per_group, first_rows
+from settlebook.operators.ordered import first_rows
 from settlebook.operators.payments import (
     CATALOG_HEADERS,
     POSITION,
     REPORT_HEADERS,
     load_catalog,
     load_payments,
+    merge_catalog,
     payments_report,
 )
 from settlebook.session import concurrently
@@ -143,7 +144,7 @@ def catalog_csv_export(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def workbook_intake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every workbook: usable or why not, its control totals, and the earlier file that it copies."""
+    """Every workbook: usable or why not, its control totals, and which earlier file it copies."""
     files = read_table(spark, data_dir, "payment_workbooks")
     hashed = files.selectExpr("source_file", "loaded_at", "unhex(sha2(content, 256)) as digest")
     load, hashed = concurrently(
@@ -174,31 +175,6 @@ def workbook_intake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.join(copies, "source_file", "left")
 
 
-def merge_catalog(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One row per non-null id with its new `category`, its `old_category` and the `action`.
-
-    The last row of the last loaded file wins, even with a null category. Nothing is deleted.
-    """
-    newest_first = [F.desc(column) for column in ("loaded_at", *POSITION)]
-    winners = first_per_group(incoming.where("id is not null"), ["id"], newest_first)
-    before = stored.where("id is not null").groupBy("id").agg(F.min("category").alias("old_category"))
-    action = """
-        case
-            when was_stored is null then 'inserted'
-            when source_file is null then 'kept'
-            when category <=> old_category then 'unchanged'
-            else 'updated'
-        end as action"""
-    return (
-        before.withColumn("was_stored", F.lit(True))
-        .join(winners, "id", "full")
-        .selectExpr(
-            "id", "if(source_file is null, old_category, category) as new", "old_category", action
-        )
-        .withColumnRenamed("new", "category")
-    )
-
-
 def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the delivered catalog files into the stored catalog, leaving one row per id.
 
@@ -213,8 +189,9 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     def stored_catalog() -> DataFrame:
         if is_complete(spark, table):
             return read_stored(spark, table, initial.schema)
-        unapplied = is_complete(spark, staged)
-        return write_table(read_stored(spark, staged, initial.schema) if unapplied else initial, table)
+        if is_complete(spark, staged):
+            return write_table(read_stored(spark, staged, initial.schema), table)
+        return write_table(initial, table)
 
     stored, load = concurrently(spark, stored_catalog, lambda: load_catalog(files))
     incoming = load.rows.join(files.select("source_file", "loaded_at"), "source_file")

@@ -23,7 +23,7 @@ def _report(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame
 def payments_report(
     spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE, output: str | None = None
 ) -> DataFrame:
-    """Clean the stored payments, attach their category, compute the tax; write `payments_report`."""
+    """Clean, categorise and tax the stored payments, and write them as `payments_report`."""
     path = f"{output_folder(spark, output, 'payments')}/payments_report"
     return write_table(_report(spark, data_dir, settings), path)
 

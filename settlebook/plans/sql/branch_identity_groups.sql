@@ -15,5 +15,6 @@ reached(name, here) AS (
 )
 SELECT name, min(here) AS group_name, count(*) AS group_size,
        coalesce(sum(n), 0)::BIGINT AS group_order_rows
-FROM reached LEFT JOIN (SELECT branch AS here, count(*) AS n FROM platform_orders GROUP BY ALL) USING (here)
+FROM reached LEFT JOIN (SELECT branch AS here, count(*) AS n FROM platform_orders GROUP BY ALL)
+USING (here)
 GROUP BY ALL

@@ -1,4 +1,4 @@
--- DuckDB counts edits in bytes, which agrees with code points for names that are ASCII but for accents.
+-- DuckDB counts edits in bytes, so this holds for names that are ASCII but for their accents.
 WITH known AS (
     SELECT name AS suggestion, lower(rtrim(strip_accents(name), ' ')) AS right_form
     FROM ($_active_names)

@@ -11,5 +11,6 @@ entries AS (
     FROM due LEFT JOIN vouchers USING (branch, pay_date)
     GROUP BY ALL
 )
-SELECT *, sum(expected - received - fees) OVER (PARTITION BY branch ORDER BY pay_date) AS outstanding
+SELECT *, sum(expected - received - fees) OVER (PARTITION BY branch
+    ORDER BY pay_date) AS outstanding
 FROM entries

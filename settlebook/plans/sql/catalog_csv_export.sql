@@ -1,4 +1,5 @@
-SELECT id, if(category IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null',
+SELECT id, if(category IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL',
+       'null',
                            'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN',
                            '-1.#QNAN'), NULL, category) AS category
 FROM payment_catalog

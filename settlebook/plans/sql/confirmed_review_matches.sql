@@ -10,4 +10,5 @@ JOIN ($platform_deposits) d USING (bank_id)
 JOIN ($expected_payouts) b ON b.branch IS NOT DISTINCT FROM v.branch AND b.batch_date = v.batch_date
 WHERE confirmed = 1 AND expected_amount IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY bank_id ORDER BY abs(variance), review_id) = 1
-    AND row_number() OVER (PARTITION BY v.branch, v.batch_date ORDER BY abs(variance), review_id) = 1
+    AND row_number() OVER (PARTITION BY v.branch, v.batch_date ORDER BY abs(variance),
+        review_id) = 1

@@ -9,7 +9,8 @@ WITH checks AS (
     SELECT 'bank_movements', MAP {
         'null_posted_on': posted_on IS NULL, 'null_total': total IS NULL,
         'null_platform': platform IS NULL, 'zero_total': total = 0,
-        'closed_day': posted_on NOT IN (SELECT cal_date FROM treasury_calendar WHERE is_business = 1)}
+        'closed_day': posted_on
+            NOT IN (SELECT cal_date FROM treasury_calendar WHERE is_business = 1)}
     FROM bank_movements
     UNION ALL
     SELECT 'branches', MAP {'null_branch_id': branch_id IS NULL, 'null_branch': branch IS NULL}
@@ -26,6 +27,7 @@ WITH checks AS (
             AND count(account_key) OVER (PARTITION BY active, upper(trim(account_key, ' '))) > 1}
     FROM ledger_accounts
 )
-SELECT table_name, entry.key AS rule, count(*) AS table_rows, count(*) FILTER (entry.value) AS bad_rows
+SELECT table_name, entry.key AS rule, count(*) AS table_rows,
+       count(*) FILTER (entry.value) AS bad_rows
 FROM (SELECT table_name, unnest(map_entries(rules)) AS entry FROM checks)
 GROUP BY ALL

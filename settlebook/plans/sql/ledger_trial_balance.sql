@@ -5,7 +5,8 @@ WITH months AS (
     GROUP BY ALL
 )
 SELECT m.account_code, m.month_start, m.line_count,
-       coalesce(sum(e.debit - e.credit) FILTER (e.month_start < m.month_start), 0) AS opening_balance,
+       coalesce(sum(e.debit - e.credit) FILTER (e.month_start < m.month_start),
+           0) AS opening_balance,
        m.debit, m.credit, sum(e.debit - e.credit) AS closing_balance
 FROM months m JOIN months e ON e.account_code = m.account_code AND e.month_start <= m.month_start
 GROUP BY ALL

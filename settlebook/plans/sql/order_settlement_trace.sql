@@ -12,4 +12,5 @@ SELECT order_id, raw_branch, payout, b.batch_date, pay_date, found AS deposits,
             WHEN expected_amount <= 0 THEN 'pending'
             WHEN found > 0 THEN 'paid'
             ELSE 'unpaid' END AS state
-FROM sales s JOIN settled b ON branch IS NOT DISTINCT FROM raw_branch AND s.batch_date = b.batch_date
+FROM sales s JOIN settled b
+ON branch IS NOT DISTINCT FROM raw_branch AND s.batch_date = b.batch_date

@@ -1,6 +1,7 @@
 WITH centred AS (
     SELECT *, isodow(batch_date) = 5 AS friday,
-           quantile_disc(expected_amount, 0.5) OVER peers AS typical_amount, count(*) OVER peers AS n
+           quantile_disc(expected_amount, 0.5) OVER peers AS typical_amount,
+           count(*) OVER peers AS n
     FROM ($expected_payouts)
     WHERE branch IS NOT NULL AND expected_amount IS NOT NULL
     WINDOW peers AS (PARTITION BY branch, isodow(batch_date) = 5)

@@ -4,7 +4,8 @@ offers AS (
            abs(bank_amount - p.expected_amount) AS gap,
            row_number() OVER (PARTITION BY bank_ref ORDER BY gap, p.trace, p.expected_amount) AS k
     FROM vouchers
-    LEFT JOIN (SELECT DISTINCT pay_date, trace, expected_amount FROM unpaid WHERE trace IS NOT NULL) p
+    LEFT JOIN (SELECT DISTINCT pay_date, trace, expected_amount FROM unpaid
+        WHERE trace IS NOT NULL) p
     USING (pay_date)
     WHERE outcome = 'surplus'
 )

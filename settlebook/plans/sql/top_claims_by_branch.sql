@@ -11,7 +11,8 @@ totals AS (
     FROM claims WHERE branch IS NOT NULL GROUP BY ALL
 )
 SELECT month_start, segment,
-       (row_number() OVER (PARTITION BY month_start, segment ORDER BY claim DESC, branch))::INT AS place,
+       (row_number() OVER (PARTITION BY month_start, segment ORDER BY claim DESC,
+           branch))::INT AS place,
        branch, short_paid, unpaid, claim
 FROM totals
 QUALIFY place <= 10

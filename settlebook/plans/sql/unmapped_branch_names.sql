@@ -1,5 +1,6 @@
 WITH sold AS (
-    SELECT branch AS raw_branch, count(*) AS order_rows, round(coalesce(sum(payout), 0), 2) AS payout,
+    SELECT branch AS raw_branch, count(*) AS order_rows,
+           round(coalesce(sum(payout), 0), 2) AS payout,
            min(sold_at)::DATE AS first_sale, max(sold_at)::DATE AS last_sale
     FROM platform_orders GROUP BY ALL
 )

@@ -9,9 +9,9 @@ from settlebook.config import MARCH_CLOSE, Settings
 from settlebook.functions.money import coerce_amount
 from settlebook.functions.text import normalize_text
 from settlebook.operators import journal, matching, payments, payouts, period, vouchers
-from settlebook.operators.closest import DAY
 from settlebook.operators.ordered import first_rows, occurrence_rank
 from settlebook.operators.payments import POSITION
+from settlebook.operators.period import DAY
 from settlebook.reconciliation import Books, Reconciliation
 from settlebook.sources.tables import read_table, read_tables
 
@@ -35,7 +35,8 @@ def parsed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorised_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw payments with their catalog categories."""
-    return payments.enrich_with_catalog(*read_tables(spark, data_dir, "payments", "payment_catalog"))
+    raw, catalog = read_tables(spark, data_dir, "payments", "payment_catalog")
+    return payments.enrich_with_catalog(raw, catalog)
 
 
 def untaxed_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,9 @@ def untaxed_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.report_layout(payments.clean_payments(categorised_payments(spark, data_dir)))
 
 
-def taxed_payments(spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE) -> DataFrame:
+def taxed_payments(
+    spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE
+) -> DataFrame:
     """Each payment's tax, once per payment however often the catalog repeats its id."""
     cleaned = payments.clean_payments(read_table(spark, data_dir, "payments"))
     return payments.with_tax(cleaned.select(*POSITION, "amount"), settings.tax_rate)
@@ -62,7 +65,9 @@ def period_sales(spark: SparkSession, data_dir: str, settings: Settings = MARCH_
     return sales.select("order_id", "branch", "payout", "sale_date")
 
 
-def sales_by_batch(spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE) -> DataFrame:
+def sales_by_batch(
+    spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE
+) -> DataFrame:
     """Each order with the batch that it belongs to."""
     return payouts.with_batch_date(period_sales(spark, data_dir, settings))
 
@@ -130,13 +135,17 @@ def inexact_deposits(
     return matching.open_items(run.deposits, run.exact, ["bank_id"])
 
 
-def cleared_traces(spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE) -> DataFrame:
+def cleared_traces(
+    spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE
+) -> DataFrame:
     """The traces that the exact and fee stages closed between them."""
     run = Reconciliation.read(spark, data_dir, settings)
     return matching.consumed_keys(run.exact, run.fee, ["pay_date", "trace"])
 
 
-def matched_pairs(spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE) -> DataFrame:
+def matched_pairs(
+    spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE
+) -> DataFrame:
     """The pairs of all three stages."""
     return Reconciliation.read(spark, data_dir, settings).matches
 
@@ -170,7 +179,9 @@ def unclassified_vouchers(
     return vouchers.consolidate_vouchers(settlement_outcomes(spark, data_dir, settings))
 
 
-def match_variances(spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE) -> DataFrame:
+def match_variances(
+    spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE
+) -> DataFrame:
     """Each pair with its variance and the status that it earns."""
     return vouchers.classify_variance(matched_pairs(spark, data_dir, settings), settings)
 
@@ -182,7 +193,9 @@ def vouchers_with_totals(
     return journal.attach_totals(Reconciliation.read(spark, data_dir, settings).vouchers)
 
 
-def line_variances(spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE) -> DataFrame:
+def line_variances(
+    spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE
+) -> DataFrame:
     """On which of a voucher's two lines its variance shows."""
     lines = journal.split_sides(Reconciliation.read(spark, data_dir, settings).vouchers)
     return journal.allocate_variance(lines).select(
@@ -190,7 +203,9 @@ def line_variances(spark: SparkSession, data_dir: str, settings: Settings = MARC
     )
 
 
-def line_accounts(spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE) -> DataFrame:
+def line_accounts(
+    spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE
+) -> DataFrame:
     """To which ledger accounts each line is posted."""
     accounts = read_table(spark, data_dir, "ledger_accounts")
     lines = journal.split_sides(Reconciliation.read(spark, data_dir, settings).vouchers)

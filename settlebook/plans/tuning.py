@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from settlebook.config import MARCH_CLOSE, MARCH_CLOSE_ALL_PLATFORMS, Settings
 from settlebook.functions.dates import week_start
 from settlebook.functions.money import money, money_sum
-from settlebook.operators.closest import DAY
 from settlebook.operators.ordered import top_per_group
+from settlebook.operators.period import DAY
 from settlebook.reconciliation import Books, Reconciliation
 from settlebook.session import concurrently
 from settlebook.sources.tables import read_table

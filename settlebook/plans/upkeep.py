@@ -12,7 +12,6 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from settlebook.config import MARCH_CLOSE, Settings
 from settlebook.functions.dates import month_start
@@ -24,24 +23,23 @@ from settlebook.reconciliation import Books, Reconciliation
 from settlebook.session import concurrently
 from settlebook.sources.sinks import PartitionedTable, write_table
 from settlebook.sources.storage import output_folder
-from settlebook.sources.tables import read_table
+from settlebook.sources.tables import SCHEMAS, read_table
 
 MONTHLY_RUNS = (date(2024, 2, 1), date(2024, 3, 1), date(2024, 4, 1))
 _MOMENT = "%Y%m%dT%H%M%S.%f"
 
 
 def refresh_journal(
-    books: Books, accounts: DataFrame, settings: Settings, path: str
+    books: Books, accounts: DataFrame, settings: Settings, output: str
 ) -> DataFrame:
-    """Bring the journal stored at `path` up to the latest load in `books`, and return it.
+    """Bring the table `current_journal` up to the latest load in `books`, and return it.
 
     Days are matched independently of each other, so only the pay dates of newly loaded rows are
     reconciled again and replaced. The last load processed is recorded after that, together with
     the settings; other settings rebuild the whole table.
     """
-    table = PartitionedTable(
-        books.bank.sparkSession, path, StructType.fromDDL(JOURNAL_SCHEMA), "pay_date"
-    )
+    path = f"{output}/current_journal"
+    table = PartitionedTable(books.bank.sparkSession, path, JOURNAL_SCHEMA, "pay_date")
     prefix = hashlib.sha256(repr(settings).encode()).hexdigest()[:16] + "-"
     marks = [mark for mark in table.progress.finished() if mark.startswith(prefix)]
     processed = datetime.strptime(marks[-1].removeprefix(prefix), _MOMENT) if marks else None
@@ -62,12 +60,15 @@ def refresh_journal(
 def journal_incremental_refresh(
     spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE, output: str | None = None
 ) -> DataFrame:
-    """Store the `journal` as known at the start of the month, then apply what has come since."""
-    path = f"{output_folder(spark, output, 'journal')}/journal"
+    """Store the journal as known at the start of the month, then apply what has come since.
+
+    Writes `current_journal`, in which only the pay dates of the later rows are replaced.
+    """
+    output = output_folder(spark, output, "journal")
     books = Books.read(spark, data_dir)
     accounts = read_table(spark, data_dir, "ledger_accounts")
-    refresh_journal(books.loaded_before(settings.as_of.replace(day=1)), accounts, settings, path)
-    return refresh_journal(books, accounts, settings, path)
+    refresh_journal(books.loaded_before(settings.last_close), accounts, settings, output)
+    return refresh_journal(books, accounts, settings, output)
 
 
 def voucher_history_roll(
@@ -85,7 +86,7 @@ def voucher_history_roll(
     history = PartitionedTable(
         spark,
         f"{output_folder(spark, output, 'history')}/voucher_history",
-        StructType.fromDDL(f"{VOUCHER_SCHEMA}, as_of date, pay_month date"),
+        f"{VOUCHER_SCHEMA}, as_of date, pay_month date",
         "pay_month",
     )
     books = Books.read(spark, data_dir)
@@ -115,7 +116,7 @@ def voucher_changes(
 
     old, new = concurrently(
         spark,
-        lambda: deposits(books.loaded_before(settings.as_of.replace(day=1)), "old"),
+        lambda: deposits(books.loaded_before(settings.last_close), "old"),
         lambda: deposits(books, "new"),
     )
     compared = (
@@ -130,10 +131,15 @@ def voucher_changes(
     )
 
 
+def current_orders_table(spark: SparkSession, output: str) -> PartitionedTable:
+    schema = f"{SCHEMAS['platform_orders']}, first_loaded_at timestamp_ntz, id_bucket int"
+    return PartitionedTable(spark, f"{output}/current_orders", schema, "id_bucket")
+
+
 def upsert_orders(
-    load: DataFrame, path: str, ids_per_range: int = 1_000_000, buckets: int = 1024
+    load: DataFrame, output: str, ids_per_range: int = 1_000_000, buckets: int = 256
 ) -> None:
-    """Merge a load into the table of current orders at `path`. Loads may repeat or be reordered.
+    """Merge a load into the table `current_orders`. Loads may repeat or come in any order.
 
     The table is partitioned by ranges of `order_id`, so a load of recent orders rewrites only
     the recent part. The two sizes must stay the same for the life of a table.
@@ -143,16 +149,10 @@ def upsert_orders(
         "loaded_at as first_loaded_at",
         f"int(pmod(order_id div {ids_per_range}, {buckets})) as id_bucket",
     )
-    table = _current_orders(load, path)
+    table = current_orders_table(load.sparkSession, output)
     table.upsert(changes, lambda stored, new: current_versions(stored.unionByName(new)))
 
 
-def _current_orders(orders: DataFrame, path: str) -> PartitionedTable:
-    extra = StructType.fromDDL("first_loaded_at timestamp_ntz, id_bucket int")
-    schema = StructType([*orders.schema, *extra])
-    return PartitionedTable(orders.sparkSession, path, schema, "id_bucket")
-
-
 def orders_upsert_latest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -161,13 +161,14 @@ def orders_upsert_latest(
     A month is applied again if it has grown since it was last seen.
     """
     orders = read_table(spark, data_dir, "platform_orders")
-    table = _current_orders(orders, f"{output_folder(spark, output, 'orders')}/current_orders")
+    output = output_folder(spark, output, "orders")
+    table = current_orders_table(spark, output)
     applied = table.progress.finished()
     for month, size in sorted(orders.groupBy(month_start("loaded_at")).count().collect()):
         step = f"{month}-{size}-rows"
         if step not in applied:
             start = f"date '{month}'"
             load = orders.where(f"loaded_at >= {start} and loaded_at < add_months({start}, 1)")
-            upsert_orders(load, table.path)
+            upsert_orders(load, output)
             table.progress.record(step)
     return table.read().drop("id_bucket")

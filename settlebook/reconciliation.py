@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from settlebook.config import Settings
 from settlebook.functions.dates import local_time
 from settlebook.operators import matching, payouts, vouchers
-from settlebook.operators.closest import DAY
 from settlebook.operators.journal import journal_lines
-from settlebook.operators.matching import BRANCH_COLUMNS, OpenItems
+from settlebook.operators.matching import OpenItems
 from settlebook.operators.period import platform_deposits, since_cutoff
+from settlebook.sources.sinks import partition_values
 from settlebook.sources.storage import materialize
 from settlebook.sources.tables import read_tables
 
@@ -54,7 +54,7 @@ class Books:
         """The days whose matching the movements and orders bear on."""
         paid = platform_deposits(self.bank, settings).select("pay_date")
         owed = payouts.dated_sales(self.orders, self.calendar, settings).select("pay_date")
-        return sorted(row.pay_date for row in paid.union(owed).distinct().collect())
+        return partition_values(paid.union(owed), "pay_date")
 
     def paid_on(self, pay_dates: Collection[date], settings: Settings) -> Books:
         """The movements and orders that bear on one of `pay_dates`."""
@@ -70,6 +70,9 @@ class Reconciliation:
 
     Each stage is an attribute that runs when it is first asked for. Stages that later ones read
     more than once are kept as working tables, so the orders are scanned a single time.
+
+    `exact`, `fee` and `nearest` are the pairs of the stages. `at_start` and `after_<stage>` are
+    the items open before and after them. `matches`, `pending` and `surplus` make up `vouchers`.
     """
 
     def __init__(self, deposits: DataFrame, expectations: DataFrame, settings: Settings):
@@ -98,8 +101,7 @@ class Reconciliation:
 
     @cached_property
     def exact(self) -> DataFrame:
-        owed = self.at_start.expected.select(*DAY, *BRANCH_COLUMNS, "expected_amount")
-        return materialize(matching.match_exact(self.deposits, owed), "exact-matches")
+        return materialize(matching.match_exact(*self.at_start.to_match()), "exact-matches")
 
     @cached_property
     def after_exact(self) -> OpenItems:
@@ -107,8 +109,7 @@ class Reconciliation:
 
     @cached_property
     def fee(self) -> DataFrame:
-        items = self.after_exact
-        pairs = matching.match_fee(items.deposits, items.expected, self.settings)
+        pairs = matching.match_fee(*self.after_exact.to_match(), self.settings)
         return materialize(pairs, "fee-matches")
 
     @cached_property
@@ -117,8 +118,7 @@ class Reconciliation:
 
     @cached_property
     def nearest(self) -> DataFrame:
-        items = self.after_fee
-        pairs = matching.match_nearest(items.deposits, items.expected, self.settings)
+        pairs = matching.match_nearest(*self.after_fee.to_match(), self.settings)
         return materialize(pairs, "nearest-matches")
 
     @cached_property

@@ -45,13 +45,13 @@ def read_delimited(
 
 
 def _inferred_schema(text: DataFrame, cells: Mapping[str, Column]) -> str:
-    types = ("bigint", "double", "string")
-    widest = (
-        F.max(F.when(c.isNull() | whole_number(c).isNotNull(), 0).when(c.rlike(NUMBER), 1).otherwise(2))
-        for c in cells.values()
-    )
-    needed = text.agg(*widest).first()
-    return ", ".join(f"`{name}` {types[width or 0]}" for name, width in zip(cells, needed))
+    def narrowest_type(cell: Column) -> Column:
+        whole = F.count(whole_number(cell)) == F.count(cell)
+        numeric = F.every(cell.rlike(NUMBER))
+        return F.when(whole, "bigint").when(numeric, "double").otherwise("string")
+
+    types = text.agg(*map(narrowest_type, cells.values())).first()
+    return ", ".join(f"`{name}` {kind}" for name, kind in zip(cells, types))
 
 
 def parse_csv_files(files: DataFrame, columns: Mapping[str, str]) -> Load:

@@ -11,14 +11,16 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from settlebook.session import concurrently, ship_with_tasks
-from settlebook.sources.sinks import write_table
+from settlebook.sources.sinks import claim, write_table
 from settlebook.sources.storage import SharedPath, new_folder
 
 ship_with_tasks(__name__)
 
+# By default a stream skips a file that was last modified a week before the newest one.
+ANY_FILE_AGE = "36500d"
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _NAME_PIECE_LENGTH = 200
 
@@ -44,8 +46,8 @@ class Inbox:
 
     def watch(self, spark: SparkSession, files_per_increment: int) -> DataFrame:
         """The files as a stream, in which each name appears once."""
-        reader = spark.readStream.options(maxFilesPerTrigger=files_per_increment, maxFileAge="36500d")
-        return self._load(spark, reader)
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_increment)
+        return self._load(spark, reader.option("maxFileAge", ANY_FILE_AGE))
 
     def _load(self, spark: SparkSession, reader) -> DataFrame:
         files = reader.load(self.folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
@@ -58,6 +60,7 @@ class Inbox:
 def unpack_archive(files: DataFrame, folder: str | None = None) -> Inbox:
     """Restore a table of archived files (`source_file`, `content`) to a given or new folder."""
     folder = folder or new_folder(files.sparkSession, "inbox")
+    claim(files.sparkSession, folder)
     target = SharedPath(files.sparkSession, folder)
     target.make_folder()
     contents = files.selectExpr("source_file", "binary(content)")
@@ -66,7 +69,11 @@ def unpack_archive(files: DataFrame, folder: str | None = None) -> Inbox:
 
 
 def _escaped(name: str) -> str:
-    """A relative path for any name that stays in the folder, is visible and is not too long."""
+    """A relative path for any name, which stays in the folder and which Spark does not skip.
+
+    The name is percent-encoded and cut into short path segments. `@` and `/` then occur only as
+    padding, so dropping them and decoding restores the name.
+    """
     text = quote(name, safe=" ()").replace("._", ".%5F")
     starts = range(0, len(text) or 1, _NAME_PIECE_LENGTH)
     return "@/".join("@" + text[start : start + _NAME_PIECE_LENGTH] for start in starts)

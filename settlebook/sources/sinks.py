@@ -1,4 +1,8 @@
-"""Storing results as Parquet tables and keeping them up to date."""
+"""Storing results as Parquet tables and keeping them up to date.
+
+Earlier output is only ever replaced by Spark's own writers, and only in folders that a job has
+claimed for it.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +10,12 @@ import posixpath
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from settlebook.sources.storage import SharedPath
+from settlebook.sources.tables import column_names
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
@@ -19,16 +24,6 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A table that a job wrote, with its partition columns back in their places."""
-    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
-
-
-def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together, yet spread a large partition over several tasks."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
 def claim(spark: SparkSession, path: str) -> None:
     """Reserve `path` for a job's output, which later runs will replace.
 
@@ -47,11 +42,12 @@ def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str | int
 ) -> DataFrame:
     """Store `rows` at `path` in place of earlier output, and return them as read back."""
-    claim(rows.sparkSession, path)
+    spark = rows.sparkSession
+    claim(spark, path)
     writer = _clustered(rows, partition_by).write.mode("overwrite").partitionBy(*partition_by)
     writer.options(partitionOverwriteMode="static", **options).parquet(path)
-    SharedPath(rows.sparkSession, f"{path}/_SUCCESS").touch()
-    return read_stored(rows.sparkSession, path, rows.schema)
+    SharedPath(spark, f"{path}/_SUCCESS").touch()
+    return read_stored(spark, path, rows.schema)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -59,6 +55,22 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return SharedPath(spark, f"{path}/_SUCCESS").exists()
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table that a job wrote, with its partition columns back in their places."""
+    names = column_names(schema) if isinstance(schema, str) else schema.names
+    return spark.read.schema(schema).parquet(path).selectExpr(*(f"`{name}`" for name in names))
+
+
+def partition_values(rows: DataFrame, partition: Column | str) -> list:
+    """The sorted distinct values of a date or bucket number, of which there are always few."""
+    return sorted(row[0] for row in rows.select(partition).distinct().collect())
+
+
+def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together, yet spread a large partition over several tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 @dataclass(frozen=True)
 class Progress:
     """The steps that a job has finished, kept as empty marker files in a folder."""
@@ -83,7 +95,7 @@ class PartitionedTable:
 
     spark: SparkSession
     path: str
-    schema: StructType
+    schema: str
     partition: str
 
     @property
@@ -102,10 +114,11 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame, values: Collection) -> None:
         """Make `rows` the whole content of the partitions `values`, even where it has none."""
-        stored = {str(value) for value in values}.intersection(self.partitions())
-        filled = {str(value) for value in self._values(rows)} if stored else set()
+        emptied = set(map(str, values)).intersection(self.partitions())
+        if emptied:
+            emptied -= set(map(str, partition_values(rows, self.partition)))
         self._overwrite_filled(rows)
-        self._overwrite_empty(stored - filled)
+        self._overwrite_empty(emptied)
 
     def upsert(
         self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
@@ -117,8 +130,7 @@ class PartitionedTable:
         next call before it reads anything.
         """
         self._apply_staged()
-        touched = self._values(changes)
-        if touched:
+        if touched := partition_values(changes, self.partition):
             stored = self.read().where(F.col(self.partition).isin(touched))
             write_table(merge(stored, changes), self._staging)
             self._apply_staged()
@@ -133,18 +145,34 @@ class PartitionedTable:
             self._overwrite_filled(read_stored(self.spark, self._staging, self.schema))
             applied.touch()
 
-    def _values(self, rows: DataFrame) -> list:
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
-
     def _overwrite_filled(self, rows: DataFrame) -> None:
         claim(self.spark, self.path)
-        writer = _clustered(rows, [self.partition]).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.path, partitionBy=self.partition
-        )
+        writer = _clustered(rows, [self.partition]).write.partitionBy(self.partition)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def _overwrite_empty(self, values: Collection) -> None:
         """A dynamic overwrite leaves a partition alone if it has no rows for it."""
         for value in values:
             nothing = self.spark.createDataFrame([], self.schema).limit(0).drop(self.partition)
             nothing.write.parquet(f"{self.path}/{self.partition}={value}", mode="overwrite")
+
+
+@dataclass(frozen=True)
+class AppendedTable:
+    """A table with one folder per increment, so that a repeated increment replaces itself."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partition_by: Sequence[str] = ()
+
+    def append(self, rows: DataFrame, increment: int) -> DataFrame:
+        """Store the table's columns of an increment's rows, and return them as read back."""
+        conformed = rows.to(StructType.fromDDL(self.schema))
+        return write_table(conformed, f"{self.path}/increment={increment}", self.partition_by)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the increments `before` a given one."""
+        SharedPath(self.spark, self.path).make_folder()
+        rows = read_stored(self.spark, self.path, f"{self.schema}, increment bigint")
+        return (rows if before is None else rows.where(f"increment < {before}")).drop("increment")

@@ -42,6 +42,11 @@ class InputError(ValueError):
     """An input is absent or does not have its declared columns."""
 
 
+def column_names(schema: str) -> list[str]:
+    """The columns of a schema in DDL."""
+    return StructType.fromDDL(schema).names
+
+
 def read_ledger_table(spark: SparkSession, source: str, schema: str) -> DataFrame:
     """The declared columns of a Parquet path or of `catalog:<table>`, in their declared types."""
     try:

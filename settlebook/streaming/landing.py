@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from settlebook.functions.dates import month_start
 from settlebook.session import concurrently
+from settlebook.sources.sinks import AppendedTable, partition_values
 from settlebook.sources.storage import output_folder
 from settlebook.sources.tables import SCHEMAS
-from settlebook.streaming.runner import AppendedTable, replay_table, start_increments
+from settlebook.streaming.runner import replay_table, start_increments
 
 ORDER_COLUMNS = ["order_id", "sold_at", "branch", "payout", "platform"]
 NEEDED_TO_SETTLE = ("sold_at", "payout", "platform")
@@ -33,12 +33,11 @@ REVERSAL_ALERTS = (
 
 
 def landed_orders_table(spark: SparkSession, output: str) -> AppendedTable:
-    schema = StructType.fromDDL(LANDED_ORDERS)
-    return AppendedTable(spark, f"{output}/landed_orders", schema, ["month"])
+    return AppendedTable(spark, f"{output}/landed_orders", LANDED_ORDERS, ["month"])
 
 
 def reversal_alerts_table(spark: SparkSession, output: str) -> AppendedTable:
-    return AppendedTable(spark, f"{output}/reversal_alerts", StructType.fromDDL(REVERSAL_ALERTS))
+    return AppendedTable(spark, f"{output}/reversal_alerts", REVERSAL_ALERTS)
 
 
 def start_order_landing(
@@ -47,14 +46,14 @@ def start_order_landing(
     """Append unseen orders to `landed_orders`, and unusable ones to `order_quarantine`."""
     spark = orders.sparkSession
     landed = landed_orders_table(spark, output)
-    rejected = StructType.fromDDL(f"{SCHEMAS['platform_orders']}, reason string")
+    rejected = f"{SCHEMAS['platform_orders']}, reason string"
     quarantine = AppendedTable(spark, f"{output}/order_quarantine", rejected)
     reasons = ", ".join(f"if({c} is null, 'null_{c}', null)" for c in NEEDED_TO_SETTLE)
     same_order = F.expr(" and ".join(f"new.{c} <=> seen.{c}" for c in ORDER_COLUMNS))
 
     def land(usable: DataFrame, increment: int) -> None:
         new = usable.select(*ORDER_COLUMNS, month_start("sold_at").alias("month"))
-        months = [row.month for row in new.select("month").distinct().collect()]
+        months = partition_values(new, "month")
         seen = landed.read(before=increment).where(F.col("month").isin(months))
         unseen = new.distinct().alias("new").join(seen.alias("seen"), same_order, "left_anti")
         landed.append(unseen, increment)
@@ -112,15 +111,14 @@ def start_reversal_alerts(
     """Append a row to `reversal_alerts` as soon as both a deposit and its reversal have come."""
     spark = movements.sparkSession
     alerts = reversal_alerts_table(spark, output)
-    transfers = AppendedTable(spark, f"{output}/transfers", StructType.fromDDL(TRANSFERS), ["month"])
+    transfers = AppendedTable(spark, f"{output}/transfers", TRANSFERS, ["month"])
     nearby = f"explode(sequence(-{max_days}, {max_days})) as days"
 
     def apply(rows: DataFrame, increment: int) -> None:
         usable = rows.where("transfer_ref is not null and posted_on is not null and total <> 0")
-        usable = usable.withColumn("month", month_start("posted_on"))
-        new = transfers.append(usable.select(*transfers.schema.names), increment)
+        new = transfers.append(usable.withColumn("month", month_start("posted_on")), increment)
         days = new.select("posted_on").distinct().selectExpr("posted_on", nearby)
-        months = [row[0] for row in days.select(month_start("posted_on + days")).distinct().collect()]
+        months = partition_values(days, month_start("posted_on + days"))
         earlier = transfers.read(before=increment).where(F.col("month").isin(months))
         found = find_reversals(new, new.union(earlier), max_days)
         alerts.append(found.union(find_reversals(earlier, new, max_days)), increment)

@@ -1,44 +1,48 @@
-"""Sources, sinks and the life cycle that the streaming jobs share."""
+"""The sources and the life cycle that the streaming jobs share."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from settlebook.sources.sinks import is_complete, read_stored, write_table
+from settlebook.sources.inbox import ANY_FILE_AGE
+from settlebook.sources.sinks import is_complete, write_table
 from settlebook.sources.storage import SharedPath
 from settlebook.sources.tables import SCHEMAS, read_table
 
 BACKFILL_INCREMENTS = 3
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def watch_table(spark: SparkSession, folder: str, name: str, files_per_increment: int) -> DataFrame:
     """The Parquet files arriving in `folder` as a stream with the columns of the input `name`."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_increment).parquet(folder)
 
 
-def replay_table(
-    spark: SparkSession, data_dir: str, name: str, output: str, increments: int = BACKFILL_INCREMENTS
-) -> DataFrame:
-    """A stored input as a stream of about `increments` parts, for a backfill.
+def backfill_step(total: int) -> int:
+    """How many of `total` rows or files one increment of a backfill takes."""
+    return max(1, math.ceil(total / BACKFILL_INCREMENTS))
+
+
+def replay_table(spark: SparkSession, data_dir: str, name: str, output: str) -> DataFrame:
+    """A stored input as a stream of a few increments, for a backfill.
 
     Its rows are copied once to `<output>/replay/<name>`, so that a restart finds the same files.
     """
     folder = f"{output}/replay/{name}"
     if not is_complete(spark, folder):
         rows = read_table(spark, data_dir, name)
-        write_table(rows, folder, maxRecordsPerFile=math.ceil(rows.count() / increments))
+        write_table(rows, folder, maxRecordsPerFile=backfill_step(rows.count()))
     files = sum(file.endswith(".parquet") for file in SharedPath(spark, folder).children())
-    return watch_table(spark, folder, name, max(1, math.ceil(files / increments)))
+    return watch_table(spark, folder, name, backfill_step(files))
 
 
 def start_increments(
@@ -51,38 +55,27 @@ def start_increments(
     """Call `apply(rows, number)` for each increment; after a stop, again for the unfinished one.
 
     With an `interval` such as '5 minutes' the query keeps running. Without, it ends once it has
-    processed what is there. State is kept on disk unless the session chooses a state store.
+    processed what is there.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).outputMode(mode).trigger(**trigger)
-    conf = stream.sparkSession.conf
-    chosen = conf.get(_STATE_STORE, None)
-    conf.set(_STATE_STORE, chosen or _ON_DISK)
-    try:
+    with _stream_defaults(stream.sparkSession):
         return writer.start(checkpointLocation=checkpoint)
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for a query that starts in the block, unless the session has its own.
+
+    State goes on disk, since it may outgrow the heap. An increment's files are looked up by a
+    few tasks, and not by one each.
+    """
+    defaults = {_STATE_STORE: _ON_DISK, _LISTING_TASKS: spark.sparkContext.defaultParallelism}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
     finally:
-        if chosen is None:
-            conf.unset(_STATE_STORE)
-
-
-@dataclass(frozen=True)
-class AppendedTable:
-    """A table with one folder per increment, so that a repeated increment replaces itself."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partition_by: Sequence[str] = ()
-
-    def append(self, rows: DataFrame, increment: int) -> DataFrame:
-        """Store the rows of an increment and return them as read back."""
-        folder = f"{self.path}/increment={increment}"
-        write_table(rows, folder, self.partition_by)
-        return read_stored(self.spark, folder, self.schema)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the increments `before` a given one."""
-        SharedPath(self.spark, self.path).make_folder()
-        numbered = StructType(list(self.schema)).add("increment", "long")
-        rows = read_stored(self.spark, self.path, numbered)
-        return (rows if before is None else rows.where(f"increment < {before}")).drop("increment")
+        for key in unset:
+            spark.conf.unset(key)

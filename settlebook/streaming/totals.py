@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from settlebook.config import MARCH_CLOSE, Settings
 from settlebook.functions.dates import month_start, week_start
@@ -15,7 +14,7 @@ from settlebook.functions.money import money, money_sum
 from settlebook.operators import payouts
 from settlebook.sources.sinks import PartitionedTable, read_stored, write_table
 from settlebook.sources.storage import output_folder
-from settlebook.sources.tables import read_table
+from settlebook.sources.tables import column_names, read_table
 from settlebook.streaming.runner import replay_table, start_increments
 
 DEPOSIT_TOTALS = (
@@ -29,13 +28,11 @@ EXPECTED_PAYOUTS = (
 
 
 def deposit_totals_table(spark: SparkSession, output: str) -> PartitionedTable:
-    schema = StructType.fromDDL(DEPOSIT_TOTALS)
-    return PartitionedTable(spark, f"{output}/deposit_totals", schema, "month")
+    return PartitionedTable(spark, f"{output}/deposit_totals", DEPOSIT_TOTALS, "month")
 
 
 def expected_payouts_table(spark: SparkSession, output: str) -> PartitionedTable:
-    schema = StructType.fromDDL(EXPECTED_PAYOUTS)
-    return PartitionedTable(spark, f"{output}/expected_payouts", schema, "week")
+    return PartitionedTable(spark, f"{output}/expected_payouts", EXPECTED_PAYOUTS, "week")
 
 
 def _start_upserts(
@@ -53,7 +50,7 @@ def _start_upserts(
         write_table(changed, landed)
         table.upsert(read_stored(table.spark, landed, table.schema), merge)
 
-    rows = totals.select(*table.schema.names)
+    rows = totals.select(*column_names(table.schema))
     return start_increments(rows, apply, f"{table.path}_checkpoint", interval, mode="update")
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from settlebook.config import MARCH_CLOSE, Settings
 from settlebook.operators import payouts
@@ -13,18 +12,17 @@ from settlebook.operators.period import platform_deposits
 from settlebook.operators.vouchers import VOUCHER_SCHEMA
 from settlebook.reconciliation import Books, Reconciliation
 from settlebook.session import concurrently
-from settlebook.sources.sinks import PartitionedTable
+from settlebook.sources.sinks import AppendedTable, PartitionedTable, partition_values
 from settlebook.sources.storage import output_folder, working_tables
 from settlebook.sources.tables import read_table
-from settlebook.streaming.runner import AppendedTable, replay_table, start_increments
+from settlebook.streaming.runner import replay_table, start_increments
 
 DEPOSITS = "platform string, pay_date date, bank_id bigint, bank_amount decimal(18,2)"
 BATCH_PARTS = "platform string, branch string, batch_date date, pay_date date, payout decimal(28,4)"
 
 
 def vouchers_table(spark: SparkSession, output: str) -> PartitionedTable:
-    schema = StructType.fromDDL(VOUCHER_SCHEMA)
-    return PartitionedTable(spark, f"{output}/vouchers", schema, "pay_date")
+    return PartitionedTable(spark, f"{output}/vouchers", VOUCHER_SCHEMA, "pay_date")
 
 
 def start_reconciliation(
@@ -38,14 +36,13 @@ def start_reconciliation(
     """
     spark = books.bank.sparkSession
     vouchers = vouchers_table(spark, output)
-    deposits = AppendedTable(spark, f"{output}/deposits", StructType.fromDDL(DEPOSITS))
-    parts = AppendedTable(spark, f"{output}/batch_parts", StructType.fromDDL(BATCH_PARTS))
+    deposits = AppendedTable(spark, f"{output}/deposits", DEPOSITS)
+    parts = AppendedTable(spark, f"{output}/batch_parts", BATCH_PARTS)
 
-    def land(table: AppendedTable, rows: DataFrame, increment: int) -> set:
-        """Store rows in date order, so that reading a few dates skips the rest; return the dates."""
-        by_date = rows.to(table.schema).hint("rebalance", "pay_date").sortWithinPartitions("pay_date")
-        dates = table.append(by_date, increment).select("pay_date").distinct()
-        return {row.pay_date for row in dates.collect()}
+    def land(table: AppendedTable, rows: DataFrame, increment: int) -> list:
+        """Store rows by date, so that reading a few dates skips the rest; return the dates."""
+        by_date = rows.hint("rebalance", "pay_date").sortWithinPartitions("pay_date")
+        return partition_values(table.append(by_date, increment), "pay_date")
 
     def batches(sales: DataFrame) -> DataFrame:
         totals = payouts.batch_totals(sales, settings)
@@ -59,7 +56,8 @@ def start_reconciliation(
             lambda: land(deposits, new_deposits, increment),
             lambda: land(parts, batches(new_sales), increment),
         )
-        if not (affected := sorted(paid_dates | owed_dates)):
+        affected = {*paid_dates, *owed_dates}
+        if not affected:
             return
         is_affected = F.col("pay_date").isin(affected)
         owed = batches(parts.read().where(is_affected))

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from settlebook.config import MARCH_CLOSE, Settings
 from settlebook.operators.payments import load_catalog, load_payments, payments_report
 from settlebook.session import concurrently
 from settlebook.sources.inbox import unpack_archive
+from settlebook.sources.sinks import AppendedTable
 from settlebook.sources.storage import output_folder, working_tables
 from settlebook.sources.tables import read_tables
-from settlebook.streaming.runner import BACKFILL_INCREMENTS, AppendedTable, start_increments
+from settlebook.streaming.runner import backfill_step, start_increments
 
 REPORT = (
     "source_file string, source_row bigint, id bigint, description string, amount double, "
@@ -24,7 +22,7 @@ REJECTED = "source_file string, reason string, detail string"
 
 
 def report_table(spark: SparkSession, output: str) -> AppendedTable:
-    return AppendedTable(spark, f"{output}/inbox_report", StructType.fromDDL(REPORT))
+    return AppendedTable(spark, f"{output}/inbox_report", REPORT)
 
 
 def start_workbook_report(
@@ -40,7 +38,7 @@ def start_workbook_report(
     """
     spark = workbooks.sparkSession
     report = report_table(spark, output)
-    rejected = AppendedTable(spark, f"{output}/inbox_rejected", StructType.fromDDL(REJECTED))
+    rejected = AppendedTable(spark, f"{output}/inbox_rejected", REJECTED)
 
     def apply(files: DataFrame, increment: int) -> None:
         with working_tables():
@@ -66,6 +64,6 @@ def stream_workbook_inbox(
         archive.count,
         lambda: load_catalog(catalog_files).store(f"{output}/raw_catalog"),
     )
-    workbooks = inbox.watch(spark, max(1, math.ceil(files / BACKFILL_INCREMENTS)))
+    workbooks = inbox.watch(spark, backfill_step(files))
     start_workbook_report(workbooks, catalog, settings, output).awaitTermination()
     return report_table(spark, output).read()

@@ -98,7 +98,9 @@ def payments_in(name: str, content: bytes) -> list[tuple]:
     letters = [header.get(title) for title in ("Id", "Descripcion", "Monto")]
     rows = range(2, max(row for row, _ in cells) + 1) if all(letters) else ()
     texts = ((row, *(_present(cells.get((row, letter))) for letter in letters)) for row in rows)
-    return [(name, row, _whole(key), description, amount) for row, key, description, amount in texts]
+    return [
+        (name, row, _whole(key), description, amount) for row, key, description, amount in texts
+    ]
 
 
 def catalog_in(name: str, content: str) -> list[tuple]:

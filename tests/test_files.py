@@ -94,7 +94,9 @@ def test_every_kind_of_cell_and_unusable_workbook(spark, tmp_path):
         (tmp_path / "in" / name).write_bytes(content)
 
     loaded = payment_files.load_workbook_folder(spark, tmp_path / "in", str(tmp_path))
-    cells = [(7, "Renta ", "12.50"), (None, "True", None), (None,) * 3, (-3, "a\rb", None), (None,) * 3]
+    cells = [
+        (7, "Renta ", "12.50"), (None, "True", None), (None,) * 3, (-3, "a\rb", None), (None,) * 3
+    ]
     assert_same_rows(loaded, [("2024/full.xlsx", n, *row) for n, row in enumerate(cells, 2)])
     rejected = spark.read.parquet(f"{tmp_path}/raw_payments_rejected")
     assert dict(rows_of(rejected, "source_file", "reason")) == {
@@ -118,7 +120,9 @@ def test_every_kind_of_csv_record_and_unusable_file(spark, tmp_path):
     }
     tables = write_inputs(tmp_path, catalog_files=[(n, LOADED, text) for n, text in files.items()])
     loaded = payment_files.catalog_files_load(spark, tables, tmp_path)
-    records = [(1, 'a, "b"\r\nc'), (7, ' 5" '), (-2, None), (None, "short"), (None, None), (None, None)]
+    records = [
+        (1, 'a, "b"\r\nc'), (7, ' 5" '), (-2, None), (None, "short"), (None, None), (None, None)
+    ]
     expected = [("a.csv", n, *record) for n, record in enumerate(records, 2)]
     assert_same_rows(loaded, [*expected, ("long.csv", 2, 1, long_text)])
     rejected = spark.read.parquet(f"{tmp_path}/raw_catalog_rejected")
@@ -129,11 +133,14 @@ def test_every_kind_of_csv_record_and_unusable_file(spark, tmp_path):
 
 
 def test_any_file_name_survives_unpacking(spark, tmp_path):
-    names = ["a b+c.csv", "../up", "_x", ".y", "ñ:[*]%41@", "x" * 600, "", "a=1/b.gz", "c._COPYING_"]
+    names = [
+        "a b+c.csv", "../up", "_x", ".y", "ñ:[*]%41@", "x" * 600, "", "a=1/b.gz", "c._COPYING_"
+    ]
     files = [(name, f"content {n}".encode()) for n, name in enumerate(names)]
     archive = frame(spark, files, "source_file string, content binary")
     assert_same_rows(unpack_archive(archive, f"{tmp_path}/in box").read(spark), files)
-    assert [path.name for path in tmp_path.iterdir()] == ["in box"]
+    claim_marks = {".in box.settlebook", "..in box.settlebook.crc"}
+    assert {path.name for path in tmp_path.iterdir()} - claim_marks == {"in box"}
 
 
 def test_read_delimited(spark, tmp_path):
@@ -151,7 +158,8 @@ def exported_rows(path) -> list[tuple]:
     with zipfile.ZipFile(path) as package:
         for name in package.namelist():
             ElementTree.fromstring(package.read(name))
-    cells = {at: text if kind else float(text) for at, (kind, text) in sheet_cells(path.read_bytes()).items()}
+    stored = sheet_cells(path.read_bytes())
+    cells = {at: text if kind else float(text) for at, (kind, text) in stored.items()}
     assert {letter for _, letter in cells} == set("ABCDE")
     rows = [tuple(cells.get((n, c)) for c in "ABCDE") for n in range(1, max(cells)[0] + 1)]
     assert rows[0] == ("Id", "Descripcion", "Monto", "Categoria", "MontoIva")

@@ -24,7 +24,9 @@ def test_white_space_is_all_of_unicodes():
 
 
 def test_normalize_text(spark):
-    texts = ["\tAÑO  Uno\n", f"{WHITE_SPACE}X{WHITE_SPACE}", "   ", "İI ΟΔΟΣ", "\N{ZERO WIDTH SPACE}A"]
+    texts = [
+        "\tAÑO  Uno\n", f"{WHITE_SPACE}X{WHITE_SPACE}", "   ", "İI ΟΔΟΣ", "\N{ZERO WIDTH SPACE}A"
+    ]
     expected = {None: None, **{text: text.strip().lower() for text in texts}}
     assert evaluate(spark, normalize_text, expected) == expected
 

@@ -159,7 +159,9 @@ def test_optimal_pairs_are_valid_and_best(spark, any_group_size):
     assert not Counter(pair[:4] for pair in pairs) - Counter(deposits)
     assert not Counter((*pair[:2], *pair[4:]) for pair in pairs) - Counter(expected)
     for when in {row[1] for row in deposits}:
-        paid, owed = ([int(r[3] * 100) for r in side if r[1] == when] for side in (deposits, expected))
+        paid, owed = (
+            [int(r[3] * 100) for r in side if r[1] == when] for side in (deposits, expected)
+        )
         gaps = [abs(pair[3] - pair[5]) * 100 for pair in pairs if pair[1] == when]
         assert max(gaps, default=0) <= band.tolerance
         assert (len(gaps), sum(gaps)) == best_pairing(paid, owed, band.tolerance)

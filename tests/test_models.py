@@ -34,7 +34,8 @@ PAYMENT_LABELS = """
     SELECT source_file, source_row, name,
            if(name IS NULL, 'unlabelled', if(id % 5 = 0, 'test', 'train'))
     FROM payments
-    LEFT JOIN (FROM named WHERE name <> '' QUALIFY count(*) OVER (PARTITION BY id) = 1) USING (id)"""
+    LEFT JOIN (FROM named WHERE name <> '' QUALIFY count(*) OVER (PARTITION BY id) = 1)
+    USING (id)"""
 
 
 def reported(spark, output):
@@ -47,7 +48,9 @@ def reported(spark, output):
     [(bank_platform_classifier, BANK_LABELS), (payment_category_classifier, PAYMENT_LABELS)],
     ids=["bank", "payments"],
 )
-def test_classifier_halves_the_error_of_the_commonest_label(spark, sample_dir, tmp_path, job, labels):
+def test_classifier_halves_the_error_of_the_commonest_label(
+    spark, sample_dir, tmp_path, job, labels
+):
     rows = job(spark, sample_dir, tmp_path).collect()
     assert_same_rows([row[:-2] for row in rows], duck(sample_dir).execute(labels).fetchall())
     trained = Counter(row.label for row in rows if row.role == "train")
@@ -69,11 +72,14 @@ def test_classifier_with_one_label_or_none(spark, tmp_path, trained, expected):
 
 def test_match_confidence_beats_the_gap(spark, sample_dir, tmp_path):
     rows = match_confidence_model(spark, sample_dir, output=tmp_path).collect()
-    verdicts = dict(duck(sample_dir).execute("SELECT review_id, confirmed FROM match_reviews").fetchall())
+    verdicts = dict(
+        duck(sample_dir).execute("SELECT review_id, confirmed FROM match_reviews").fetchall()
+    )
+    tested = [row for row in rows if row.role == "test"]
 
     def area(score) -> float:
         rejected, confirmed = (
-            [score(row) for row in rows if row.role == "test" and verdicts[row.review_id] == verdict]
+            [score(row) for row in tested if verdicts[row.review_id] == verdict]
             for verdict in (0, 1)
         )
         wins = sum((high > low) + (high == low) / 2 for high in confirmed for low in rejected)
@@ -117,8 +123,9 @@ def test_forecast_beats_last_week(spark, sample_dir, tmp_path):
     assert_same_rows([row[:3] for row in rows], [(*key, sold.get(key, 0)) for key in horizon])
 
     error = sum(abs(float(row.actual) - row.forecast) for row in rows)
+    last_week = [day("02-26") + timedelta(weekday) for weekday in range(7)]
     baseline = sum(
-        abs(row.actual - sold.get((row.branch, day("02-26") + timedelta(row.sale_date.weekday())), 0))
+        abs(row.actual - sold.get((row.branch, last_week[row.sale_date.weekday()]), 0))
         for row in rows
     )
     assert error <= 0.8 * float(baseline)
@@ -153,7 +160,9 @@ def test_planted_anomalies_lead_the_queue(spark, tmp_path):
 
 def test_every_voucher_is_ranked(spark, awkward_dir):
     queue = voucher_anomaly_scores(spark, awkward_dir)
-    assert_agrees_with_sql(queue.drop("place", "score", "reason"), "settlement_vouchers", awkward_dir)
+    assert_agrees_with_sql(
+        queue.drop("place", "score", "reason"), "settlement_vouchers", awkward_dir
+    )
     places, scores = zip(*sorted(rows_of(queue, "place", "score")))
     assert list(places) == list(range(1, len(places) + 1))
     assert list(scores) == sorted(scores, reverse=True) and scores[-1] >= 0

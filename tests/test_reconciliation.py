@@ -177,7 +177,12 @@ def test_ties_shared_traces_and_degenerate_amounts(spark):
     )
     no_branch = [("01-10", None, 100)], [(5, "01-11", 100), (6, "01-11", 86.08), (7, "01-11", 95)]
     degenerate = (
-        [("01-16", "Sur", None), ("01-16", "Norte", 5), ("01-16", "Norte", -5), ("04-01", "Sur", -1)],
+        [
+            ("01-16", "Sur", None),
+            ("01-16", "Norte", 5),
+            ("01-16", "Norte", -5),
+            ("04-01", "Sur", -1),
+        ],
         [(8, "01-17", "0.004")],
     )
     sales, movements = (sum(side, []) for side in zip(tie, shared_trace, no_branch, degenerate))

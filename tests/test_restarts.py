@@ -14,10 +14,16 @@ from settlebook import Books
 from settlebook.config import MARCH_CLOSE
 from settlebook.jobs import all_jobs
 from settlebook.plans.upkeep import refresh_journal, upsert_orders
-from settlebook.sources.sinks import PartitionedTable, Progress, claim
+from settlebook.sources.sinks import (
+    AppendedTable,
+    PartitionedTable,
+    Progress,
+    claim,
+    partition_values,
+)
 from settlebook.sources.tables import SCHEMAS, read_table
 from settlebook.streaming.landing import landed_orders_table, start_order_landing
-from settlebook.streaming.runner import AppendedTable, watch_table
+from settlebook.streaming.runner import watch_table
 from settlebook.streaming.vouchers import start_reconciliation, vouchers_table
 from tests.support import (
     arrow_table,
@@ -54,7 +60,7 @@ def stopped_at(owner: type, method: str, call: int, instead=None) -> Iterator[No
 def lose_partitions(table: PartitionedTable, rows) -> None:
     """The worst moment of an overwrite: the old rows are gone and the new ones not yet there."""
     claim(table.spark, table.path)
-    table._overwrite_empty(table._values(rows))
+    table._overwrite_empty(partition_values(rows, table.partition))
 
 
 @pytest.mark.parametrize(
@@ -102,29 +108,31 @@ def test_refresh_rewrites_only_affected_dates_even_to_nothing(spark, tmp_path):
     books, accounts = Books.read(spark, tables), read_table(spark, tables, "ledger_accounts")
 
     def refreshed(known: Books, settings=MARCH_CLOSE) -> set:
-        journal = refresh_journal(known, accounts, settings, f"{tmp_path}/journal")
+        journal = refresh_journal(known, accounts, settings, str(tmp_path))
         return set(rows_of(journal, "pay_date", "status"))
 
     surplus = (day("02-09"), "surplus")
     assert refreshed(books.loaded_before(late)) == {surplus, (day("01-16"), "pending")}
-    untouched = sorted(tmp_path.glob("journal/pay_date=2024-02-09/*"))
+    untouched = sorted(tmp_path.glob("current_journal/pay_date=2024-02-09/*"))
     assert refreshed(books) == refreshed(books) == refreshed(books.loaded_before(late)) == {surplus}
-    assert untouched == sorted(tmp_path.glob("journal/pay_date=2024-02-09/*"))
+    assert untouched == sorted(tmp_path.glob("current_journal/pay_date=2024-02-09/*"))
     assert refreshed(books, replace(MARCH_CLOSE, as_of=day("05-01"))) == set()
 
 
 def test_order_loads_may_repeat_and_come_in_any_order(spark, awkward_dir, tmp_path):
     orders = read_table(spark, awkward_dir, "platform_orders")
     for month in (3, 1, 3, 2):
-        upsert_orders(orders.where(f"month(loaded_at) = {month}"), f"{tmp_path}/orders", 100, 4)
-    stored = spark.read.parquet(f"{tmp_path}/orders").drop("id_bucket")
+        upsert_orders(orders.where(f"month(loaded_at) = {month}"), str(tmp_path), 100, 4)
+    stored = spark.read.parquet(f"{tmp_path}/current_orders").drop("id_bucket")
     assert_agrees_with_sql(stored, "orders_upsert_latest", awkward_dir)
 
 
 def deliver(folder, name: str, *rows: tuple) -> None:
     inbox = folder / name
     inbox.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(rows, SCHEMAS[name]), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    pq.write_table(
+        arrow_table(rows, SCHEMAS[name]), inbox / f"{len(list(inbox.iterdir()))}.parquet"
+    )
 
 
 def test_redeliveries_are_dropped_and_corrections_kept(spark, tmp_path):
@@ -144,7 +152,8 @@ def test_running_reconciliation_revises_its_vouchers(spark, tmp_path):
     deliver(tmp_path, "bank_movements", movement(1, "01-10", 100))
     deliver(tmp_path, "platform_orders", sale(1, "02-05", "Sur", -5))
     books = Books(
-        *(watch_table(spark, f"{tmp_path}/{n}", n, 1) for n in ("bank_movements", "platform_orders")),
+        watch_table(spark, f"{tmp_path}/bank_movements", "bank_movements", 1),
+        watch_table(spark, f"{tmp_path}/platform_orders", "platform_orders", 1),
         frame(spark, weekday_calendar(), "treasury_calendar"),
         frame(spark, [], "branches"),
     )
@@ -156,7 +165,9 @@ def test_running_reconciliation_revises_its_vouchers(spark, tmp_path):
 
     try:
         assert outcomes() == ["pending", "surplus"]
-        deliver(tmp_path, "platform_orders", sale(2, "01-09", "Sur", 100), sale(3, "02-05", "Sur", 6))
+        deliver(
+            tmp_path, "platform_orders", sale(2, "01-09", "Sur", 100), sale(3, "02-05", "Sur", 6)
+        )
         assert outcomes() == ["exact"]
         deliver(tmp_path, "platform_orders", sale(4, "01-09", "Sur", 900))
         assert outcomes() == ["surplus"]

@@ -23,7 +23,9 @@ def test_frequent_descriptions_among_more_than_the_sketch_can_track(spark, tmp_p
     exact = Counter(text.strip().lower() for text in texts)
     texts += [None, " "] * 9_000
     random.Random(1).shuffle(texts)
-    tables = write_inputs(tmp_path, payments=[("a", n, 1, text, "1") for n, text in enumerate(texts)])
+    tables = write_inputs(
+        tmp_path, payments=[("a", n, 1, text, "1") for n, text in enumerate(texts)]
+    )
     found = dict(rows_of(sketches.frequent_descriptions_approx(spark, tables)))
     assert set(found) == {"renta", "luz"}
     assert all(abs(estimate - exact[text]) <= 25 for text, estimate in found.items())

@@ -11,7 +11,8 @@ import pytest
 from settlebook import cli
 from settlebook.plain_sql import plain_sql
 from settlebook.plans.exceptions import match_optimal_assignment
-from settlebook.plans.payments import amount_coercion_audit
+from settlebook.plans.payment_files import report_workbooks_export
+from settlebook.plans.payments import amount_coercion_audit, payments_report
 from settlebook.plans.validation import ledger_inputs_validation
 from settlebook.session import concurrently
 from settlebook.sources.storage import materialize, new_folder, working_tables
@@ -38,7 +39,9 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
 
 
 def test_catalog_tables_are_cast_to_the_declared_columns(spark):
-    stored = frame(spark, [("x", True, "2024-01-02")], "note string, IS_BUSINESS boolean, cal_date string")
+    stored = frame(
+        spark, [("x", True, "2024-01-02")], "note string, IS_BUSINESS boolean, cal_date string"
+    )
     stored.createOrReplaceGlobalTempView("treasury_calendar")
     calendar = read_table(spark, "catalog:global_temp", "treasury_calendar")
     assert calendar.dtypes == [("cal_date", "date"), ("is_business", "int")]
@@ -64,8 +67,22 @@ def test_a_block_removes_its_own_working_tables_only(spark):
     assert is_stored(before) and not is_stored(inside)
 
 
+@pytest.mark.parametrize(
+    "job, folder", [(payments_report, "payments_report"), (report_workbooks_export, "workbooks")]
+)
+def test_other_peoples_files_are_never_replaced(spark, awkward_dir, tmp_path, job, folder):
+    theirs = tmp_path / folder / "notes.txt"
+    theirs.parent.mkdir()
+    theirs.write_text("keep")
+    with pytest.raises(FileExistsError, match=folder):
+        job(spark, awkward_dir, output=tmp_path)
+    assert theirs.read_text() == "keep"
+
+
 def test_quarantines_hold_the_rows_to_correct(spark, tmp_path):
-    orders = [sale(1, "01-09", "Sur", 5), sale(2, "01-09", "Sur", 5), sale(2, "2031-01-01", None, 5)]
+    orders = [
+        sale(1, "01-09", "Sur", 5), sale(2, "01-09", "Sur", 5), sale(2, "2031-01-01", None, 5)
+    ]
     payments = [("a", n, 1, "x", text) for n, text in enumerate(["5", None, " $5 ", "five"])]
     tables = write_inputs(tmp_path / "tables", platform_orders=orders, payments=payments)
     ledger_inputs_validation(spark, tables, tmp_path)
@@ -99,7 +116,11 @@ def test_stored_optimal_pairs_add_up_and_beat_greedy_matching(spark, sample_dir,
 
 
 def test_command_line_passes_settings_and_stores_the_result(spark, tmp_path):
-    bank = [movement(1, "01-10", 5, "KOMELU"), movement(2, "02-12", 7, "KOMELU"), movement(3, "02-12", 9)]
+    bank = [
+        movement(1, "01-10", 5, "KOMELU"),
+        movement(2, "02-12", 7, "KOMELU"),
+        movement(3, "02-12", 9),
+    ]
     tables = write_inputs(tmp_path / "tables", bank_movements=bank)
     options = "--as-of 2024-04-02 --platforms KOMELU --first-point 1 --interval 2.50".split()
     cli.main(["deposit_audit_sample", "--tables", tables, "--output", str(tmp_path), *options])
