@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,6 @@ from settlebook.jobs import all_jobs
 from settlebook.plans.payment_files import run_payments_report
 from settlebook.session import build_session
 from settlebook.sources.sinks import write_table
-from settlebook.sources.tables import InputError
 
 _FOLDERS = {
     "data_dir": ("--tables", "folder of the input tables, or catalog:<database>"),
@@ -25,6 +25,16 @@ _FOLDERS = {
 }
 
 
+def amount(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise ValueError(text) from None
+
+
+_PARSERS = {date: date.fromisoformat, Decimal: amount}
+
+
 def _add_option(parser, name: str, example: object) -> None:
     """An option whose values are of the same kind as `example`; absent unless it is given."""
     if isinstance(example, bool):
@@ -34,7 +44,7 @@ def _add_option(parser, name: str, example: object) -> None:
     else:
         many = isinstance(example, tuple)
         one = type(example[0] if many else example)
-        kind = {"nargs": "+" if many else None, "type": date.fromisoformat if one is date else one}
+        kind = {"nargs": "+" if many else None, "type": _PARSERS.get(one, one)}
     parser.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **kind)
 
 
@@ -84,8 +94,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("settlebook").setLevel(logging.INFO)
     try:
         result = run_job(build_session(), options.job, vars(options))
-    except (InputError, FileExistsError) as error:
-        parser.exit(1, f"{error}\n")
+    except (ValueError, FileExistsError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if options.output:
         write_table(result, f"{options.output}/results/{options.job.__name__}")
     else:

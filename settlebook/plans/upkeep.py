@@ -9,6 +9,8 @@ import hashlib
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from settlebook.sources.storage import output_folder
 from settlebook.sources.tables import SCHEMAS, read_table
 
 MONTHLY_RUNS = (date(2024, 2, 1), date(2024, 3, 1), date(2024, 4, 1))
+RUNS_AT_ONCE = 3
 _MOMENT = "%Y%m%dT%H%M%S.%f"
 
 
@@ -90,16 +93,22 @@ def voucher_history_roll(
         "pay_month",
     )
     books = Books.read(spark, data_dir)
-    last_finished = max(history.progress.finished(), default="")
-    for as_of in sorted(run for run in runs if str(run) > last_finished):
-        run = replace(settings, as_of=as_of)
-        vouchers = Reconciliation.of(books.loaded_before(as_of), run).vouchers
-        current = since_cutoff(vouchers, "pay_date", run).withColumns(
-            {"as_of": F.lit(as_of), "pay_month": month_start("pay_date")}
+
+    def vouchers_of(run: Settings) -> DataFrame:
+        vouchers = Reconciliation.of(books.loaded_before(run.as_of), run).vouchers
+        return since_cutoff(vouchers, "pay_date", run).withColumns(
+            {"as_of": F.lit(run.as_of), "pay_month": month_start("pay_date")}
         )
-        open_months = [month for month in history.partitions() if month >= str(run.cutoff)]
-        history.replace_partitions(current, open_months)
-        history.progress.record(str(as_of))
+
+    last_finished = max(history.progress.finished(), default="")
+    due = [replace(settings, as_of=day) for day in sorted(runs) if str(day) > last_finished]
+    # Runs don't read each other's vouchers, so only storing them has to happen in order.
+    for some in batched(due, RUNS_AT_ONCE):
+        results = concurrently(spark, *(partial(vouchers_of, run) for run in some))
+        for run, vouchers in zip(some, results):
+            open_months = [month for month in history.partitions() if month >= str(run.cutoff)]
+            history.replace_partitions(vouchers, open_months)
+            history.progress.record(str(run.as_of))
     return history.read().drop("pay_month")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from settlebook.session import concurrently, ship_with_tasks
 from settlebook.sources.sinks import claim, write_table
 from settlebook.sources.storage import SharedPath, new_folder
+from settlebook.sources.tables import existing
 
 ship_with_tasks(__name__)
 
@@ -50,8 +51,9 @@ class Inbox:
         return self._load(spark, reader.option("maxFileAge", ANY_FILE_AGE))
 
     def _load(self, spark: SparkSession, reader) -> DataFrame:
-        files = reader.load(self.folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
-        name = f"substr(path, {len(SharedPath(spark, self.folder).qualified().rstrip('/')) + 2})"
+        folder = SharedPath(spark, existing(spark, self.folder)).qualified().rstrip("/")
+        files = reader.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+        name = f"substr(path, {len(folder) + 2})"
         if self.escaped_names:
             name = f"url_decode(translate({name}, '/@', ''))"
         return files.selectExpr(f"{name} as source_file", "content")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from settlebook.session import concurrently
+from settlebook.sources.storage import SharedPath
 
 CATALOG_PREFIX = "catalog:"
 
@@ -42,6 +43,13 @@ class InputError(ValueError):
     """An input is absent or does not have its declared columns."""
 
 
+def existing(spark: SparkSession, path: str) -> str:
+    """The path of an input, after checking that it is there."""
+    if not SharedPath(spark, path).exists():
+        raise InputError(f"{path} does not exist")
+    return path
+
+
 def column_names(schema: str) -> list[str]:
     """The columns of a schema in DDL."""
     return StructType.fromDDL(schema).names
@@ -53,7 +61,7 @@ def read_ledger_table(spark: SparkSession, source: str, schema: str) -> DataFram
         if source.startswith(CATALOG_PREFIX):
             stored = spark.table(source.removeprefix(CATALOG_PREFIX))
         else:
-            stored = spark.read.parquet(source)
+            stored = spark.read.parquet(existing(spark, source))
         declared = StructType.fromDDL(schema)
         present = {name.lower() for name in stored.columns}
         missing = [name for name in declared.names if name not in present]
