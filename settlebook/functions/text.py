@@ -47,6 +47,11 @@ def lower_case(text: Column) -> Column:
     return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
 
 
+def normalize_key(text: Column) -> Column:
+    """A code without outer spaces, in upper case whatever the locale. Tabs stay."""
+    return F.collate(F.upper(F.collate(F.trim(text), "UNICODE")), "UTF8_BINARY").cast("string")
+
+
 def normalize_text(text: Column) -> Column:
     """Text without outer white space, in lower case. Null stays null."""
     return lower_case(F.btrim(text.cast("string"), F.lit(WHITE_SPACE)))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from settlebook.functions.money import cents
 from settlebook.operators.closest import Band
@@ -26,9 +27,12 @@ from settlebook.sources.storage import materialize
 
 ship_with_tasks(__name__)
 
-_QUOTA_SCHEMA = (
-    "platform string, pay_date date, cents bigint, paid bigint, paid_before bigint, "
-    "owed bigint, owed_before bigint"
+_QUOTA_SCHEMA = pa.schema(
+    {
+        "platform": pa.string(),
+        "pay_date": pa.date32(),
+        **dict.fromkeys(["cents", "paid", "paid_before", "owed", "owed_before"], pa.int64()),
+    }
 )
 
 
@@ -47,7 +51,9 @@ def match_optimally(deposits: DataFrame, expected: DataFrame, band: Band) -> Dat
         .agg(F.expr("sum(paid) as paid"), F.expr("sum(owed) as owed"))
     )
     reach = band.tolerance
-    quotas = histogram.groupBy(*DAY).applyInArrow(lambda day: _quotas(day, reach), _QUOTA_SCHEMA)
+    quotas = histogram.groupBy(*DAY).applyInArrow(
+        lambda day: _quotas(day, reach), from_arrow_schema(_QUOTA_SCHEMA)
+    )
     quotas, paid, owed = concurrently(
         deposits.sparkSession,
         partial(materialize, quotas, "quotas"),
@@ -72,7 +78,7 @@ def _quotas(histogram: pa.Table, reach: int) -> pa.Table:
     columns = {name: histogram[name] for name in (*DAY, "cents")}
     for side, used in zip(("paid", "owed"), rows_to_pair(*counts, reach)):
         columns |= {side: used, f"{side}_before": np.cumsum(used) - used}
-    return pa.table(columns)
+    return pa.table(columns).cast(_QUOTA_SCHEMA)
 
 
 def rows_to_pair(

@@ -20,6 +20,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from settlebook.functions.money import cents, from_cents
 from settlebook.operators.closest import Band, mutually_closest
@@ -38,9 +39,15 @@ ship_with_tasks(__name__)
 
 # A row is a deposit or an expectation with the other's two columns null, or a pair of both.
 _ITEM = ["bank_id", "bank_cents", "trace_key", "expected_cents"]
-_ROW_SCHEMA = (
-    "platform string, pay_date date, bank_id bigint, bank_cents bigint, "
-    "trace_key string, expected_cents bigint"
+_ROW_SCHEMA = pa.schema(
+    {
+        "platform": pa.string(),
+        "pay_date": pa.date32(),
+        "bank_id": pa.int64(),
+        "bank_cents": pa.int64(),
+        "trace_key": pa.string(),
+        "expected_cents": pa.int64(),
+    }
 )
 _IS_PAIR = "bank_id is not null and trace_key is not null"
 _DEPOSIT, _TRACE = 0, 1
@@ -63,7 +70,7 @@ def match_until_stable(deposits: DataFrame, expected: DataFrame, band: Band) ->
     for attempt in itertools.count():
         blocks, waiting = _cut_into_blocks(materialize(items, "unpaired"), attempt)
         settled = blocks.groupBy(*DAY, "block").applyInArrow(
-            lambda rows: _settle_block(rows, reach), _ROW_SCHEMA
+            lambda rows: _settle_block(rows, reach), from_arrow_schema(_ROW_SCHEMA)
         )
         settled = materialize(settled.unionByName(waiting), "settled")
         found.append(settled.where(_IS_PAIR))
@@ -237,7 +244,5 @@ def _settle_block(rows: pa.Table, reach: int) -> pa.Table:
     block = _Block(rows)
     result = list(block.certain_pairs(reach))
     result += [_as_row(item, amount) for item in block.undecided for amount in block.amounts[item]]
-    table = pa.Table.from_pylist(result, rows.select(_ITEM).schema)
-    for name in DAY:
-        table = table.append_column(name, pa.repeat(rows[name][0], len(result)))
-    return table
+    day = {name: rows[name][0].as_py() for name in DAY}
+    return pa.Table.from_pylist([day | row for row in result], _ROW_SCHEMA)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from settlebook.config import Settings
 from settlebook.functions.money import money
+from settlebook.functions.text import normalize_key
 from settlebook.operators.vouchers import daily_totals
 from settlebook.sources.tables import column_names
 
@@ -28,7 +29,7 @@ def find_account(accounts: DataFrame, key: str, normalize: bool) -> DataFrame:
     """The active accounts with a key; with `normalize`, regardless of case and outer spaces."""
     stored, wanted = F.col("account_key"), F.lit(key)
     if normalize:
-        stored, wanted = F.upper(F.trim(stored)), F.upper(F.trim(wanted))
+        stored, wanted = normalize_key(stored), normalize_key(wanted)
     found = accounts.where("active = 1").where(stored == wanted)
     return found.select("account_code", "account_name")
 

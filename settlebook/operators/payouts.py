@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,10 +13,11 @@ from settlebook.functions.dates import batch_date, due_date
 from settlebook.functions.money import money
 from settlebook.functions.text import loose_form
 from settlebook.operators.period import platform_sales
+from settlebook.sources.sinks import in_partitions, partition_values
 
 BATCH = ["platform", "branch", "batch_date"]
 IS_ACTIVE = "status = '1'"
-LONGEST_WAIT_UNTIL_DUE = timedelta(days=3)
+MAX_DAYS_UNTIL_DUE = 3
 
 
 def with_batch_date(sales: DataFrame) -> DataFrame:
@@ -75,16 +76,16 @@ def dated_sales(orders: DataFrame, calendar: DataFrame, settings: Settings) -> D
 
 
 def orders_paid_on(
-    orders: DataFrame, calendar: DataFrame, pay_dates: Collection[date], settings: Settings
+    orders: DataFrame, calendar: DataFrame, pay_dates: Collection[date | str], settings: Settings
 ) -> DataFrame:
     """The orders that are paid on one of `pay_dates`, by a filter that reaches the scan."""
-    lookup = pay_date_lookup(calendar, settings).where(F.col("pay_date").isin(*pay_dates))
-    due = [row.due_date for row in lookup.select("due_date").collect()]
+    lookup = in_partitions(pay_date_lookup(calendar, settings), "pay_date", pay_dates)
+    due = partition_values(lookup, "due_date")
     if not due:
         return orders.limit(0)
-    earliest = min(due) - LONGEST_WAIT_UNTIL_DUE
-    in_range = orders.where(f"sold_at >= date '{earliest}' and sold_at < date '{max(due)}'")
-    return in_range.where(due_date("date(sold_at)").isin(due))
+    in_range = f"sold_at >= date '{due[0]}' - {MAX_DAYS_UNTIL_DUE} and sold_at < date '{due[-1]}'"
+    dated = orders.where(in_range).withColumn("due_date", due_date("date(sold_at)"))
+    return in_partitions(dated, "due_date", due).drop("due_date")
 
 
 def batch_totals(sales: DataFrame, settings: Settings, **others: Column) -> DataFrame:

@@ -3,14 +3,15 @@ WITH checks AS (
         'null_sold_at': sold_at IS NULL, 'null_branch': branch IS NULL,
         'null_payout': payout IS NULL, 'null_platform': platform IS NULL,
         'repeated_order': count(*) OVER (PARTITION BY order_id) > 1,
-        'outside_calendar': sold_at::DATE NOT IN (SELECT cal_date FROM treasury_calendar)} AS rules
+        'outside_calendar': sold_at IS NOT NULL
+            AND sold_at::DATE NOT IN (SELECT cal_date FROM treasury_calendar)} AS rules
     FROM platform_orders
     UNION ALL
     SELECT 'bank_movements', MAP {
         'null_posted_on': posted_on IS NULL, 'null_total': total IS NULL,
         'null_platform': platform IS NULL, 'zero_total': total = 0,
-        'closed_day': posted_on
-            NOT IN (SELECT cal_date FROM treasury_calendar WHERE is_business = 1)}
+        'closed_day': posted_on IS NOT NULL
+            AND posted_on NOT IN (SELECT cal_date FROM treasury_calendar WHERE is_business = 1)}
     FROM bank_movements
     UNION ALL
     SELECT 'branches', MAP {'null_branch_id': branch_id IS NULL, 'null_branch': branch IS NULL}

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.functions.text import normalize_key
 from settlebook.operators.payouts import business_days
 from settlebook.session import concurrently
 from settlebook.sources.sinks import write_table
@@ -22,10 +23,10 @@ REQUIRED_COLUMNS = {
 }
 
 
-def _flag_repeats(rows: DataFrame, rule: str, key: str) -> DataFrame:
+def _flag_repeats(rows: DataFrame, rule: str, key: Column) -> DataFrame:
     """Flag every row that shares a non-null key with another."""
-    repeated = rows.groupBy(F.expr(f"{key} as _key")).count().where("count > 1").select("_key")
-    joined = rows.join(materialize(repeated, "repeats"), F.expr(f"{key} = _key"), "left")
+    repeated = rows.groupBy(key.alias("_key")).count().where("count > 1").select("_key")
+    joined = rows.join(materialize(repeated, "repeats"), key == F.col("_key"), "left")
     return joined.withColumn(rule, F.expr("_key is not null")).drop("_key")
 
 
@@ -42,15 +43,15 @@ def flag_broken_rules(name: str, rows: DataFrame, calendar: DataFrame) -> DataFr
     rows = rows.selectExpr("*", *(f"{c} is null as null_{c}" for c in REQUIRED_COLUMNS[name]))
     match name:
         case "platform_orders":
-            rows = _flag_repeats(rows, "repeated_order", "order_id")
+            rows = _flag_repeats(rows, "repeated_order", F.col("order_id"))
             return _flag_other_days(rows, "outside_calendar", "date(sold_at)", calendar)
         case "bank_movements":
             rows = rows.selectExpr("*", "total <=> 0 as zero_total")
             return _flag_other_days(rows, "closed_day", "posted_on", business_days(calendar))
         case "treasury_calendar":
-            return _flag_repeats(rows, "repeated_date", "cal_date")
+            return _flag_repeats(rows, "repeated_date", F.col("cal_date"))
         case "ledger_accounts":
-            active_key = "if(active = 1, upper(trim(account_key)), null)"
+            active_key = F.when(F.col("active") == 1, normalize_key(F.col("account_key")))
             return _flag_repeats(rows, "repeated_active_key", active_key)
     return rows
 

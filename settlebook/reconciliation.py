@@ -16,7 +16,7 @@ from settlebook.operators import matching, payouts, vouchers
 from settlebook.operators.journal import journal_lines
 from settlebook.operators.matching import OpenItems
 from settlebook.operators.period import platform_deposits, since_cutoff
-from settlebook.sources.sinks import partition_values
+from settlebook.sources.sinks import in_partitions, partition_values
 from settlebook.sources.storage import materialize
 from settlebook.sources.tables import read_tables
 
@@ -50,17 +50,17 @@ class Books:
         loads = self.bank.select("loaded_at").union(self.orders.select("loaded_at"))
         return loads.agg(F.max("loaded_at")).first()[0]
 
-    def pay_dates(self, settings: Settings) -> list[date]:
-        """The days whose matching the movements and orders bear on."""
+    def pay_dates(self, settings: Settings) -> list[str]:
+        """The days, as ISO text, whose matching the movements and orders bear on."""
         paid = platform_deposits(self.bank, settings).select("pay_date")
         owed = payouts.dated_sales(self.orders, self.calendar, settings).select("pay_date")
         return partition_values(paid.union(owed), "pay_date")
 
-    def paid_on(self, pay_dates: Collection[date], settings: Settings) -> Books:
+    def paid_on(self, pay_dates: Collection[date | str], settings: Settings) -> Books:
         """The movements and orders that bear on one of `pay_dates`."""
         return replace(
             self,
-            bank=self.bank.where(F.col("posted_on").isin(*pay_dates)),
+            bank=in_partitions(self.bank, "posted_on", pay_dates),
             orders=payouts.orders_paid_on(self.orders, self.calendar, pay_dates, settings),
         )
 

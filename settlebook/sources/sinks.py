@@ -10,8 +10,7 @@ import posixpath
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from settlebook.sources.storage import SharedPath
@@ -45,7 +44,7 @@ def write_table(
     spark = rows.sparkSession
     claim(spark, path)
     writer = _clustered(rows, partition_by).write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(partitionOverwriteMode="static", **options).parquet(path)
+    writer.options(partitionOverwriteMode="STATIC", **options).parquet(path)
     SharedPath(spark, f"{path}/_SUCCESS").touch()
     return read_stored(spark, path, rows.schema)
 
@@ -61,9 +60,17 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(path).selectExpr(*(f"`{name}`" for name in names))
 
 
-def partition_values(rows: DataFrame, partition: Column | str) -> list:
-    """The sorted distinct values of a date or bucket number, of which there are always few."""
-    return sorted(row[0] for row in rows.select(partition).distinct().collect())
+def partition_values(rows: DataFrame, column: str) -> list[str]:
+    """The distinct values of a date or bucket number, of which there are always few, as text."""
+    values = rows.select(column).distinct().selectExpr(f"string({column})")
+    return sorted(row[0] for row in values.collect())
+
+
+def in_partitions(rows: DataFrame, column: str, values: Collection) -> DataFrame:
+    """The rows with one of some dates or bucket numbers, by a filter that reaches the scan."""
+    kind = rows.schema[column].dataType.simpleString()
+    literals = ", ".join(f"cast('{value}' as {kind})" for value in values)
+    return rows.where(f"{column} in ({literals})" if values else "false")
 
 
 def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -116,7 +123,7 @@ class PartitionedTable:
         """Make `rows` the whole content of the partitions `values`, even where it has none."""
         emptied = set(map(str, values)).intersection(self.partitions())
         if emptied:
-            emptied -= set(map(str, partition_values(rows, self.partition)))
+            emptied -= set(partition_values(rows, self.partition))
         self._overwrite_filled(rows)
         self._overwrite_empty(emptied)
 
@@ -131,7 +138,7 @@ class PartitionedTable:
         """
         self._apply_staged()
         if touched := partition_values(changes, self.partition):
-            stored = self.read().where(F.col(self.partition).isin(touched))
+            stored = in_partitions(self.read(), self.partition, touched)
             write_table(merge(stored, changes), self._staging)
             self._apply_staged()
 
@@ -148,7 +155,7 @@ class PartitionedTable:
     def _overwrite_filled(self, rows: DataFrame) -> None:
         claim(self.spark, self.path)
         writer = _clustered(rows, [self.partition]).write.partitionBy(self.partition)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        writer.option("partitionOverwriteMode", "DYNAMIC").parquet(self.path, mode="overwrite")
 
     def _overwrite_empty(self, values: Collection) -> None:
         """A dynamic overwrite leaves a partition alone if it has no rows for it."""

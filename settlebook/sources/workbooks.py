@@ -198,7 +198,7 @@ def _store_workbooks(workbooks: DataFrame, folder: str) -> None:
     claim(spark, folder)
     unterminated = "string(substr(content, 1, length(content) - 1))"
     writer = workbooks.selectExpr(unterminated, "file_name").write.partitionBy("file_name")
-    writer.option("partitionOverwriteMode", "static").mode("overwrite").text(
+    writer.option("partitionOverwriteMode", "STATIC").mode("overwrite").text(
         folder, compression="none", lineSep="\0"
     )
     for entry in SharedPath(spark, folder).children():

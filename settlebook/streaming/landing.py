@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from settlebook.functions.dates import month_start
 from settlebook.session import concurrently
-from settlebook.sources.sinks import AppendedTable, partition_values
+from settlebook.sources.sinks import AppendedTable, in_partitions, partition_values
 from settlebook.sources.storage import output_folder
 from settlebook.sources.tables import SCHEMAS
 from settlebook.streaming.runner import replay_table, start_increments
@@ -54,7 +54,7 @@ def start_order_landing(
     def land(usable: DataFrame, increment: int) -> None:
         new = usable.select(*ORDER_COLUMNS, month_start("sold_at").alias("month"))
         months = partition_values(new, "month")
-        seen = landed.read(before=increment).where(F.col("month").isin(months))
+        seen = in_partitions(landed.read(before=increment), "month", months)
         unseen = new.distinct().alias("new").join(seen.alias("seen"), same_order, "left_anti")
         landed.append(unseen, increment)
 
@@ -118,8 +118,10 @@ def start_reversal_alerts(
         usable = rows.where("transfer_ref is not null and posted_on is not null and total <> 0")
         new = transfers.append(usable.withColumn("month", month_start("posted_on")), increment)
         days = new.select("posted_on").distinct().selectExpr("posted_on", nearby)
-        months = partition_values(days, month_start("posted_on + days"))
-        earlier = transfers.read(before=increment).where(F.col("month").isin(months))
+        months = partition_values(
+            days.withColumn("month", month_start("posted_on + days")), "month"
+        )
+        earlier = in_partitions(transfers.read(before=increment), "month", months)
         found = find_reversals(new, new.union(earlier), max_days)
         alerts.append(found.union(find_reversals(earlier, new, max_days)), increment)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from settlebook.config import MARCH_CLOSE, Settings
@@ -12,7 +11,12 @@ from settlebook.operators.period import platform_deposits
 from settlebook.operators.vouchers import VOUCHER_SCHEMA
 from settlebook.reconciliation import Books, Reconciliation
 from settlebook.session import concurrently
-from settlebook.sources.sinks import AppendedTable, PartitionedTable, partition_values
+from settlebook.sources.sinks import (
+    AppendedTable,
+    PartitionedTable,
+    in_partitions,
+    partition_values,
+)
 from settlebook.sources.storage import output_folder, working_tables
 from settlebook.sources.tables import read_table
 from settlebook.streaming.runner import replay_table, start_increments
@@ -59,11 +63,11 @@ def start_reconciliation(
         affected = {*paid_dates, *owed_dates}
         if not affected:
             return
-        is_affected = F.col("pay_date").isin(affected)
-        owed = batches(parts.read().where(is_affected))
+        paid = in_partitions(deposits.read(), "pay_date", affected)
+        owed = batches(in_partitions(parts.read(), "pay_date", affected))
         expectations = payouts.branch_expectations(owed, books.branches, settings)
         with working_tables():
-            renewed = Reconciliation(deposits.read().where(is_affected), expectations, settings)
+            renewed = Reconciliation(paid, expectations, settings)
             vouchers.replace_partitions(renewed.vouchers, affected)
 
     both = books.bank.select("bank_id", "posted_on", "total", "platform").unionByName(

@@ -29,6 +29,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         for _ in range(700)
     ]
     orders += [*orders[:20], sale(1000, "2031-02-11", "Sur", 5), sale(1001, "01-12", "Sur", 90000)]
+    orders += [sale(2**63 - 1, "9999-12-30", "Sur", 1), sale(-(2**63), "0001-01-02", "Sur", 1)]
 
     def total() -> Decimal:
         base = Decimal(pick(["100", "100", "200", "150", "50", "213.92", "-100", "0", "1000"]))
@@ -46,6 +47,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         )
         for bank_id in range(-20, 480)
     ]
+    bank += [movement(900, "0001-01-01", 4, ref="T1"), movement(901, "9999-12-31", 4, ref="T1")]
     branches = [
         (
             pick([1, 2, 3, 4, 5, 6, 7, None]),
