@@ -43,8 +43,8 @@ def all_outcomes(matches: DataFrame, pending: DataFrame, surplus: DataFrame) ->
     A positive expectation that nothing matched has no outcome; see `Reconciliation.unpaid`.
     """
     deposits = matches.unionByName(surplus, allowMissingColumns=True)
-    referenced = deposits.withColumn("bank_ref", F.expr("string(bank_id)"))
-    return referenced.select(*OUTCOME_COLUMNS).unionByName(pending)
+    labelled = deposits.withColumn("bank_ref", F.expr("string(bank_id)"))
+    return labelled.select(*OUTCOME_COLUMNS).unionByName(pending)
 
 
 def consolidate_vouchers(outcomes: DataFrame) -> DataFrame:

@@ -84,9 +84,9 @@ def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
                 element.clear()
 
 
-def _column_number(reference: str) -> int:
+def _column_number(address: str) -> int:
     number = 0
-    for letter in reference.rstrip("0123456789").upper():
+    for letter in address.rstrip("0123456789").upper():
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 

@@ -14,8 +14,8 @@ MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def text_cell(reference: str, text: str) -> str:
-    return f'<c r="{reference}" t="inlineStr"><is><t>{html.escape(text)}</t></is></c>'
+def text_cell(address: str, text: str) -> str:
+    return f'<c r="{address}" t="inlineStr"><is><t>{html.escape(text)}</t></is></c>'
 
 
 def text_row(number: int, *texts: str) -> str:
