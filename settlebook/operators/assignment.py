@@ -4,10 +4,12 @@ On a line, some best pairing never crosses: once it is known which rows take par
 deposit by amount goes with the k-th expectation. And rows of equal amount are interchangeable.
 So only *how many* rows of each amount take part has to be decided, from the day's histogram of
 amounts. Spark builds the histogram and ranks and joins the rows; no task sees a day's rows.
+A histogram has at most one entry per cent of the day's range of amounts, and takes one sweep.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections import deque
 from functools import partial
 
@@ -107,37 +109,50 @@ def _short_of_deposits(
     in range whose partner then does the same.
     """
     paid_at, owed_at = np.flatnonzero(paid), np.flatnonzero(owed)
-    first = np.searchsorted(amounts[paid_at], amounts[owed_at] - reach, "left").tolist()
-    end = np.searchsorted(amounts[paid_at], amounts[owed_at] + reach, "right").tolist()
+    first = np.searchsorted(amounts[paid_at], amounts[owed_at] - reach, "left")
+    end = np.searchsorted(amounts[paid_at], amounts[owed_at] + reach, "right")
+    deposits, partners, unserved = _largest_pairing(paid[paid_at], owed[owed_at], first, end)
+
+    # From a deposit, its partners lead on to all deposits from `lowest` to `highest`. Following
+    # that ends at the first deposit in each direction that leads no further.
+    own = np.arange(len(paid_at))
+    lowest, highest = own.copy(), own.copy()
+    np.minimum.at(lowest, deposits, first[partners])
+    np.maximum.at(highest, deposits, end[partners] - 1)
+    floors, ceilings = own[lowest == own], own[highest == own]
+    left_over = (unserved > 0) & (first < end)
+    starts = floors[np.searchsorted(floors, first[left_over], "right") - 1]
+    stops = ceilings[np.searchsorted(ceilings, end[left_over] - 1)]
+    reached = np.searchsorted(starts, own, "right") > np.searchsorted(stops, own)
 
-    # Giving each expectation the lowest free deposits in its range makes a largest pairing.
-    free, unserved = paid[paid_at].tolist(), owed[owed_at].tolist()
-    partners = [[] for _ in free]
+    scarce, plentiful = np.zeros(len(amounts), bool), np.zeros(len(amounts), bool)
+    scarce[paid_at] = reached
+    plentiful[owed_at] = unserved > 0
+    plentiful[owed_at[partners[reached[deposits]]]] = True
+    return scarce, plentiful
+
+
+def _largest_pairing(
+    paid: np.ndarray, owed: np.ndarray, first: np.ndarray, end: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give each expectation level in turn the lowest free deposits from its `first` to its `end`.
+
+    Returns the deposit and expectation levels that were coupled, and what stays unserved.
+    """
+    free, unserved = memoryview(paid.copy()), memoryview(owed.copy())
+    deposits, partners = array("q"), array("q")
     deposit = 0
-    for expectation in range(len(unserved)):
-        deposit = max(deposit, first[expectation])
-        while unserved[expectation] and deposit < end[expectation]:
+    for expectation, (start, stop) in enumerate(zip(memoryview(first), memoryview(end))):
+        deposit = max(deposit, start)
+        while unserved[expectation] and deposit < stop:
             count = min(free[deposit], unserved[expectation])
             free[deposit] -= count
             unserved[expectation] -= count
-            partners[deposit].append(expectation)
-            deposit += not free[deposit]
-
-    scarce, plentiful = np.zeros(len(amounts), bool), np.zeros(len(amounts), bool)
-    reached, done = np.flatnonzero(unserved).tolist(), 0
-    for expectation in list(reached):
-        low, high = first[expectation], end[expectation]
-        if low == high or high <= done:
-            continue
-        while low >= done and first[partners[low][0]] < low:
-            low = first[partners[low][0]]
-        while end[partners[high - 1][-1]] > high:
-            high = end[partners[high - 1][-1]]
-        stretch, done = slice(max(low, done), high), high
-        scarce[paid_at[stretch]] = True
-        reached += [partner for some in partners[stretch] for partner in some]
-    plentiful[owed_at[reached]] = True
-    return scarce, plentiful
+            deposits.append(deposit)
+            partners.append(expectation)
+            if not free[deposit]:
+                deposit += 1
+    return np.asarray(deposits), np.asarray(partners), np.asarray(unserved)
 
 
 class _Lots:
@@ -170,14 +185,10 @@ def _cheapest_cover(
     at the current amount. Both queues run from the cheapest lot to the dearest.
     """
     demand_below = np.concatenate([[0], np.cumsum(demand)])
-    steps = zip(
-        amounts.tolist(),
-        supply.tolist(),
-        demand_below[np.searchsorted(amounts, amounts - reach, "left")].tolist(),
-        demand_below[1:].tolist(),
-        demand_below[np.searchsorted(amounts, amounts + reach, "right")].tolist(),
-    )
-    used, settled = [0] * len(amounts), 0
+    too_low = demand_below[np.searchsorted(amounts, amounts - reach, "left")]
+    not_too_high = demand_below[np.searchsorted(amounts, amounts + reach, "right")]
+    steps = zip(*map(memoryview, (amounts, supply, too_low, demand_below[1:], not_too_high)))
+    used, settled = memoryview(np.zeros_like(supply)), 0
     held, spare = _Lots(), _Lots()
     for here, (amount, offered, out_of_reach, passed, within_reach) in enumerate(steps):
         while held.count and (held.lots[0][1] <= amount or settled < out_of_reach):
@@ -196,4 +207,4 @@ def _cheapest_cover(
             spare.take(settled + held.count + spare.count - within_reach, front=False)
     for level, _, count in held.lots:
         used[level] += count
-    return np.array(used, np.int64)
+    return np.asarray(used)

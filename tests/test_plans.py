@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from settlebook.plans.audit import order_settlement_trace
 from settlebook.plans.journal import settlement_journal
-from settlebook.plans.payments import payments_preview
+from settlebook.plans.payments import duplicate_payments, payments_preview
 from settlebook.plans.settlement import expected_payouts, platform_deposits
+from settlebook.sources.tables import SCHEMAS
+from tests.support import arrow_table, sale, write_inputs
 
 
 @pytest.fixture
@@ -46,3 +50,29 @@ def test_journal_scans_orders_once_and_stays_in_the_jvm(spark, small_dir, plan_o
     plans = "".join(steps)
     assert plans.count("platform_orders.parquet") == 1
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Arrow|Pandas", plans)
+
+
+@pytest.mark.parametrize("job", [order_settlement_trace, duplicate_payments])
+def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, tmp_path, plan_of, job):
+    def key(n: int) -> int:
+        return 0 if n % 2 else n // 4
+
+    tables = write_inputs(tmp_path)
+    for name, rows in {
+        "platform_orders": [sale(n, "01-09", str(key(n)), n) for n in range(20_000)],
+        "payments": [("a.xlsx", n, key(n), "renta", "5") for n in range(20_000)],
+    }.items():
+        table = arrow_table(rows, SCHEMAS[name])
+        pq.write_table(table, tmp_path / f"{name}.parquet", row_group_size=2_000)
+    scaled_down = spark.newSession()
+    for setting, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "files.openCostInBytes": "1k",
+        "adaptive.advisoryPartitionSizeInBytes": "8k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "adaptive.skewJoin.skewedPartitionFactor": "3",
+    }.items():
+        scaled_down.conf.set(f"spark.sql.{setting}", value)
+    result = job(scaled_down, tables)
+    result.collect()
+    assert "skew=true" in plan_of(result)
