@@ -27,16 +27,14 @@ def of_platforms(rows: DataFrame, settings: Settings) -> DataFrame:
     """The rows of the chosen platforms, with `platform` spelt as in the settings."""
     if not settings.loose_names:
         return rows.where(F.col("platform").isin(*settings.platforms))
-    # Only the distinct spellings go through Python, not the rows that carry them.
+    # Only the distinct spellings go through Python, not the rows that carry them. They are stored
+    # before they are filtered, or Spark would push the filter down to the rows.
     proper = F.create_map(*(F.lit(t) for p in settings.platforms for t in (loose_text(p), p)))
     rows = rows.withColumnRenamed("platform", "spelling")
-    spellings = (
-        rows.select("spelling")
-        .distinct()
-        .withColumn("platform", F.try_element_at(proper, loose_form("spelling")))
-        .where("platform is not null")
-    )
-    return rows.join(materialize(spellings, "spellings"), "spelling").drop("spelling")
+    spellings = rows.select("spelling").distinct()
+    spellings = spellings.withColumn("platform", F.try_element_at(proper, loose_form("spelling")))
+    chosen = materialize(spellings, "spellings").where("platform is not null")
+    return rows.join(chosen, "spelling").drop("spelling")
 
 
 def platform_deposits(bank: DataFrame, settings: Settings, *extra: str) -> DataFrame:
