@@ -8,9 +8,10 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, datetime, timedelta
-from functools import partial
+from datetime import date, datetime
+from functools import partial, reduce
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,31 +33,57 @@ RUNS_AT_ONCE = 3
 _MOMENT = "%Y%m%dT%H%M%S.%f"
 
 
+class _Processed(NamedTuple):
+    """What a stored journal covers: `rows` movements and orders, loaded through `latest`."""
+
+    latest: datetime | None
+    rows: int
+    basis: str
+
+    def as_step(self) -> str:
+        return f"{self.latest:{_MOMENT}}-{self.rows}-{self.basis}"
+
+    @classmethod
+    def from_step(cls, step: str) -> _Processed:
+        latest, rows, basis = step.split("-")
+        return cls(datetime.strptime(latest, _MOMENT), int(rows), basis)
+
+
+def _basis(books: Books, accounts: DataFrame, settings: Settings) -> str:
+    """A digest of all that bears on every pay date: settings, period and the master tables."""
+    masters = (books.calendar, books.branches, accounts)
+    hashes = (rows.selectExpr("xxhash64(to_json(struct(*))) as hash") for rows in masters)
+    checksum = reduce(DataFrame.union, hashes).selectExpr("sum(cast(hash as decimal(28)))").first()
+    monthly = replace(settings, as_of=settings.last_close)
+    return hashlib.sha256(f"{monthly!r} {checksum[0]}".encode()).hexdigest()[:16]
+
+
 def refresh_journal(
     books: Books, accounts: DataFrame, settings: Settings, output: str
 ) -> DataFrame:
     """Bring the table `current_journal` up to the latest load in `books`, and return it.
 
     Days are matched independently of each other, so only the pay dates of newly loaded rows are
-    reconciled again and replaced. The last load processed is recorded after that, together with
-    the settings; other settings rebuild the whole table.
+    reconciled again and replaced. How far that got is recorded afterwards. The whole table is
+    rebuilt if the settings, the period or a master table changed, or if rows have turned up with
+    a load time that was already processed.
     """
-    path = f"{output}/current_journal"
-    table = PartitionedTable(books.bank.sparkSession, path, JOURNAL_SCHEMA, "pay_date")
-    prefix = hashlib.sha256(repr(settings).encode()).hexdigest()[:16] + "-"
-    marks = [mark for mark in table.progress.finished() if mark.startswith(prefix)]
-    processed = datetime.strptime(marks[-1].removeprefix(prefix), _MOMENT) if marks else None
-    latest = books.latest_load()
-    if latest is None or (processed and latest <= processed):
+    spark, path = books.bank.sparkSession, f"{output}/current_journal"
+    table = PartitionedTable(spark, path, JOURNAL_SCHEMA, "pay_date")
+    before = max(map(_Processed.from_step, table.progress.finished()), default=None)
+    loads, basis = concurrently(spark, books.loads, lambda: _basis(books, accounts, settings))
+    now = _Processed(*loads, basis)
+    if now.latest is None or now == before or (before and now.latest < before.latest):
         return table.read()
 
-    books = books.loaded_before(latest + timedelta.resolution)
-    if processed is None:
+    new = before and books.loaded_after(before.latest)
+    if before and before.basis == basis and before.rows + new.loads().rows == now.rows:
+        if affected := new.pay_dates(settings):
+            reconciliation = Reconciliation.of(books.paid_on(affected, settings), settings)
+            table.replace_partitions(reconciliation.journal(accounts), affected)
+    else:
         write_table(Reconciliation.of(books, settings).journal(accounts), path, [table.partition])
-    elif affected := books.loaded_since(processed + timedelta.resolution).pay_dates(settings):
-        reconciliation = Reconciliation.of(books.paid_on(affected, settings), settings)
-        table.replace_partitions(reconciliation.journal(accounts), affected)
-    table.progress.record(prefix + latest.strftime(_MOMENT))
+    table.progress.record(now.as_step())
     return table.read()
 
 

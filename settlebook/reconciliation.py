@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.config import Settings
@@ -40,15 +40,15 @@ class Books:
         known = F.col("loaded_at") < local_time(moment)
         return replace(self, bank=self.bank.where(known), orders=self.orders.where(known))
 
-    def loaded_since(self, moment: date | datetime) -> Books:
-        """The movements and orders that arrived from `moment` on."""
-        new = F.col("loaded_at") >= local_time(moment)
+    def loaded_after(self, moment: date | datetime) -> Books:
+        """The movements and orders that arrived after `moment`."""
+        new = F.col("loaded_at") > local_time(moment)
         return replace(self, bank=self.bank.where(new), orders=self.orders.where(new))
 
-    def latest_load(self) -> datetime | None:
-        """When the last movement or order arrived."""
-        loads = self.bank.select("loaded_at").union(self.orders.select("loaded_at"))
-        return loads.agg(F.max("loaded_at")).first()[0]
+    def loads(self) -> Row:
+        """When the `latest` movement or order arrived, and how many `rows` of them there are."""
+        arrivals = self.bank.select("loaded_at").union(self.orders.select("loaded_at"))
+        return arrivals.selectExpr("max(loaded_at) as latest", "count(*) as rows").first()
 
     def pay_dates(self, settings: Settings) -> list[str]:
         """The days, as ISO text, whose matching the movements and orders bear on."""

@@ -115,10 +115,25 @@ def test_refresh_rewrites_only_affected_dates_even_to_nothing(spark, tmp_path):
     assert refreshed(books.loaded_before(late)) == {surplus, (day("01-16"), "pending")}
     untouched = sorted(tmp_path.glob("current_journal/pay_date=2024-02-09/*"))
     assert refreshed(books) == refreshed(books) == refreshed(books.loaded_before(late)) == {surplus}
+    assert refreshed(books, replace(MARCH_CLOSE, as_of=day("03-16"))) == {surplus}
     assert untouched == sorted(tmp_path.glob("current_journal/pay_date=2024-02-09/*"))
     assert refreshed(books, replace(MARCH_CLOSE, as_of=day("05-01"))) == set()
 
 
+def test_refresh_notices_backdated_loads_and_master_changes(spark, tmp_path):
+    def refreshed(**tables) -> set:
+        folder = write_inputs(tmp_path / "tables", **tables)
+        books, accounts = Books.read(spark, folder), read_table(spark, folder, "ledger_accounts")
+        journal = refresh_journal(books, accounts, MARCH_CLOSE, str(tmp_path))
+        return set(rows_of(journal, "outcome", "branch_id"))
+
+    tables = {"bank_movements": [movement(1, "01-10", 40)]}
+    assert refreshed(**tables) == {("surplus", None)}
+    tables["platform_orders"] = [sale(1, "01-09", "Sur", 40, loaded_at=datetime(2024, 1, 10))]
+    assert refreshed(**tables) == {("exact", None)}
+    assert refreshed(**tables, branches=[(7, "Sur", None, None, "1")]) == {("exact", 7)}
+
+
 def test_order_loads_may_repeat_and_come_in_any_order(spark, awkward_dir, tmp_path):
     orders = read_table(spark, awkward_dir, "platform_orders")
     for month in (3, 1, 3, 2):
