@@ -20,6 +20,7 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.stage.maxConsecutiveAttempts": "50",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("OFF")

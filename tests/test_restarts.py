@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
@@ -13,6 +14,7 @@ import pytest
 from settlebook import Books
 from settlebook.config import MARCH_CLOSE
 from settlebook.jobs import all_jobs
+from settlebook.operators.ordered import MAX_GROUP_ROWS
 from settlebook.plans.upkeep import refresh_journal, upsert_orders
 from settlebook.sources.sinks import (
     AppendedTable,
@@ -89,6 +91,35 @@ def test_restart_after_a_stop_before_the_checkpoint(spark, awkward_dir, tmp_path
     assert_agrees_with_sql(job(spark, awkward_dir, output=tmp_path), name, awkward_dir)
 
 
+@contextmanager
+def losing_shuffle_output(spark, times: int) -> Iterator[None]:
+    """Make Spark forget all shuffle output twice a second, as it does when an executor is lost."""
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    finished = threading.Event()
+
+    def lose() -> None:
+        for _ in range(times):
+            if finished.wait(0.5):
+                return
+            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()
+
+
+@pytest.mark.parametrize("name", ["settlement_journal", "deposit_audit_sample"])
+def test_lost_shuffle_output_changes_nothing(spark, awkward_dir, name):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS, "2")
+    with losing_shuffle_output(spark, times=20):
+        assert_agrees_with_sql(all_jobs()[name](session, awkward_dir), name, awkward_dir)
+
+
 def test_history_resumes_at_the_first_unfinished_run(spark, awkward_dir, tmp_path):
     job = all_jobs()["voucher_history_roll"]
     with stopped_at(Progress, "record", 2):
