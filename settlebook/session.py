@@ -14,7 +14,10 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One reconciliation generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default, each file of a stream's increment is looked up by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

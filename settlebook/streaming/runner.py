@@ -16,7 +16,6 @@ from settlebook.sources.tables import SCHEMAS, read_table
 
 BACKFILL_INCREMENTS = 3
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -59,23 +58,18 @@ def start_increments(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).outputMode(mode).trigger(**trigger)
-    with _stream_defaults(stream.sparkSession):
+    with _state_on_disk(stream.sparkSession):
         return writer.start(checkpointLocation=checkpoint)
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a query that starts in the block, unless the session has its own.
-
-    State goes on disk, since it may outgrow the heap. An increment's files are looked up by a
-    few tasks, and not by one each.
-    """
-    defaults = {_STATE_STORE: _ON_DISK, _LISTING_TASKS: spark.sparkContext.defaultParallelism}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep the state of queries started in the block off the heap, unless the session chose."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ON_DISK)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        spark.conf.unset(_STATE_STORE)
