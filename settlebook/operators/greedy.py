@@ -49,6 +49,7 @@ _ROW_SCHEMA = pa.schema(
         "expected_cents": pa.int64(),
     }
 )
+_LEVEL = ["cents", *DAY]
 _IS_PAIR = "bank_id is not null and trace_key is not null"
 _DEPOSIT, _TRACE = 0, 1
 
@@ -113,46 +114,48 @@ def _cut_into_blocks(items: DataFrame, attempt: int) -> tuple[DataFrame, DataFra
         whole_day = ["0 as block", "bigint(null) as below", "bigint(null) as above"]
         return items.selectExpr("*", *whole_day, "false as undecided"), items.limit(0)
 
+    # Only the first rows of an amount enter, and the last of them stands for those that wait.
     size = max_group_rows(items.sparkSession)
     per_level = size // 4 + 2
-    level = [*DAY, "cents"]
-    ranked = occurrence_rank(
-        items.selectExpr(
-            "*", "coalesce(bank_cents, expected_cents) as cents", "bank_id is null as side"
-        ),
-        [*level, "side"],
-        ["bank_id", "trace_key"],
+    sided = items.selectExpr(
+        "*", "coalesce(bank_cents, expected_cents) as cents", "bank_id is null as is_trace"
     )
-    ranked = materialize(ranked, "ranked")
-    entering = ranked.where(f"occurrence <= {per_level}").groupBy(*level).count()
-    filled = running_totals(materialize(entering, "levels"), DAY, ["cents"], {"n": F.col("count")})
+    ranked = occurrence_rank(sided, [*_LEVEL, "is_trace"], ["bank_id", "trace_key"])
+    ranked = materialize(ranked.selectExpr("*", f"occurrence > {per_level} as waits"), "ranked")
     # The edges move between passes, so that what one pass splits the next sees together.
-    levels = filled.selectExpr(*level, f"(n + {attempt % 2 * size // 2}) div {size} as block")
-    levels = materialize(levels, "level-blocks")
-    along = Window.partitionBy(*DAY).orderBy("block")
-    edges = levels.groupBy(*DAY, "block").agg(
-        F.lag(F.max("cents")).over(along).alias("below"),
-        F.lead(F.min("cents")).over(along).alias("above"),
-    )
+    levels, edges = _fill_blocks(ranked.where("not waits"), size, offset=attempt % 2 * size // 2)
 
-    placed = ranked.join(levels, level).withColumn(
-        "block", F.expr(f"if(occurrence <= {per_level}, block, -1)")
-    )
+    placed = ranked.join(levels, _LEVEL)
     scattered = (
-        placed.where("trace_key is not null")
+        placed.where("is_trace")
         .groupBy(*DAY, "trace_key")
-        .agg(F.expr("min(block) < max(block) as scattered"))
+        .agg(F.expr("min(block) < max(block) or any(waits) as scattered"))
         .where("scattered")
     )
-    traces = placed.where("trace_key is not null").join(scattered, [*DAY, "trace_key"], "left")
     blocks = (
-        traces.unionByName(placed.where("trace_key is null"), allowMissingColumns=True)
-        .where(f"occurrence <= {per_level}")
+        placed.where("is_trace")
+        .join(scattered, [*DAY, "trace_key"], "left")
+        .unionByName(placed.where("not is_trace"), allowMissingColumns=True)
+        .where("not waits")
         .withColumn("undecided", F.expr(f"occurrence = {per_level} or scattered is not null"))
         .join(edges, [*DAY, "block"])
         .select(*DAY, *_ITEM, "block", "below", "above", "undecided")
     )
-    return blocks, ranked.where(f"occurrence > {per_level}").select(*DAY, *_ITEM)
+    return blocks, ranked.where("waits").select(*DAY, *_ITEM)
+
+
+def _fill_blocks(rows: DataFrame, size: int, offset: int) -> tuple[DataFrame, DataFrame]:
+    """The `block` of each amount, so that a block has about `size` rows, and each block's edges."""
+    counts = materialize(rows.groupBy(*_LEVEL).count(), "levels")
+    filled = running_totals(counts, DAY, ["cents"], {"so_far": F.col("count")})
+    levels = filled.selectExpr(*_LEVEL, f"(so_far + {offset}) div {size} as block")
+    levels = materialize(levels, "level-blocks")
+    along = Window.partitionBy(*DAY).orderBy("block")
+    edges = levels.groupBy(*DAY, "block").agg(
+        F.lag(F.max("cents")).over(along).alias("below"),
+        F.lead(F.min("cents")).over(along).alias("above"),
+    )
+    return levels, edges
 
 
 class _Choice(NamedTuple):

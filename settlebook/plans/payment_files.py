@@ -26,7 +26,7 @@ from settlebook.operators.payments import (
 from settlebook.session import concurrently
 from settlebook.sources.delimited import read_delimited
 from settlebook.sources.inbox import Inbox, unpack_archive
-from settlebook.sources.sinks import is_complete, read_stored, write_table
+from settlebook.sources.sinks import claim, is_complete, read_stored, write_table
 from settlebook.sources.storage import materialize, output_folder
 from settlebook.sources.tables import read_table, read_tables
 from settlebook.sources.workbooks import MAX_DATA_ROWS, write_workbooks
@@ -130,6 +130,7 @@ def catalog_csv_export(spark: SparkSession, data_dir: str, output: str | None =
     """Export the stored catalog to `catalog_csv` for editing; return it as a reader will see it."""
     path = f"{output_folder(spark, output, 'catalog')}/catalog_csv"
     catalog = read_table(spark, data_dir, "payment_catalog")
+    claim(spark, path)
     catalog.toDF(*CATALOG_HEADERS).write.csv(
         path,
         mode="overwrite",

@@ -104,7 +104,7 @@ def write_workbooks(
     """Export `rows` as one series of workbooks per group, in place of an earlier export.
 
     `columns` maps the headers to write to column names. A group's rows fill its workbooks in
-    `order`, and each workbook is built by a task of its own, however large the group is.
+    `order`, and they are built in parallel, so a large group is spread over many tasks.
     Returns a manifest: the group, `file_no`, `row_count`, `first_<order column>`, `file_name`.
     """
     if not 0 < rows_per_file <= MAX_DATA_ROWS or len(columns) > len(ascii_uppercase):

@@ -8,6 +8,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -17,6 +18,9 @@ ship_with_tasks(__name__)
 
 MAX_SHEET_ROWS = 1_048_576
 
+# A sheet that starts out longer than this might pass 2 GiB, for which it needs ZIP64 headers.
+_PLAIN_ZIP_LENGTH = 2**26
+
 # What the ZIP and XML readers raise on a file that is cut off, encrypted or no workbook.
 UNREADABLE = (
     zipfile.BadZipFile,
@@ -145,14 +149,20 @@ def pack_sheet(rows: Iterable[str]) -> bytes:
             '<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>'
         ),
     }
+    rows, start, length = iter(rows), [], 0
+    while length <= _PLAIN_ZIP_LENGTH and (xml := next(rows, None)) is not None:
+        start.append(xml)
+        length += len(xml)
+
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
         for name, xml in fixed_parts.items():
             with package.open(name, "w") as part:
                 part.write(f"{_DECLARATION}{xml}".encode())
-        with package.open("xl/worksheets/sheet1.xml", "w") as sheet:
+        large = length > _PLAIN_ZIP_LENGTH
+        with package.open("xl/worksheets/sheet1.xml", "w", force_zip64=large) as sheet:
             sheet.write(f'{_DECLARATION}<worksheet xmlns="{_SHEET_ML}"><sheetData>'.encode())
-            for xml in rows:
+            for xml in chain(start, rows):
                 sheet.write(_NOT_IN_XML.sub(lambda match: f"_x{ord(match[0]):04X}_", xml).encode())
             sheet.write(b"</sheetData></worksheet>")
     return content.getvalue()

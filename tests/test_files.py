@@ -19,6 +19,7 @@ from settlebook.sources.delimited import read_delimited
 from settlebook.sources.inbox import unpack_archive
 from settlebook.sources.tables import InputError
 from settlebook.sources.workbooks import read_workbooks
+from settlebook.sources.xlsx import first_sheet, pack_sheet
 from settlebook.streaming.workbooks import stream_workbook_inbox
 from tests.spreadsheets import (
     catalog_in,
@@ -204,6 +205,12 @@ def test_export_round_trips_and_leaves_no_stale_file(spark, tmp_path):
     )
 
 
+def test_a_very_long_sheet_is_packed_whole():
+    text = "x" * 30_000
+    content = pack_sheet(text_row(number, text) for number in range(1, 3001))
+    assert list(first_sheet(content)) == [(number, {1: text}) for number in range(1, 3001)]
+
+
 def test_whole_job_from_folders(spark, tmp_path, caplog):
     books, lists, output = (tmp_path / name for name in ("books", "lists", "output"))
     books.mkdir()
