@@ -63,6 +63,9 @@ def _remainders(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
 
 def similar_texts(typed: DataFrame, known: DataFrame) -> DataFrame:
     """All pairs `typed`, `known` from two one-column tables that have a `distance` up to 2."""
+    near = f"explode(sequence(length(text) - {MAX_EDITS}, length(text) + {MAX_EDITS})) as size"
+    sizes = known.toDF("text").selectExpr(near).distinct()
+    typed = typed.toDF("text").join(sizes, F.expr("length(text) = size"), "left_semi")
     probes = _remainders(typed, _EDITED).toDF("typed", "typed_letters", "remainder")
     index = _remainders(known, _UNEDITED).toDF("known", "known_letters", "remainder")
     # Size estimates ignore how often a row is exploded, so a broadcast has to be ruled out.

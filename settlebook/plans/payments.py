@@ -15,17 +15,13 @@ from settlebook.sources.storage import materialize, output_folder
 from settlebook.sources.tables import read_table, read_tables
 
 
-def _report(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    raw, catalog = read_tables(spark, data_dir, "payments", "payment_catalog")
-    return payments.payments_report(raw, catalog, settings)
-
-
 def payments_report(
     spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE, output: str | None = None
 ) -> DataFrame:
     """Clean, categorise and tax the stored payments, and write them as `payments_report`."""
     path = f"{output_folder(spark, output, 'payments')}/payments_report"
-    return write_table(_report(spark, data_dir, settings), path)
+    raw, catalog = read_tables(spark, data_dir, "payments", "payment_catalog")
+    return write_table(payments.payments_report(raw, catalog, settings), path)
 
 
 def payments_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
@@ -39,32 +35,45 @@ def payments_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataF
 def category_tax_summary(
     spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE
 ) -> DataFrame:
-    """Amount, tax and gross per category. Infinite amounts are counted but not summed."""
-    return (
-        _report(spark, data_dir, settings)
-        .groupBy("category")
+    """Amount, tax and gross per category. Infinite amounts are counted but not summed.
+
+    Payments are summed per id first, so only ids meet the catalog.
+    """
+    raw, catalog = read_tables(spark, data_dir, "payments", "payment_catalog")
+    per_id = (
+        payments.with_tax(payments.clean_payments(raw), settings.tax_rate)
+        .groupBy("id")
         .agg(
             F.expr("count(*) as report_rows"),
-            F.expr("count(distinct id) as ids"),
             F.expr("count_if(amount = 0) as zero_rows"),
             F.count_if(~is_finite("amount")).alias("infinite_rows"),
             finite_sum("amount").alias("amount"),
             finite_sum("tax").alias("tax"),
         )
+    )
+    report_rows, *other_sums = (F.sum(name).alias(name) for name in per_id.drop("id").columns)
+    return (
+        payments.enrich_with_catalog(per_id, catalog)
+        .groupBy("category")
+        .agg(report_rows, F.expr("count(distinct id) as ids"), *other_sums)
         .selectExpr("*", "amount + tax as gross")
     )
 
 
-def top_payees_by_category(
-    spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE, top: int = 10
-) -> DataFrame:
+def top_payees_by_category(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ids with the highest spending in each category, and their share of the category."""
-    spending = (
-        _report(spark, data_dir, settings)
+    raw, catalog = read_tables(spark, data_dir, "payments", "payment_catalog")
+    per_id = (
+        payments.clean_payments(raw)
         .where(F.expr("id is not null and amount > 0") & is_finite("amount"))
-        .groupBy("category", "id")
+        .groupBy("id")
         .agg(F.expr("count(*) as report_rows"), F.expr("sum(amount) as amount"))
     )
+    spending = (
+        payments.enrich_with_catalog(per_id, catalog)
+        .groupBy("category", "id")
+        .agg(F.expr("sum(report_rows) as report_rows"), F.expr("sum(amount) as amount"))
+    )
     spending = materialize(spending, "spending")
     totals = spending.groupBy(F.expr("category as whole")).agg(F.expr("sum(amount) as total"))
     return (

@@ -83,6 +83,7 @@ def parse_csv_files(files: DataFrame, columns: Mapping[str, str]) -> Load:
         for at, name in enumerate(columns.values())
     )
     # A rejected file gives one row without a record, so that a single pass serves for both.
+    # Only cutting a file into records needs the whole file; the rest is spread over all tasks.
     rows = (
         parsed.withColumn("places", F.transform(headers, lambda h: F.array_position("header", h)))
         .selectExpr(
@@ -92,6 +93,7 @@ def parse_csv_files(files: DataFrame, columns: Mapping[str, str]) -> Load:
             "places",
             "posexplode_outer(if(reason is null, records, null)) as (before, record)",
         )
+        .hint("rebalance")
         .withColumn("fields", _fields("record"))
         .select("source_file", F.expr("before + 1L as source_row"), *cells, "reason", "detail")
     )
@@ -103,10 +105,12 @@ def parse_csv_files(files: DataFrame, columns: Mapping[str, str]) -> Load:
 
 
 def _fields(record: str) -> Column:
-    return F.regexp_extract_all(F.expr(f"{record} || ','"), F.lit(rf"\G({_FIELD}),"), 1)
+    quoted = F.regexp_extract_all(F.expr(f"{record} || ','"), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(F.expr(record).contains('"'), quoted).otherwise(F.split(F.expr(record), ","))
 
 
 def _unquoted(field: Column) -> Column:
     opening = rf"\A{_QUOTED}"
     inside = F.replace(F.regexp_extract(field, opening, 1), F.lit('""'), F.lit('"'))
-    return F.concat(inside, F.regexp_replace(field, opening, ""))
+    rest = F.regexp_replace(field, opening, "")
+    return F.when(field.startswith('"'), F.concat(inside, rest)).otherwise(field)

@@ -53,16 +53,17 @@ def first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str | None]]]:
         tab = ElementTree.fromstring(package.read(book)).findall("{*}sheets/{*}sheet")[0]
         _, sheet = parts[[value for key, value in tab.items() if key.endswith("}id")][0]]
         strings = dict(parts.values()).get("sharedStrings")
-        shared = [_rich_text(item) for item in _elements(package, strings, "si")] if strings else []
+        items = _elements(package, strings, "si") if strings else ()
+        shared = [_rich_text(item, space) for item, space in items]
 
         number = 0
-        for row in _elements(package, sheet, "row"):
+        for row, space in _elements(package, sheet, "row"):
             number, column, cells = int(row.get("r", number + 1)), 0, {}
             if not 0 < number <= MAX_SHEET_ROWS:
                 raise ValueError(f"row {number} lies outside the sheet")
-            for cell in row.iterfind("{*}c"):
+            for cell in row.findall(f"{space}c"):
                 column = _column_number(cell.get("r", "")) or column + 1
-                if (text := _cell_text(cell, shared)) != "":
+                if (text := _cell_text(cell, space, shared)) != "":
                     cells[column] = text
             yield number, cells
 
@@ -80,11 +81,13 @@ def _relations(package: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]
     }
 
 
-def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
+def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[tuple[Element, str]]:
+    """Each element of a part that has a tag, with its namespace, which differs among producers."""
+    qualified = "}" + tag
     with package.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
+            if element.tag.endswith(qualified) or element.tag == tag:
+                yield element, element.tag.removesuffix(tag)
                 element.clear()
 
 
@@ -99,18 +102,18 @@ def _unescaped(text: str) -> str:
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
-def _rich_text(item: Element) -> str:
-    runs = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    return _unescaped("".join(run.text or "" for run in runs))
+def _rich_text(item: Element, space: str) -> str:
+    runs = [item, *item.findall(f"{space}r")]
+    return _unescaped("".join([run.findtext(f"{space}t", "") for run in runs]))
 
 
-def _cell_text(cell: Element, shared: list[str]) -> str | None:
-    value = cell.findtext("{*}v", "")
+def _cell_text(cell: Element, space: str, shared: list[str]) -> str | None:
+    value = cell.findtext(f"{space}v", "")
     match cell.get("t"):
         case "e":
             return None
-        case "inlineStr":
-            return "".join(map(_rich_text, cell.iterfind("{*}is")))
+        case "inlineStr" if (item := cell.find(f"{space}is")) is not None:
+            return _rich_text(item, space)
         case "s" if value:
             return shared[int(value)]
         case "b" if value:

@@ -34,7 +34,7 @@ from tests.support import LOADED, assert_same_rows, duck, frame, rows_of, write_
 
 
 @pytest.fixture(scope="module")
-def unpacked(sample_dir, tmp_path_factory):
+def unpacked(spark, sample_dir, tmp_path_factory):
     """The sample's files, decoded by the tests' own readers, as the two stored payment tables."""
     sample = duck(sample_dir)
 
