@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from settlebook.session import configured
 from settlebook.sources.inbox import ANY_FILE_AGE
 from settlebook.sources.sinks import is_complete, write_table
 from settlebook.sources.storage import SharedPath
@@ -54,22 +54,9 @@ def start_increments(
     """Call `apply(rows, number)` for each increment; after a stop, again for the unfinished one.
 
     With an `interval` such as '5 minutes' the query keeps running. Without, it ends once it has
-    processed what is there.
+    processed what is there. Its state is kept on disk, unless the session chose another store.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).outputMode(mode).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with configured(stream.sparkSession, {_STATE_STORE: _ON_DISK}):
         return writer.start(checkpointLocation=checkpoint)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of queries started in the block off the heap, unless the session chose."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
