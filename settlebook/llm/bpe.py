@@ -40,14 +40,18 @@ _REMEMBERED_PAIRS = 500_000
 _NONE = -1
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_file: str | None = None, with_decoded: bool = False
+) -> DataFrame:
     """Per row, `doc_id`, `n_tokens` and the `ids` of its whole text, without any shuffle.
 
     Null, empty and blank texts have no ids. Null ids and repeated rows pass through, and other
     columns are ignored. The string of a special token in a text becomes that token.
+    `with_decoded` adds the text `decoded` from the ids.
     """
-    work = partial(_encode, _codec(docs.sparkSession, tokenizer_file))
-    return texts(docs).mapInArrow(work, "doc_id long, n_tokens long, ids array<int>")
+    work = partial(_encode, _codec(docs.sparkSession, tokenizer_file), with_decoded)
+    schema = "doc_id long, n_tokens long, ids array<int>" + ", decoded string" * with_decoded
+    return texts(docs).mapInArrow(work, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -207,11 +211,14 @@ def _codec(spark: SparkSession, tokenizer_file: str | None) -> PerWorker[_Codec]
     return PerWorker(spark, definition, _Codec)
 
 
-def _encode(codec: PerWorker[_Codec], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(
+    codec: PerWorker[_Codec], with_decoded: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, BATCH_BYTES):
         ids = codec.get().encode(batch["text"])
         n_tokens = pc.list_value_length(ids).cast(pa.int64())
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens, "ids": ids})
+        rows = pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens, "ids": ids})
+        yield rows.append_column("decoded", codec.get().decode(ids)) if with_decoded else rows
 
 
 def _decode(codec: PerWorker[_Codec], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,10 +229,6 @@ def _decode(codec: PerWorker[_Codec], batches: Iterator[pa.RecordBatch]) -> Iter
 def _round_trip(
     codec: PerWorker[_Codec], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in _encode(codec, batches):
+    for batch in _encode(codec, True, batches):
         values, offsets = flat_lists(batch["ids"])
-        yield (
-            batch.drop_columns("ids")
-            .append_column("packed_ids", binary_array(values.astype("<u4"), 4 * offsets))
-            .append_column("decoded", codec.get().decode(batch["ids"]))
-        )
+        yield batch.set_column(2, "packed_ids", binary_array(values.astype("<u4"), 4 * offsets))
