@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.llm.bpe import round_trip
+from settlebook.llm.capture_index import read_index, write_index
+from settlebook.llm.decontamination import contamination
 from settlebook.llm.exact_dedup import exact_duplicates, start_exact_dedup
+from settlebook.llm.line_dedup import dedup_lines
+from settlebook.llm.near_dedup import near_duplicates
+from settlebook.llm.substring_dedup import dedup_substrings
 from settlebook.llm.token_store import ids_crc32, read_tokens, write_tokens
+from settlebook.llm.toxicity import fit_toxicity
+from settlebook.llm.warc import read_captures, write_warc
 from settlebook.sources.storage import new_folder
 from settlebook.sources.tables import existing
 
@@ -44,3 +51,50 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tokens(spark, folder).select(
         "doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32")
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the benchmark items that it contains."""
+    docs, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination(docs, benchmark)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier passages, and a digest of the rest."""
+    return dedup_substrings(corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def warc_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, index the archives, and return every page's entry in the index."""
+    folder = new_folder(spark, "warc_captures")
+    write_warc(corpus_table(spark, data_dir, "pages"), folder)
+    write_index(read_captures(spark, folder), folder)
+    record = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return read_index(spark, folder).select(*record, "url_key", "timestamp", "position")
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the first of its group of near copies."""
+    return near_duplicates(corpus_table(spark, data_dir, "documents"))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that equal or resemble an earlier one."""
+    return dedup_lines(corpus_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "text"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. The labels of a fifth of the ids are held out for evaluation."""
+    docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.expr("crc32(binary(string(doc_id))) % 5 <=> 0")
+    scores = fit_toxicity(docs, labels.where(~held_out)).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
