@@ -1,9 +1,9 @@
 """A pair of interpolated Kneser-Ney models over bytes that share the counts of rare n-grams.
 
 Two models that are counted apart disagree on every rare expression by chance, and that noise
-drowns the few expressions that tell the classes apart. So a class keeps its own count only for
-n-grams that end in an expression whose document frequency differs clearly between the classes.
-All others get the pooled count in both models, and so the same continuation counts to back off to.
+drowns the few expressions that tell the classes apart. So both models start from the pooled
+counts, and with them from the same continuation counts to back off to. Only where an n-gram ends
+in an expression that clearly fewer of a class's documents use does that class keep its own count.
 
 An n-gram is an integer whose highest byte is the predicted one. Its context is thus its low
 bytes, and a shift by one byte gives the n-gram to back off to.
@@ -11,6 +11,8 @@ bytes, and a shift by one byte gives the n-gram to back off to.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,8 +24,9 @@ DISCOUNT = 0.75
 
 # A difference is clear if chance gives it once in 10,000 times, and if the rates differ by a factor.
 _MIN_G_STATISTIC = 15.1
-_MIN_RATE_RATIO = 8
+_MIN_RATE_RATIO = 4
 
+_TEXT_BITS = 14
 _BLANKED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 # Per order: the sorted n-grams with their discounted probabilities, and the sorted contexts with
@@ -45,13 +48,32 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, offsets - (ORDER - 1) * np.arange(len(offsets))
 
 
-def fit(grams: np.ndarray, counts: np.ndarray, documents: np.ndarray) -> Model:
-    """The models of two classes, from their `counts` and `documents` of sorted distinct n-grams."""
+def count(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Parts of the texts' n-grams of all orders, with their counts and numbers of documents.
+
+    A bit above its highest byte marks the order of an n-gram.
+    """
+    for first in range(0, len(texts), 1 << _TEXT_BITS):
+        grams, offsets = ngrams(texts.slice(first, 1 << _TEXT_BITS))
+        owners, counts = arrays.owners(offsets), np.ones(len(grams), np.int64)
+        for order in range(ORDER, -1, -1):
+            tagged, which = np.unique(grams << _TEXT_BITS | owners, return_inverse=True)
+            grams, owners = np.divmod(tagged, 1 << _TEXT_BITS)
+            counts = np.bincount(which, counts).astype(np.int64)
+            starts = np.flatnonzero(np.diff(grams, prepend=-1))
+            documents = np.diff(starts, append=len(grams))
+            yield grams[starts] | 256**order, np.add.reduceat(counts, starts), documents
+            grams >>= 8
+
+
+def fit(marked: np.ndarray, counts: np.ndarray, documents: np.ndarray) -> Model:
+    """The models of two classes from the sums of `count`, sorted and with a column per class."""
     seen = counts.any(axis=1)
-    grams, counts = grams[seen], counts[seen]
-    scaled_to_pool = counts * (counts.sum() / np.maximum(counts.sum(axis=0), 1))
-    distinctive = _distinctive(grams, documents[seen], ORDER)
-    counts = np.where(distinctive[:, None], scaled_to_pool, counts.sum(axis=1, keepdims=True))
+    marked, counts, documents = marked[seen], counts[seen], documents[seen]
+    longest = marked >= 256**ORDER
+    grams, counts = marked[longest] - 256**ORDER, counts[longest]
+    pooled = counts.sum(axis=1, keepdims=True)
+    counts = np.where(_clearly_rarer(marked, documents)[longest], counts, pooled)
 
     model = []
     for order in range(ORDER, 0, -1):
@@ -91,17 +113,26 @@ def mean_log_likelihoods(model: Model, texts: pa.Array) -> np.ndarray:
     return means
 
 
-def _distinctive(grams: np.ndarray, documents: np.ndarray, order: int) -> np.ndarray:
-    """Whether each n-gram, or one that it backs off to, is clearly commoner in one class."""
-    if not order or not documents.sum(axis=0).all():
-        return np.zeros(len(grams), bool)
-    expected = documents.sum(axis=1, keepdims=True) * (documents.sum(axis=0) / documents.sum())
-    rates = documents / expected
-    g_statistic = 2 * (documents * np.log(np.where(rates > 0, rates, 1))).sum(axis=1)
-    lopsided = rates.max(axis=1) >= _MIN_RATE_RATIO * rates.min(axis=1)
-    shorter, which = _shortened(grams)
-    inherited = _distinctive(shorter, _sums(which, documents), order - 1)[which]
-    return inherited | lopsided & (g_statistic >= _MIN_G_STATISTIC)
+def _clearly_rarer(marked: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """Per n-gram and class, whether it or one that it backs off to is clearly rarer there."""
+    rarer = np.zeros(documents.shape, bool)
+    if not documents.any(axis=0).all():
+        return rarer
+    # By chance, a class has its share of the documents of a common n-gram, and its share of the
+    # text of a rare one. It has to beat the greater of the two.
+    by_chance = np.maximum(documents[0] / documents[0].sum(), documents.sum(0) / documents.sum())
+    for label, share in enumerate(by_chance):
+        own, other = documents[:, label], documents[:, 1 - label]
+        g_statistic = 2 * sum(
+            seen * np.log(np.maximum(seen, 1) / (own + other) / expected)
+            for seen, expected in ((own, share), (other, 1 - share))
+        )
+        lopsided = own / share >= _MIN_RATE_RATIO * other / (1 - share)
+        rarer[:, 1 - label] = lopsided & (g_statistic >= _MIN_G_STATISTIC)
+    shorter = np.searchsorted(marked, marked >> 8)
+    for _ in range(ORDER):
+        rarer |= rarer[shorter]
+    return rarer
 
 
 def _shortened(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,8 @@ from settlebook.llm.frames import stored, texts, whole_text
 from settlebook.llm.near_dedup import min_max_signatures
 
 _BATCH_BYTES = 2 << 20
-_TEXTS_AT_ONCE = 1 << 15
+# So many neutral bytes are added to every text's length, as a few letters prove nothing.
+_PRIOR_BYTES = 100
 _COPY_HASHES = 4
 _LIKELIHOODS = ["ordinary_log_likelihood", "toxic_log_likelihood"]
 
@@ -113,7 +114,7 @@ def _training_sample(docs: DataFrame, known: DataFrame, max_rows: int, max_bytes
 
 def _ngram_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted n-grams, and their counts and numbers of documents by fold, n-gram and class."""
-    counted = sample.mapInArrow(_count_ngrams, "gram long, cell int, count long, documents long")
+    counted = sample.mapInArrow(_count_ngrams, "gram long, count long, documents long, cell int")
     sums = (
         F.expr(f"int(sum(if(cell = {cell}, {measure}, 0))) as {measure}_{cell}")
         for measure in ("count", "documents")
@@ -127,12 +128,15 @@ def _ngram_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def _with_evidence(rows: DataFrame, languages: Broadcast) -> DataFrame:
     """Replace `text` by its log-likelihoods and `evidence`, the signed root of their difference."""
+    rows = rows.withColumn("bytes", F.octet_length("text"))
     schema = StructType(list(rows.drop("text").schema))
     for name in _LIKELIHOODS:
         schema.add(name, "double")
     difference = F.col(_LIKELIHOODS[1]) - F.col(_LIKELIHOODS[0])
+    difference *= F.col("bytes") / (F.col("bytes") + _PRIOR_BYTES)
+    evidence = F.signum(difference) * F.sqrt(F.abs(difference))
     scored = rows.mapInArrow(partial(_score, languages), schema)
-    return scored.withColumn("evidence", F.signum(difference) * F.sqrt(F.abs(difference)))
+    return scored.withColumn("evidence", evidence).drop("bytes")
 
 
 def _logistic_curve(scored: list[tuple[float, int]], sizes: dict[int, int]) -> tuple[float, float]:
@@ -168,23 +172,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and `cell`, which is 2 * fold + label, the count and documents of each n-gram."""
-    for batch in arrays.bounded_batches(batches, 4 * _BATCH_BYTES):
+    for batch in arrays.bounded_batches(batches, 2 * _BATCH_BYTES):
         cells = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
         for cell in range(4):
-            own = batch["text"].filter(cells == cell)
-            for first in range(0, len(own), _TEXTS_AT_ONCE):
-                grams, offsets = kneser_ney.ngrams(own.slice(first, _TEXTS_AT_ONCE))
-                tagged = grams * _TEXTS_AT_ONCE + arrays.owners(offsets)
-                per_text, counts = np.unique(tagged, return_counts=True)
-                starts = np.flatnonzero(np.diff(per_text // _TEXTS_AT_ONCE, prepend=-1))
-                yield pa.record_batch(
-                    {
-                        "gram": per_text[starts] // _TEXTS_AT_ONCE,
-                        "cell": np.full(len(starts), cell, np.int32),
-                        "count": np.add.reduceat(counts, starts),
-                        "documents": np.diff(starts, append=len(per_text)),
-                    }
-                )
+            for columns in kneser_ney.count(batch["text"].filter(cells == cell)):
+                which = np.full(len(columns[0]), cell, np.int32)
+                yield pa.record_batch([*columns, which], ["gram", "count", "documents", "cell"])
 
 
 def _score(languages: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
