@@ -15,21 +15,34 @@ from settlebook.sources.sinks import write_table
 from settlebook.sources.storage import output_folder
 from settlebook.sources.tables import read_table
 
-# A branch is forecast if it sold in this many days, from so many of its latest weeks.
-ACTIVE_DAYS = 28
-MIN_WEEKS, MAX_WEEKS = 4, 8
+# A branch is forecast if it sold in so many of the latest weeks.
+ACTIVE_WEEKS = 4
+HALF_LIFE_WEEKS = 8
 
 
 def forecast_payouts(orders: DataFrame, start: date, days: int) -> DataFrame:
     """Per branch and day from `start` on: the `forecast`, last week's `baseline` and the `actual`.
 
-    The forecast is the median of the same weekday in the weeks before `start`, a day without
-    orders counting as 0. The median gives the least absolute error and shrugs off lost exports.
+    The forecast is a weighted median of the same weekday, over the latest weeks and all earlier
+    ones in which the branch sold. A week's weight halves every `HALF_LIFE_WEEKS`, and a day without
+    orders counts as 0. The median gives the least absolute error and shrugs off lost exports.
     """
     offset = f"datediff(date(sold_at), date '{start}')"
-    in_reach = f"sold_at >= date '{start}' - {7 * MAX_WEEKS} and sold_at < date '{start}' + {days}"
-    weeks = f"int(greatest(ceil(-min(day) / 7), {MIN_WEEKS})) as weeks"
-    same_weekdays = "transform(sequence(1, weeks), back -> coalesce(sums[day % 7 - 7 * back], 0))"
+    in_reach = f"sold_at < date '{start}' + {days}"
+    sold_in = "collect_set(int((6 - day) div 7)) filter (where day < 0)"
+    weeks = f"array_union(sequence(1, {ACTIVE_WEEKS}), {sold_in}) as weeks"
+    same_weekdays = f"""
+        transform(weeks, back -> struct(
+            double(coalesce(sums[day % 7 - 7 * back], 0)) as payout,
+            pow(0.5, back / {HALF_LIFE_WEEKS}) as weight))"""
+    median = """
+        aggregate(
+            history,
+            struct(0d as payout, aggregate(history.weight, 0d, (a, b) -> a + b) / 2 as weight),
+            (rest, week) -> struct(
+                if(rest.weight > 0, week.payout, rest.payout) as payout,
+                rest.weight - week.weight as weight),
+            rest -> rest.payout)"""
     return (
         orders.where(f"branch is not null and payout is not null and {in_reach}")
         .groupBy("branch", F.expr(f"{offset} as day"))
@@ -37,7 +50,7 @@ def forecast_payouts(orders: DataFrame, start: date, days: int) -> DataFrame:
         .groupBy("branch")
         .agg(
             F.expr("map_from_entries(collect_list(struct(day, payout))) as sums"),
-            F.expr(f"any(day between -{ACTIVE_DAYS} and -1) as active"),
+            F.expr(f"any(day between -{7 * ACTIVE_WEEKS} and -1) as active"),
             F.expr(weeks),
         )
         .where("active")
@@ -47,7 +60,7 @@ def forecast_payouts(orders: DataFrame, start: date, days: int) -> DataFrame:
             "branch",
             F.expr(f"date '{start}' + day as sale_date"),
             money("coalesce(sums[day], 0)").alias("actual"),
-            F.expr("double(history[(weeks - 1) div 2] + history[weeks div 2]) / 2 as forecast"),
+            F.expr(f"{median} as forecast"),
             F.expr("double(coalesce(sums[day % 7 - 7], 0)) as baseline"),
         )
     )

@@ -53,7 +53,7 @@ def pair_features(pairs: DataFrame, settings: Settings) -> DataFrame:
 
 def _area_under_curve(tested: DataFrame, score: str) -> float:
     ranked = tested.selectExpr("double(confirmed) as label", f"double({score}) as rawPrediction")
-    return BinaryClassificationEvaluator().evaluate(ranked)
+    return BinaryClassificationEvaluator(numBins=0).evaluate(ranked)
 
 
 def match_confidence_model(

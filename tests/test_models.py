@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
@@ -19,6 +20,7 @@ from tests.support import (
     assert_same_rows,
     day,
     duck,
+    frame,
     movement,
     rows_of,
     sale,
@@ -70,6 +72,16 @@ def test_classifier_with_one_label_or_none(spark, tmp_path, trained, expected):
     assert rows_of(result, "predicted", "confidence") == [expected] * 2
 
 
+def test_a_rare_word_decides_among_thousands_of_commoner_ones(spark, tmp_path):
+    vocabulary = ["".join(letters) for letters in product("abcdefghij", repeat=4)]
+    memos = [" ".join(vocabulary[at : at + 100]) for at in range(0, len(vocabulary), 100)]
+    labelled = [*product(memos, "AB"), ("rarisimo", "A"), ("unico", "B")]
+    bank = [movement(5 * n + 1, "01-02", 1, kind, memo=memo) for n, (memo, kind) in enumerate(labelled)]
+    bank += [movement(2, "01-02", 1, None, memo="rarisimo"), movement(3, None, 1, None, memo="unico")]
+    result = bank_platform_classifier(spark, write_inputs(tmp_path, bank_movements=bank))
+    assert_same_rows(result.where("label is null").select("bank_id", "predicted"), [(2, "A"), (3, "B")])
+
+
 def test_match_confidence_beats_the_gap(spark, sample_dir, tmp_path):
     rows = match_confidence_model(spark, sample_dir, output=tmp_path).collect()
     verdicts = dict(
@@ -141,6 +153,18 @@ def test_forecast_does_not_see_the_future(spark, small_dir):
     assert_same_rows(with_future, without)
 
 
+def test_forecast_learns_from_all_earlier_weeks(spark):
+    def mondays(branch, payouts):
+        for back, payout in enumerate(payouts, 1):
+            yield sale(back, str(day("03-04") - timedelta(weeks=back)), branch, payout)
+
+    recent = [10, 20, 30, 40, 40, 30, 20, 10]
+    orders = [*mondays("New", recent), *mondays("Old", recent + [90] * 8)]
+    orders += [*mondays("Misdated", recent), sale(99, "2001-01-02", "Misdated", 5)]
+    forecasts = forecast_payouts(frame(spark, orders, "platform_orders"), day("03-04"), 1)
+    assert dict(rows_of(forecasts, "branch", "forecast")) == {"New": 20, "Old": 30, "Misdated": 20}
+
+
 def test_planted_anomalies_lead_the_queue(spark, tmp_path):
     rng = random.Random(1)
     planted = {(0, 7): (30, 0), (3, 11): (1, -600)}
