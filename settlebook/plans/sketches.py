@@ -16,6 +16,8 @@ from settlebook.sources.tables import read_table
 
 PERCENTS = (1, 25, 50, 75, 95, 99)
 QUANTILE_ACCURACY = 5_000
+# Smaller payouts have at most 15 digits, which a double keeps.
+EXACT_AS_DOUBLE = 10**11
 DISTINCT_SKETCH_BITS = 14
 TRACKED_DESCRIPTIONS = 10_000
 
@@ -62,22 +64,33 @@ def payout_quantiles_approx(
 ) -> DataFrame:
     """Percentiles of the order payouts per platform and month, to choose ranges and alarms.
 
-    Each is an actual payout whose rank is off by at most 0.02% of the group.
+    Each is an actual payout whose rank is off by at most 0.02% of the group. The sketch holds
+    doubles, so an estimate with too many digits for one is looked up among the stored payouts.
     """
     shares = [percent / 100 for percent in percents]
-    return (
+    orders = (
         read_table(spark, data_dir, "platform_orders")
         .where("sold_at is not null and payout is not null")
-        .groupBy("platform", month_start("sold_at").alias("month_start"))
+        .withColumn("month", F.struct("platform", month_start("sold_at").alias("month_start")))
+        .withColumn("estimate", F.expr("double(payout)"))
+    )
+    estimates = (
+        orders.groupBy("month")
         .agg(
             F.expr("count(*) as order_rows"),
-            F.percentile_approx("payout", shares, QUANTILE_ACCURACY).alias("payouts"),
+            F.percentile_approx("estimate", shares, QUANTILE_ACCURACY).alias("estimates"),
         )
         .select("*", F.posexplode(F.lit(list(percents))).alias("position", "percent"))
-        .selectExpr(
-            "platform", "month_start", "percent", "order_rows", "payouts[position] as payout"
-        )
+        .withColumn("estimate", F.expr("estimates[position]"))
+    )
+    huge = (
+        orders.where(f"payout >= {EXACT_AS_DOUBLE} or payout <= -{EXACT_AS_DOUBLE}")
+        .groupBy("month", "estimate")
+        .agg(F.expr("min(payout) as stored"))
     )
+    payout = "coalesce(stored, try_cast(estimate as decimal(18,4))) as payout"
+    found = estimates.join(huge, ["month", "estimate"], "left")
+    return found.selectExpr("month.*", "percent", "order_rows", payout)
 
 
 def daily_order_summaries(orders: DataFrame) -> DataFrame:

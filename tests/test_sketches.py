@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from settlebook.plans import sketches
-from tests.support import duck, rows_of, write_inputs
+from tests.support import amount, duck, rows_of, sale, write_inputs
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -47,6 +47,13 @@ def test_quantiles_are_payouts_of_nearly_the_right_rank(spark, data_dir):
         assert first - slack <= size * percent / 100 <= last + slack
 
 
+def test_quantiles_keep_every_digit(spark, tmp_path):
+    payouts = {None: "12345678901234.5678", "A": "-99999999999999.9999", "B": "99999999999.9999"}
+    orders = [sale(1, "01-09", "Sur", payout, platform) for platform, payout in payouts.items()]
+    found = sketches.payout_quantiles_approx(spark, write_inputs(tmp_path, platform_orders=orders))
+    assert set(rows_of(found, "platform", "payout")) == {(k, amount(v)) for k, v in payouts.items()}
+
+
 def test_distinct_counts_at_every_grain(spark, data_dir):
     counted = duck(data_dir).execute(
         "SELECT platform, grain, CASE grain WHEN 'day' THEN sold_at::DATE"
