@@ -3,7 +3,9 @@
 A known name is cut into short pieces. Two edits damage at most two of them, so the misspelt name
 still holds all the others, each shifted by the edits before it. Both sides therefore list what
 remains of them with any two pieces taken out, and an equi-join on those remainders finds every
-true pair. A remainder is most of the name, so a common prefix does not make names collide.
+true pair. A remainder is most of the name, so few names share one, unless they differ only in a
+short stretch, as numbered outlets do. Such a crowded remainder is split again by the exact places
+of the two edits within the pieces taken out, after which only true pairs meet.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from settlebook.sources.storage import materialize
 
 MAX_EDITS = 2
 PIECE_LENGTH, MIN_PIECES, MAX_PIECES = 3, 8, 24
+MAX_NAMES_PER_REMAINDER = 16
 
 # By how much edits can lengthen the first and the second damaged piece.
 _UNEDITED = [(0, 0)]
@@ -44,6 +47,9 @@ def _remainders(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
             substr(text, end1 + growth1 + 1, start2 - end1),
             right(text, size - end2)
         ) as remainder"""
+    taken_out = """
+        substr(text, start1 + 1, end1 + growth1 - start1)
+        || substr(text, start2 + growth1 + 1, end2 + growth2 - start2) as taken_out"""
     return (
         texts.toDF("text")
         .distinct()
@@ -57,19 +63,46 @@ def _remainders(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
         .withColumn("piece2", F.expr(f"explode(sequence(piece1 + 1, {last_piece2}))"))
         .withColumns({cut: F.expr(f"int(({at}) * size div pieces)") for cut, at in cuts.items()})
         .where("end1 + growth1 >= start1 and end2 + growth2 >= start2")
-        .selectExpr("text", "odd_letters", remainder)
+        .selectExpr("text", "odd_letters", remainder, taken_out)
     )
 
 
-def similar_texts(typed: DataFrame, known: DataFrame) -> DataFrame:
-    """All pairs `typed`, `known` from two one-column tables that have a `distance` up to 2."""
+def _join_keys(remainders: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The remainders as keys; the `crowded` ones together with what two edits would leave alone.
+
+    An even place is the gap before a character, where the other text has one more. An odd place
+    is a character that the other text replaces or lacks.
+    """
+    last = "2 * length(taken_out)"
+    untouched = """
+        left(taken_out, place1 div 2),
+        substr(taken_out, (place1 + 3) div 2, place2 div 2 - (place1 + 1) div 2),
+        substr(taken_out, (place2 + 3) div 2)"""
+    return (
+        remainders.join(crowded, "remainder", "left")
+        .selectExpr("*", f"explode_outer(if(crowded, sequence(0, {last}), null)) as place1")
+        .selectExpr("*", f"explode_outer(sequence(place1 + place1 % 2, {last})) as place2")
+        .selectExpr("text", "odd_letters", f"xxhash64(remainder, {untouched}) as key")
+    )
+
+
+def name_hits(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """A row for each key that a `typed` and a `known` text share; every true pair has one."""
     near = f"explode(sequence(length(text) - {MAX_EDITS}, length(text) + {MAX_EDITS})) as size"
     sizes = known.toDF("text").selectExpr(near).distinct()
     typed = typed.toDF("text").join(sizes, F.expr("length(text) = size"), "left_semi")
-    probes = _remainders(typed, _EDITED).toDF("typed", "typed_letters", "remainder")
-    index = _remainders(known, _UNEDITED).toDF("known", "known_letters", "remainder")
+    remainders = _remainders(known, _UNEDITED)
+    is_crowded = F.expr(f"count(*) > {MAX_NAMES_PER_REMAINDER} as crowded")
+    crowded = materialize(remainders.groupBy("remainder").agg(is_crowded).where("crowded"), "crowded")
+    probes = _join_keys(_remainders(typed, _EDITED), crowded).toDF("typed", "typed_letters", "key")
+    index = _join_keys(remainders, crowded).toDF("known", "known_letters", "key")
     # Size estimates ignore how often a row is exploded, so a broadcast has to be ruled out.
-    hits = probes.join(index.hint("merge"), "remainder")
+    return probes.join(index.hint("merge"), "key")
+
+
+def similar_texts(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """All pairs `typed`, `known` from two one-column tables that have a `distance` up to 2."""
+    hits = name_hits(typed, known)
     hits = hits.where(f"bit_count(typed_letters ^ known_letters) <= {2 * MAX_EDITS}")
     # Measuring is the dearest step. From a table, it is done once per pair and not per hit.
     candidates = materialize(hits.select("typed", "known").distinct(), "similar-names")
