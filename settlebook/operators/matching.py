@@ -20,16 +20,22 @@ PAIR_COLUMNS = ["bank_id", "pay_date", *BRANCH_COLUMNS, "bank_amount", "expected
 EXPECTATION_ORDER = ["trace", "branch_id", "segment"]
 
 
-def match_exact(deposits: DataFrame, expected: DataFrame) -> DataFrame:
-    """Pair equal amounts of one day one to one: deposits by `bank_id`, expectations by trace."""
-    pairs = pair_in_order(
+def exact_stage(deposits: DataFrame, expected: DataFrame) -> DataFrame:
+    """Every deposit, `paired` or not, with the expectation that `match_exact` gives it."""
+    rows = pair_in_order(
         deposits,
         expected.withColumnRenamed("expected_amount", "bank_amount"),
         keys=["bank_amount", *DAY],
         left_order=["bank_id"],
         right_order=EXPECTATION_ORDER,
+        keep_left=True,
     )
-    return pairs.withColumn("expected_amount", F.col("bank_amount"))
+    return rows.withColumn("expected_amount", F.expr("if(paired, bank_amount, null)"))
+
+
+def match_exact(deposits: DataFrame, expected: DataFrame) -> DataFrame:
+    """Pair equal amounts of one day one to one: deposits by `bank_id`, expectations by trace."""
+    return exact_stage(deposits, expected).where("paired").drop("paired")
 
 
 def fee_band(settings: Settings) -> Band:

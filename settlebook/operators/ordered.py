@@ -86,17 +86,37 @@ def occurrence_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return running_totals(rows, keys, order, {"occurrence": F.lit(1)})
 
 
+def rank_in_few_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`occurrence_rank` in a single shuffle of the rows, for groups that are few and may be huge.
+
+    The rows are stored as sorted ranges. A rank is then a row's place in its range plus an offset
+    per range and group.
+    """
+    if not has_hot_group(rows, keys):
+        return _accumulate(rows.withColumn("occurrence", F.lit(1)), keys, order, ["occurrence"])
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranged = materialize(ranged.withColumns(places), "ranges")
+    ranged = ranged.withColumn("_group", F.struct(F.lit(0), *keys))
+    so_far = F.sum(F.count("*")).over(Window.partitionBy("_group").orderBy("_range"))
+    offsets = ranged.groupBy("_range", "_group").agg((so_far - F.max("_row")).alias("_offset"))
+    placed = ranged.join(materialize(offsets, "offsets"), ["_range", "_group"])
+    return placed.select(*rows.columns, F.expr("_row + _offset as occurrence"))
+
+
 def pair_in_order(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     left_order: Sequence[str],
     right_order: Sequence[str],
+    keep_left: bool = False,
 ) -> DataFrame:
     """Join one to one: within equal `keys`, the k-th left row goes with the k-th right row.
 
     The sides must share no column but the keys. They are stacked rather than joined, so that
-    one shuffle serves for numbering both and for pairing them.
+    one shuffle serves for numbering both and for pairing them. With `keep_left`, left rows without
+    a partner stay, and the column `paired` tells them apart.
     """
     stacked = left.withColumn("_left", F.lit(1)).unionByName(
         right.withColumn("_left", F.lit(0)), allowMissingColumns=True
@@ -108,11 +128,12 @@ def pair_in_order(
     left_columns = [c for c in left.columns if c not in keys]
     right_columns = [c for c in right.columns if c not in keys]
     pair = Window.partitionBy(*keys, "_pair").orderBy("_left")
-    return (
-        numbered.withColumn("_partner", F.lead(F.struct(*left_columns)).over(pair))
-        .where("_partner is not null")
-        .select(*keys, "_partner.*", *right_columns)
+    lefts = (
+        numbered.withColumn("_partner", F.lag(F.struct(*right_columns)).over(pair))
+        .where("_left = 1")
+        .select(*keys, *left_columns, "_partner.*", F.expr("_partner is not null as paired"))
     )
+    return lefts if keep_left else lefts.where("paired").drop("paired")
 
 
 def top_per_group(

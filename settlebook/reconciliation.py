@@ -99,13 +99,19 @@ class Reconciliation:
         owed, _ = payouts.split_by_sign(self.expectations)
         return OpenItems(self.deposits, owed)
 
+    @cached_property
+    def _exact_stage(self) -> DataFrame:
+        return materialize(matching.exact_stage(*self.at_start.to_match()), "exact-stage")
+
     @cached_property
     def exact(self) -> DataFrame:
-        return materialize(matching.match_exact(*self.at_start.to_match()), "exact-matches")
+        return self._exact_stage.where("paired").drop("paired")
 
     @cached_property
     def after_exact(self) -> OpenItems:
-        return self.at_start.without(self.exact).materialized()
+        unpaired = self._exact_stage.where("not paired").select(*self.deposits.columns)
+        unpaid = matching.open_items(self.at_start.expected, self.exact, ["trace"])
+        return OpenItems(unpaired, materialize(unpaid, "open-expectations"))
 
     @cached_property
     def fee(self) -> DataFrame:
@@ -156,7 +162,7 @@ class Reconciliation:
         return self.vouchers.where("outcome not in ('pending', 'surplus')")
 
     def journal(self, accounts: DataFrame) -> DataFrame:
-        return journal_lines(self.vouchers, accounts, self.settings)
+        return journal_lines(materialize(self.vouchers, "vouchers"), accounts, self.settings)
 
 
 def reconcile(
