@@ -24,7 +24,7 @@ from settlebook.operators.period import since_cutoff
 from settlebook.operators.vouchers import VOUCHER_SCHEMA
 from settlebook.reconciliation import Books, Reconciliation
 from settlebook.session import concurrently
-from settlebook.sources.sinks import PartitionedTable, write_table
+from settlebook.sources.sinks import AppendedTable, PartitionedTable, Progress, write_table
 from settlebook.sources.storage import output_folder
 from settlebook.sources.tables import SCHEMAS, read_table
 
@@ -167,26 +167,26 @@ def voucher_changes(
     )
 
 
-def current_orders_table(spark: SparkSession, output: str) -> PartitionedTable:
-    schema = f"{SCHEMAS['platform_orders']}, first_loaded_at timestamp_ntz, id_bucket int"
-    return PartitionedTable(spark, f"{output}/current_orders", schema, "id_bucket")
+def _order_versions(spark: SparkSession, output: str) -> AppendedTable:
+    schema = f"{SCHEMAS['platform_orders']}, first_loaded_at timestamp_ntz"
+    return AppendedTable(spark, f"{output}/order_versions", schema, merge=current_versions)
 
 
-def upsert_orders(
-    load: DataFrame, output: str, ids_per_range: int = 1_000_000, buckets: int = 256
-) -> None:
-    """Merge a load into the table `current_orders`. Loads may repeat or come in any order.
+def current_orders(spark: SparkSession, output: str) -> DataFrame:
+    """The latest version of each order that `upsert_orders` has stored under `output`."""
+    return current_versions(_order_versions(spark, output).read())
 
-    The table is partitioned by ranges of `order_id`, so a load of recent orders rewrites only
-    the recent part. The two sizes must stay the same for the life of a table.
+
+def upsert_orders(load: DataFrame, output: str) -> None:
+    """Merge a load into `current_orders`. Loads may repeat or come in any order.
+
+    Only the load's own latest versions are written. They supersede older ones when the table is
+    read, and replace them when it is compacted, so a small load costs little.
     """
-    changes = load.selectExpr(
-        "*",
-        "loaded_at as first_loaded_at",
-        f"int(pmod(order_id div {ids_per_range}, {buckets})) as id_bucket",
-    )
-    table = current_orders_table(load.sparkSession, output)
-    table.upsert(changes, lambda stored, new: current_versions(stored.unionByName(new)))
+    table = _order_versions(load.sparkSession, output)
+    increment = table.next_increment()
+    table.compact(increment)
+    table.append(current_versions(load.selectExpr("*", "loaded_at as first_loaded_at")), increment)
 
 
 def orders_upsert_latest(
@@ -198,13 +198,13 @@ def orders_upsert_latest(
     """
     orders = read_table(spark, data_dir, "platform_orders")
     output = output_folder(spark, output, "orders")
-    table = current_orders_table(spark, output)
-    applied = table.progress.finished()
+    progress = Progress(spark, f"{_order_versions(spark, output).path}/_progress")
+    applied = progress.finished()
     for month, size in sorted(orders.groupBy(month_start("loaded_at")).count().collect()):
         step = f"{month}-{size}-rows"
         if step not in applied:
             start = f"date '{month}'"
             load = orders.where(f"loaded_at >= {start} and loaded_at < add_months({start}, 1)")
             upsert_orders(load, output)
-            table.progress.record(step)
-    return table.read().drop("id_bucket")
+            progress.record(step)
+    return current_orders(spark, output)

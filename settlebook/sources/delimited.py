@@ -59,12 +59,13 @@ def parse_csv_files(files: DataFrame, columns: Mapping[str, str]) -> Load:
 
     `columns` maps the headers to look for, in each file anew, to column names. The header is
     row 1, and empty lines don't count. Absent fields and missing-value tokens are null. A file
-    is rejected for an 'unclosed_quote' or a 'missing_column', and then gives no rows at all.
+    is rejected for an 'unclosed_quote', a 'missing_column' or as 'hidden', and then gives no rows.
     """
     headers = F.lit(list(columns))
     text = F.expr(r"regexp_replace(make_valid_utf8(string(content)), r'\A\x{FEFF}', '') || '\n'")
     reason = """
         case
+            when text is null then 'hidden'
             when aggregate(lines, 0, (n, line) -> n + octet_length(line)) < octet_length(text)
                 then 'unclosed_quote'
             when size(missing) > 0 then 'missing_column'
@@ -89,7 +90,7 @@ def parse_csv_files(files: DataFrame, columns: Mapping[str, str]) -> Load:
         .selectExpr(
             "source_file",
             "reason",
-            "nullif(array_join(missing, ', '), '') as detail",
+            "if(text is null, null, nullif(array_join(missing, ', '), '')) as detail",
             "places",
             "posexplode_outer(if(reason is null, records, null)) as (before, record)",
         )

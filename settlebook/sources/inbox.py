@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import uuid
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.session import concurrently, ship_with_tasks
 from settlebook.sources.sinks import claim, write_table
 from settlebook.sources.storage import SharedPath, new_folder
 from settlebook.sources.tables import existing
+from settlebook.sources.task_files import TaskFolder
 
 ship_with_tasks(__name__)
 
@@ -25,14 +25,18 @@ ANY_FILE_AGE = "36500d"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _NAME_PIECE_LENGTH = 200
 
+# The paths that Spark's readers pass over, and the checksum files that Hadoop puts beside others.
+_HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|\Z))|\._COPYING_(/|\Z)")
+_CHECKSUM = re.compile(r"(^|/)\.[^/]+\.crc\Z")
+
 
 @dataclass(frozen=True)
 class Inbox:
     """A folder whose files are read whole, one row each: `source_file` and `content`.
 
-    `source_file` is the path within the folder. As everywhere in Spark, empty files and those
-    whose name starts with `.` or `_` are not seen, so a delivery can be written under such a
-    name and renamed when it is complete. `escaped_names` is set by `unpack_archive`.
+    `source_file` is the path within the folder. A file whose name starts with `.` or `_` is hidden
+    and has a null `content`, so a delivery can be written under such a name and renamed when it
+    is complete. `escaped_names` is set by `unpack_archive`.
     """
 
     folder: str
@@ -43,17 +47,25 @@ class Inbox:
         return folder if isinstance(folder, cls) else cls(str(folder))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark, spark.read)
+        return self._load(spark, spark.read).union(self.passed_over(spark))
+
+    def passed_over(self, spark: SparkSession) -> DataFrame:
+        """The empty and the hidden files, which Spark's readers never see."""
+        find = partial(_passed_over, SharedPath(spark, self.folder).uri())
+        files = spark.range(1, numPartitions=1).mapInArrow(find, "name string, content binary")
+        return self._named(files, "name")
 
     def watch(self, spark: SparkSession, files_per_increment: int) -> DataFrame:
-        """The files as a stream, in which each name appears once."""
+        """The files that are not `passed_over` as a stream, in which each name appears once."""
         reader = spark.readStream.option("maxFilesPerTrigger", files_per_increment)
         return self._load(spark, reader.option("maxFileAge", ANY_FILE_AGE))
 
     def _load(self, spark: SparkSession, reader) -> DataFrame:
         folder = SharedPath(spark, existing(spark, self.folder)).qualified().rstrip("/")
         files = reader.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
-        name = f"substr(path, {len(folder) + 2})"
+        return self._named(files, f"substr(path, {len(folder) + 2})")
+
+    def _named(self, files: DataFrame, name: str) -> DataFrame:
         if self.escaped_names:
             name = f"url_decode(translate({name}, '/@', ''))"
         return files.selectExpr(f"{name} as source_file", "content")
@@ -81,17 +93,23 @@ def _escaped(name: str) -> str:
     return "@/".join("@" + text[start : start + _NAME_PIECE_LENGTH] for start in starts)
 
 
+def _passed_over(uri: str, trigger: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _ in trigger:
+        found = {
+            name: None if _HIDDEN.search(name) else b""
+            for name, size in TaskFolder(uri).files()
+            if (not size or _HIDDEN.search(name)) and not _CHECKSUM.search(name)
+        }
+        columns = [pa.array(list(found), pa.string()), pa.array(found.values(), pa.binary())]
+        yield pa.record_batch(columns, ["name", "content"])
+
+
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    storage, folder = FileSystem.from_uri(uri)
-    unfinished = f"{folder}/_{uuid.uuid4().hex}"
+    folder = TaskFolder(uri)
     for batch in batches:
         for name, content in zip(*batch.columns):
-            path = f"{folder}/{_escaped(name.as_py())}"
-            if (parent := path.rpartition("/")[0]) != folder:
-                storage.create_dir(parent)
-            with storage.open_output_stream(unfinished, compression=None) as file:
+            with folder.create(_escaped(name.as_py())) as file:
                 file.write(content.as_buffer())
-            storage.move(unfinished, path)
         yield batch.select([0])
 
 

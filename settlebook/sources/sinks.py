@@ -16,6 +16,10 @@ from pyspark.sql.types import StructType
 from settlebook.sources.storage import SharedPath
 from settlebook.sources.tables import column_names
 
+PARTS_PER_MERGE = 8
+
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Create or replace a view that SQL in this session can query, and return it."""
@@ -23,6 +27,15 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def publish_table(rows: DataFrame, name: str) -> DataFrame:
+    """Store `rows` as a catalog table and return it. A table with other columns is not replaced."""
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(name) and spark.table(name).columns != rows.columns:
+        raise FileExistsError(f"the table {name} exists and is not the output of an earlier run")
+    rows.write.saveAsTable(name, "parquet", "overwrite")
+    return spark.table(name if "." in name else f"{spark.catalog.currentDatabase()}.{name}")
+
+
 def claim(spark: SparkSession, path: str) -> None:
     """Reserve `path` for a job's output, which later runs will replace.
 
@@ -37,6 +50,16 @@ def claim(spark: SparkSession, path: str) -> None:
         mark.touch()
 
 
+def claim_empty(spark: SparkSession, path: str) -> None:
+    """`claim` a folder and replace the earlier output in it by nothing."""
+    claim(spark, path)
+    if SharedPath(spark, path).children():
+        nothing = spark.range(0, numPartitions=1).selectExpr("id", "id as part").write
+        options = {"partitionOverwriteMode": "STATIC", _MARK_SUCCESS: "false"}
+        nothing.options(**options).parquet(path, "overwrite", "part")
+    SharedPath(spark, path).make_folder()
+
+
 def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str | int
 ) -> DataFrame:
@@ -166,20 +189,65 @@ class PartitionedTable:
 
 @dataclass(frozen=True)
 class AppendedTable:
-    """A table with one folder per increment, so that a repeated increment replaces itself."""
+    """A table with one folder per increment, so that a repeated increment replaces itself.
+
+    `compact` merges every `PARTS_PER_MERGE` folders of a level into one of the next, through
+    `merge`. So the number of folders, and how often a row is rewritten, grow with the logarithm
+    of the increments. Files are sorted by the date `sort_by`, so a filter on it skips the rest.
+    """
 
     spark: SparkSession
     path: str
     schema: str
-    partition_by: Sequence[str] = ()
+    sort_by: str | None = None
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def append(self, rows: DataFrame, increment: int) -> DataFrame:
         """Store the table's columns of an increment's rows, and return them as read back."""
-        conformed = rows.to(StructType.fromDDL(self.schema))
-        return write_table(conformed, f"{self.path}/increment={increment}", self.partition_by)
+        claim(self.spark, f"{self.path}/level=0")
+        return self._write(rows, 0, increment)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the increments `before` a given one."""
-        SharedPath(self.spark, self.path).make_folder()
-        rows = read_stored(self.spark, self.path, f"{self.schema}, increment bigint")
-        return (rows if before is None else rows.where(f"increment < {before}")).drop("increment")
+        """All rows, or those of the increments `before` the current one."""
+        return self._read([part for part in self._parts() if before is None or part[1] < before])
+
+    def next_increment(self) -> int:
+        """The number after that of the last increment that was stored completely."""
+        return max((last + 1 for _, last in self._parts()), default=0)
+
+    def compact(self, increment: int) -> None:
+        """Merge what is due before `increment` is read or written. Can be repeated after a stop."""
+        level = 0
+        while increment and increment % PARTS_PER_MERGE ** (level + 1) == 0:
+            level += 1
+        if due := [part for part in self._parts() if part[0] < level and part[1] < increment]:
+            claim(self.spark, f"{self.path}/level={level}")
+            self._write(self.merge(self._read(due)), level, increment - 1)
+        for merged in range(level):
+            claim_empty(self.spark, f"{self.path}/level={merged}")
+
+    def _parts(self) -> list[tuple[int, int]]:
+        """The level and last increment of each complete folder that no higher one includes."""
+        parts = []
+        for level in reversed(self._numbers(self.path, "level=")):
+            for last in self._numbers(f"{self.path}/level={level}", "increment="):
+                is_new = not parts or last > parts[-1][1]
+                if is_new and is_complete(self.spark, self._folder(level, last)):
+                    parts.append((level, last))
+        return parts
+
+    def _numbers(self, folder: str, prefix: str) -> list[int]:
+        names = SharedPath(self.spark, folder).children()
+        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+    def _folder(self, level: int, last: int) -> str:
+        return f"{self.path}/level={level}/increment={last}"
+
+    def _read(self, parts: list[tuple[int, int]]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(self._folder(*p) for p in parts))
+
+    def _write(self, rows: DataFrame, level: int, last: int) -> DataFrame:
+        rows = rows.to(StructType.fromDDL(self.schema))
+        if self.sort_by:
+            rows = _clustered(rows, [self.sort_by]).sortWithinPartitions(self.sort_by)
+        return write_table(rows, self._folder(level, last))

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,14 +51,6 @@ class SharedPath:
         """Create an empty marker file unless it exists."""
         self._fs.createNewFile(self._path)
 
-    def rename(self, target: str) -> None:
-        if not self._fs.rename(self._path, SharedPath(self._spark, target)._path):
-            raise OSError(f"could not rename {self.qualified()} to {target}")
-
-    def remove_empty_folder(self) -> None:
-        """Remove this folder; fails if it holds anything."""
-        self._fs.delete(self._path, False)
-
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -99,15 +91,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def working_tables() -> Iterator[None]:
+def working_tables() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Remove the tables that `materialize` writes within the block when the block ends.
 
-    For applications that keep running. Results must be stored or collected inside the block.
+    For loops and for applications that keep running. Results must be stored inside the block, for
+    instance by the function that it yields: a `materialize` whose tables outlive the block.
     """
     written: list[SharedPath] = []
+    outside = copy_context()
     outer = _tables_of_block.set(written)
     try:
-        yield
+        yield lambda rows, label: outside.copy().run(materialize, rows, label)
     finally:
         _tables_of_block.reset(outer)
         for table in written:

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 
 from settlebook.session import ship_with_tasks
 
@@ -35,10 +35,21 @@ class TaskFolder:
         path, unfinished = f"{self._folder}/{name}", f"{self._folder}/.{uuid.uuid4().hex}.part"
         if "/" in name:
             self._storage.create_dir(path.rpartition("/")[0])
-        with self._storage.open_output_stream(unfinished, None, buffer_size=1 << 20) as file:
-            yield file
+        file = self._storage.open_output_stream(unfinished, None, buffer_size=1 << 20)
+        try:
+            with file:
+                yield file
+        except BaseException:
+            self._storage.delete_file(unfinished)
+            raise
         self._storage.move(unfinished, path)
 
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The relative path and the size of each file, also of those in subfolders."""
+        for entry in self._storage.get_file_info(FileSelector(self._folder, recursive=True)):
+            if entry.is_file:
+                yield entry.path.removeprefix(self._folder).lstrip("/"), entry.size
+
     def open(self, name: str) -> pa.NativeFile:
         """A file for reading at any position."""
         return self._storage.open_input_file(f"{self._folder}/{name}")

@@ -12,15 +12,16 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from settlebook.functions.text import null_if_missing
-from settlebook.operators.ordered import occurrence_rank
+from settlebook.operators.ordered import rank_in_few_groups
 from settlebook.session import ship_with_tasks, shuffle_partitions
 from settlebook.sources.inbox import Inbox, Load
-from settlebook.sources.sinks import claim
+from settlebook.sources.sinks import claim_empty
 from settlebook.sources.storage import SharedPath, materialize
-from settlebook.sources.xlsx import MAX_SHEET_ROWS, UNREADABLE, first_sheet, pack_sheet
+from settlebook.sources.task_files import TaskFolder
+from settlebook.sources.xlsx import MAX_SHEET_ROWS, first_sheet, pack_sheet
 
 ship_with_tasks(__name__)
 
@@ -38,7 +39,7 @@ def parse_workbooks(files: DataFrame, columns: Mapping[str, str]) -> Load:
 
     `columns` maps the headers to look for in row 1 to column names. Blank rows before the last
     filled one are kept. Empty cells, errors and missing-value tokens are null. A file is
-    rejected as 'unreadable' or for a 'missing_column', and then gives no rows at all.
+    rejected as 'hidden', as 'unreadable' or for a 'missing_column', and then gives no rows at all.
     """
     sheets = files.select("source_file", "content").mapInArrow(
         partial(_decode_workbooks, list(columns)),
@@ -78,10 +79,16 @@ def _decode_workbooks(
     yield pa.RecordBatch.from_struct_array(pa.array(records, record))
 
 
-def _sheet_records(name: str, content: bytes, headers: list[str]) -> Iterator[tuple]:
+def _sheet_records(name: str, content: bytes | None, headers: list[str]) -> Iterator[tuple]:
+    if content is None:
+        yield name, None, None, "hidden", None
+        return
     try:
         rows = {number: cells for number, cells in first_sheet(content) if cells}
-    except UNREADABLE as error:
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Each decompressor and parser has errors of its own, and no file may stop a load.
         yield name, None, None, "unreadable", ascii(error)
         return
     leftmost = {text: column for column, text in sorted(rows.get(1, {}).items(), reverse=True)}
@@ -109,23 +116,30 @@ def write_workbooks(
     """
     if not 0 < rows_per_file <= MAX_DATA_ROWS or len(columns) > len(ascii_uppercase):
         raise ValueError(f"a workbook takes 1 to {MAX_DATA_ROWS} rows and the columns A to Z")
-    placed = occurrence_rank(rows, partition_by, order).selectExpr(
+    spark, file = rows.sparkSession, [*partition_by, "file_no"]
+    placed = rank_in_few_groups(rows, partition_by, order).selectExpr(
         "*",
         f"int((occurrence - 1) div {rows_per_file} + 1) as file_no",
         f"(occurrence - 1) % {rows_per_file} + 2 as sheet_row",
     )
-    file = [*partition_by, "file_no"]
-    name = _file_name(partition_by).alias("file_name")
-    workbooks = (
-        placed.repartition(shuffle_partitions(rows.sparkSession), *file)
+    firsts = {f"first_{column}": column for column in order}
+    entry = F.struct(
+        *file,
+        *(F.col(column).alias(name) for name, column in firsts.items()),
+        _file_name(partition_by).alias("file_name"),
+    )
+    sheet_rows = (
+        placed.repartition(shuffle_partitions(spark), *file)
         .sortWithinPartitions(*file, "sheet_row")
-        .select(F.when(F.expr("sheet_row = 2"), name), _row_xml(rows, list(columns.values())))
-        .toDF("starts_file", "xml")
-        .mapInArrow(partial(_encode_workbooks, list(columns)), "file_name string, content binary")
+        .select(F.when(F.expr("sheet_row = 2"), entry), _row_xml(rows, list(columns.values())))
+        .toDF("entry", "xml")
     )
-    _store_workbooks(workbooks, folder)
-    firsts = (F.min_by(column, "sheet_row").alias(f"first_{column}") for column in order)
-    return placed.groupBy(*file).agg(F.expr("count(*) as row_count"), *firsts).select("*", name)
+    claim_empty(spark, folder)
+    write = partial(_write_sheets, SharedPath(spark, folder).uri(), list(columns))
+    schema = StructType([sheet_rows.schema["entry"]]).add("row_count", "long")
+    manifest = materialize(sheet_rows.mapInArrow(write, schema), "manifest")
+    SharedPath(spark, f"{folder}/_SUCCESS").touch()
+    return manifest.select("entry.*", "row_count").select(*file, "row_count", *firsts, "file_name")
 
 
 def _file_name(partition_by: Sequence[str]) -> Column:
@@ -162,49 +176,33 @@ def _xml_text(text: str) -> str:
     return text
 
 
-def _encode_workbooks(
-    headers: list[str], batches: Iterator[pa.RecordBatch]
+def _write_sheets(
+    uri: str, headers: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Wrap sorted row elements in workbooks. A row that carries a file name starts a new one."""
+    """Stream sorted row elements into workbooks. A row with a manifest entry starts a new one.
+
+    A workbook gets its name only when it is complete, and a repeated task writes the same names.
+    """
     cells = (
         f'<c r="{letter}1" t="inlineStr"><is><t>{escape(header)}</t></is></c>'
         for letter, header in zip(ascii_uppercase, headers)
     )
     header_row = f'<row r="1">{"".join(cells)}</row>'
 
-    def stretches() -> Iterator[tuple[str, str]]:
-        name = None
-        for batch in batches:
-            names, xml = (column.to_pylist() for column in batch.columns)
-            starts = [at for at, new in enumerate(names) if new or not at]
-            for start, end in zip(starts, [*starts[1:], len(names)]):
-                name = names[start] or name
-                yield name, "".join(xml[start:end])
-
-    for name, parts in groupby(stretches(), key=itemgetter(0)):
-        content = pack_sheet(chain([header_row], map(itemgetter(1), parts)))
-        yield pa.record_batch({"file_name": [name], "content": pa.array([content], pa.binary())})
-
-
-def _store_workbooks(workbooks: DataFrame, folder: str) -> None:
-    """Write each `content` as the file `file_name`.
+    folder, entries, row_counts = TaskFolder(uri), [], []
 
-    Going through Spark's text writer gives the workbooks what tables have: any file system, no
-    trace of failed or repeated tasks, and replacement of the earlier output. That writer passes
-    bytes through and adds a line separator, for which the zero that ends a ZIP file serves. It
-    names files itself, so each then gets its proper name.
-    """
-    spark = workbooks.sparkSession
-    claim(spark, folder)
-    unterminated = "string(substr(content, 1, length(content) - 1))"
-    writer = workbooks.selectExpr(unterminated, "file_name").write.partitionBy("file_name")
-    writer.option("partitionOverwriteMode", "STATIC").mode("overwrite").text(
-        folder, compression="none", lineSep="\0"
-    )
-    for entry in SharedPath(spark, folder).children():
-        if entry.startswith("file_name="):
-            holder = SharedPath(spark, f"{folder}/{entry}")
-            (written,) = holder.children()
-            target = f"{folder}/{entry.removeprefix('file_name=')}"
-            SharedPath(spark, f"{folder}/{entry}/{written}").rename(target)
-            holder.remove_empty_folder()
+    def stretches() -> Iterator[tuple[int, str]]:
+        for batch in batches:
+            opens, xml = batch["entry"].is_valid().to_pylist(), batch["xml"].to_pylist()
+            starts = [at for at, new in enumerate(opens) if new or not at]
+            for start, end in zip(starts, [*starts[1:], len(xml)]):
+                if opens[start]:
+                    entries.append(batch["entry"].take([start]))
+                    row_counts.append(0)
+                row_counts[-1] += end - start
+                yield len(entries) - 1, "".join(xml[start:end])
+
+    for number, parts in groupby(stretches(), key=itemgetter(0)):
+        with folder.create(entries[number][0]["file_name"].as_py()) as file:
+            pack_sheet(chain([header_row], map(itemgetter(1), parts)), file)
+        yield pa.record_batch({"entry": entries[number], "row_count": [row_counts[number]]})

@@ -6,9 +6,9 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -21,18 +21,6 @@ MAX_SHEET_ROWS = 1_048_576
 # A sheet that starts out longer than this might pass 2 GiB, for which it needs ZIP64 headers.
 _PLAIN_ZIP_LENGTH = 2**26
 
-# What the ZIP and XML readers raise on a file that is cut off, encrypted or no workbook.
-UNREADABLE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
-
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _SHEET_ML = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _RELATION = f"{_SCHEMAS}/officeDocument/2006/relationships"
@@ -130,8 +118,8 @@ def _relation(kind: str, target: str) -> str:
     )
 
 
-def pack_sheet(rows: Iterable[str]) -> bytes:
-    """A workbook whose only sheet consists of the given `<row>` elements.
+def pack_sheet(rows: Iterable[str], target: BinaryIO) -> None:
+    """Stream out a workbook whose only sheet consists of the given `<row>` elements.
 
     Characters that XML forbids are written as `_xHHHH_`. The same rows give the same bytes.
     """
@@ -157,8 +145,7 @@ def pack_sheet(rows: Iterable[str]) -> bytes:
         start.append(xml)
         length += len(xml)
 
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
         for name, xml in fixed_parts.items():
             with package.open(name, "w") as part:
                 part.write(f"{_DECLARATION}{xml}".encode())
@@ -168,4 +155,3 @@ def pack_sheet(rows: Iterable[str]) -> bytes:
             for xml in chain(start, rows):
                 sheet.write(_NOT_IN_XML.sub(lambda match: f"_x{ord(match[0]):04X}_", xml).encode())
             sheet.write(b"</sheetData></worksheet>")
-    return content.getvalue()

@@ -2,8 +2,8 @@
 
 A redelivery or a reversal may come at any time, so a state store would have to hold the whole
 history, and all copies of a row in one partition. These jobs use the landed table as their
-memory instead. They read only the months that an increment touches, and copies are merged or
-spread as in any batch job.
+memory instead. They read only the days that an increment touches, shuffle only the rows that may
+share a key with it, and merge or spread copies as any batch job does.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from settlebook.functions.dates import month_start
 from settlebook.session import concurrently
 from settlebook.sources.sinks import AppendedTable, in_partitions, partition_values
 from settlebook.sources.storage import output_folder
@@ -23,17 +22,28 @@ ORDER_COLUMNS = ["order_id", "sold_at", "branch", "payout", "platform"]
 NEEDED_TO_SETTLE = ("sold_at", "payout", "platform")
 LANDED_ORDERS = (
     "order_id bigint, sold_at timestamp_ntz, branch string, payout decimal(18,4), "
-    "platform string, month date"
+    "platform string, sale_date date"
 )
-TRANSFERS = "bank_id bigint, transfer_ref string, posted_on date, total decimal(18,4), month date"
+TRANSFERS = "bank_id bigint, transfer_ref string, posted_on date, total decimal(18,4)"
 REVERSAL_ALERTS = (
     "deposit_id bigint, reversal_id bigint, transfer_ref string, deposited_on date, "
     "reversed_on date, total decimal(18,4)"
 )
+KEY_SLOTS = 1 << 21
+
+
+def near_keys_of(history: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The rows of `history` that have a `key` of `new`, and few others, without shuffling them.
+
+    Keys are hashed into `KEY_SLOTS` slots, which bounds what is broadcast.
+    """
+    slot = F.pmod(F.xxhash64(key), KEY_SLOTS)
+    used = new.select(slot.alias("slot")).distinct()
+    return history.join(F.broadcast(used), slot == F.col("slot"), "left_semi")
 
 
 def landed_orders_table(spark: SparkSession, output: str) -> AppendedTable:
-    return AppendedTable(spark, f"{output}/landed_orders", LANDED_ORDERS, ["month"])
+    return AppendedTable(spark, f"{output}/landed_orders", LANDED_ORDERS, "sale_date")
 
 
 def reversal_alerts_table(spark: SparkSession, output: str) -> AppendedTable:
@@ -52,9 +62,10 @@ def start_order_landing(
     same_order = F.expr(" and ".join(f"new.{c} <=> seen.{c}" for c in ORDER_COLUMNS))
 
     def land(usable: DataFrame, increment: int) -> None:
-        new = usable.select(*ORDER_COLUMNS, month_start("sold_at").alias("month"))
-        months = partition_values(new, "month")
-        seen = in_partitions(landed.read(before=increment), "month", months)
+        new = usable.selectExpr(*ORDER_COLUMNS, "date(sold_at) as sale_date")
+        days = partition_values(new, "sale_date")
+        seen = in_partitions(landed.read(before=increment), "sale_date", days)
+        seen = near_keys_of(seen, new, "order_id")
         unseen = new.distinct().alias("new").join(seen.alias("seen"), same_order, "left_anti")
         landed.append(unseen, increment)
 
@@ -66,7 +77,8 @@ def start_order_landing(
             lambda: quarantine.append(checked.where("reason <> ''"), increment),
         )
 
-    return start_increments(orders, apply, f"{landed.path}_checkpoint", interval)
+    checkpoint = f"{landed.path}_checkpoint"
+    return start_increments(orders, apply, checkpoint, interval, compact=[landed, quarantine])
 
 
 def stream_order_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -74,7 +86,7 @@ def stream_order_dedup(spark: SparkSession, data_dir: str, output: str | None =
     output = output_folder(spark, output, "landed-orders")
     orders = replay_table(spark, data_dir, "platform_orders", output)
     start_order_landing(orders, output).awaitTermination()
-    return landed_orders_table(spark, output).read().drop("month")
+    return landed_orders_table(spark, output).read().drop("sale_date")
 
 
 def find_reversals(deposits: DataFrame, charges: DataFrame, max_days: int) -> DataFrame:
@@ -111,21 +123,20 @@ def start_reversal_alerts(
     """Append a row to `reversal_alerts` as soon as both a deposit and its reversal have come."""
     spark = movements.sparkSession
     alerts = reversal_alerts_table(spark, output)
-    transfers = AppendedTable(spark, f"{output}/transfers", TRANSFERS, ["month"])
-    nearby = f"explode(sequence(-{max_days}, {max_days})) as days"
+    transfers = AppendedTable(spark, f"{output}/transfers", TRANSFERS, "posted_on")
+    nearby = f"explode(sequence(posted_on - {max_days}, posted_on + {max_days})) as day"
 
     def apply(rows: DataFrame, increment: int) -> None:
         usable = rows.where("transfer_ref is not null and posted_on is not null and total <> 0")
-        new = transfers.append(usable.withColumn("month", month_start("posted_on")), increment)
-        days = new.select("posted_on").distinct().selectExpr("posted_on", nearby)
-        months = partition_values(
-            days.withColumn("month", month_start("posted_on + days")), "month"
-        )
-        earlier = in_partitions(transfers.read(before=increment), "month", months)
+        new = transfers.append(usable, increment)
+        days = partition_values(new.select("posted_on").distinct().selectExpr(nearby), "day")
+        earlier = in_partitions(transfers.read(before=increment), "posted_on", days)
+        earlier = near_keys_of(earlier, new, "transfer_ref")
         found = find_reversals(new, new.union(earlier), max_days)
         alerts.append(found.union(find_reversals(earlier, new, max_days)), increment)
 
-    return start_increments(movements, apply, f"{alerts.path}_checkpoint", interval)
+    checkpoint = f"{alerts.path}_checkpoint"
+    return start_increments(movements, apply, checkpoint, interval, compact=[transfers, alerts])
 
 
 def stream_reversal_alerts(

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from settlebook.session import configured
 from settlebook.sources.inbox import ANY_FILE_AGE
-from settlebook.sources.sinks import is_complete, write_table
+from settlebook.sources.sinks import AppendedTable, is_complete, write_table
 from settlebook.sources.storage import SharedPath
 from settlebook.sources.tables import SCHEMAS, read_table
 
@@ -50,13 +50,21 @@ def start_increments(
     checkpoint: str,
     interval: str | None,
     mode: str = "append",
+    compact: Sequence[AppendedTable] = (),
 ) -> StreamingQuery:
     """Call `apply(rows, number)` for each increment; after a stop, again for the unfinished one.
 
     With an `interval` such as '5 minutes' the query keeps running. Without, it ends once it has
     processed what is there. Its state is kept on disk, unless the session chose another store.
+    The tables in `compact` get their earlier increments merged as the stream goes on.
     """
+
+    def step(rows: DataFrame, increment: int) -> None:
+        for table in compact:
+            table.compact(increment)
+        apply(rows, increment)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply).outputMode(mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(step).outputMode(mode).trigger(**trigger)
     with configured(stream.sparkSession, {_STATE_STORE: _ON_DISK}):
         return writer.start(checkpointLocation=checkpoint)

@@ -40,13 +40,11 @@ def start_reconciliation(
     """
     spark = books.bank.sparkSession
     vouchers = vouchers_table(spark, output)
-    deposits = AppendedTable(spark, f"{output}/deposits", DEPOSITS)
-    parts = AppendedTable(spark, f"{output}/batch_parts", BATCH_PARTS)
+    deposits = AppendedTable(spark, f"{output}/deposits", DEPOSITS, "pay_date")
+    parts = AppendedTable(spark, f"{output}/batch_parts", BATCH_PARTS, "pay_date")
 
     def land(table: AppendedTable, rows: DataFrame, increment: int) -> list:
-        """Store rows by date, so that reading a few dates skips the rest; return the dates."""
-        by_date = rows.hint("rebalance", "pay_date").sortWithinPartitions("pay_date")
-        return partition_values(table.append(by_date, increment), "pay_date")
+        return partition_values(table.append(rows, increment), "pay_date")
 
     def batches(sales: DataFrame) -> DataFrame:
         totals = payouts.batch_totals(sales, settings)
@@ -73,7 +71,8 @@ def start_reconciliation(
     both = books.bank.select("bank_id", "posted_on", "total", "platform").unionByName(
         books.orders.drop("loaded_at"), allowMissingColumns=True
     )
-    return start_increments(both, apply, f"{vouchers.path}_checkpoint", interval)
+    checkpoint = f"{vouchers.path}_checkpoint"
+    return start_increments(both, apply, checkpoint, interval, compact=[deposits, parts])
 
 
 def stream_settlement_vouchers(

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from settlebook.config import MARCH_CLOSE, Settings
 from settlebook.operators.payments import load_catalog, load_payments, payments_report
 from settlebook.session import concurrently
-from settlebook.sources.inbox import unpack_archive
+from settlebook.sources.inbox import Inbox, unpack_archive
 from settlebook.sources.sinks import AppendedTable
 from settlebook.sources.storage import output_folder, working_tables
 from settlebook.sources.tables import read_tables
@@ -26,30 +26,34 @@ def report_table(spark: SparkSession, output: str) -> AppendedTable:
 
 
 def start_workbook_report(
-    workbooks: DataFrame,
+    inbox: Inbox,
     catalog: DataFrame,
     settings: Settings,
     output: str,
     interval: str | None = None,
+    files_per_increment: int = 10_000,
 ) -> StreamingQuery:
-    """Append the payments of each file from `Inbox.watch` to `inbox_report`, exactly once.
+    """Append the payments of each file that arrives in `inbox` to `inbox_report`, exactly once.
 
-    Unusable files are listed in `inbox_rejected` and don't stop the stream.
+    Unusable, empty and hidden files are listed once in `inbox_rejected` and don't stop the stream.
     """
-    spark = workbooks.sparkSession
+    spark = catalog.sparkSession
     report = report_table(spark, output)
     rejected = AppendedTable(spark, f"{output}/inbox_rejected", REJECTED)
 
     def apply(files: DataFrame, increment: int) -> None:
+        listed = rejected.read(before=increment)
+        unlisted = inbox.passed_over(files.sparkSession).join(listed, "source_file", "left_anti")
         with working_tables():
-            load = load_payments(files)
+            load = load_payments(files.union(unlisted))
             concurrently(
                 spark,
                 lambda: report.append(payments_report(load.rows, catalog, settings), increment),
                 lambda: rejected.append(load.rejected, increment),
             )
 
-    return start_increments(workbooks, apply, f"{report.path}_checkpoint", interval)
+    workbooks, checkpoint = inbox.watch(spark, files_per_increment), f"{report.path}_checkpoint"
+    return start_increments(workbooks, apply, checkpoint, interval, compact=[report, rejected])
 
 
 def stream_workbook_inbox(
@@ -64,6 +68,6 @@ def stream_workbook_inbox(
         archive.count,
         lambda: load_catalog(catalog_files).store(f"{output}/raw_catalog"),
     )
-    workbooks = inbox.watch(spark, backfill_step(files))
-    start_workbook_report(workbooks, catalog, settings, output).awaitTermination()
+    stream = start_workbook_report(inbox, catalog, settings, output, None, backfill_step(files))
+    stream.awaitTermination()
     return report_table(spark, output).read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import logging
 import math
 import zipfile
@@ -15,12 +16,14 @@ from settlebook.config import Settings
 from settlebook.operators.payments import REPORT_HEADERS
 from settlebook.plain_sql import plain_sql
 from settlebook.plans import payment_files
+from settlebook.sources import workbooks
 from settlebook.sources.delimited import read_delimited
-from settlebook.sources.inbox import unpack_archive
+from settlebook.sources.inbox import Inbox, unpack_archive
 from settlebook.sources.tables import InputError
+from settlebook.sources.task_files import arrow_uri
 from settlebook.sources.workbooks import read_workbooks
 from settlebook.sources.xlsx import first_sheet, pack_sheet
-from settlebook.streaming.workbooks import stream_workbook_inbox
+from settlebook.streaming.workbooks import start_workbook_report, stream_workbook_inbox
 from tests.spreadsheets import (
     catalog_in,
     payment_workbook,
@@ -106,9 +109,40 @@ def test_every_kind_of_cell_and_unusable_workbook(spark, tmp_path):
     }
 
 
+def test_every_delivered_file_is_accounted_for_in_batch_and_stream(spark, tmp_path):
+    # The packed file is deliberately damaged for the test.
+    packed, inbox = io.BytesIO(), tmp_path / "in"
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_LZMA) as package:
+        package.writestr("_rels/.rels", "<a/>" * 500)
+    good = payment_workbook(("1", "a", "2"))
+    files = {
+        "good.xlsx": (good, None),
+        "empty.xlsx": (b"", "unreadable"),
+        "lzma.xlsx": (packed.getvalue()[:50] + b"\xff" * 9 + packed.getvalue()[59:], "unreadable"),
+        "_marzo.xlsx": (good, "hidden"),
+        ".old/abril.xlsx": (good, "hidden"),
+    }
+    (inbox / ".old").mkdir(parents=True)
+    for name, (content, _) in files.items():
+        (inbox / name).write_bytes(content)
+
+    assert payment_files.load_workbook_folder(spark, inbox, str(tmp_path)).count() == 1
+    catalog, output = frame(spark, [], "payment_catalog"), str(tmp_path)
+    start_workbook_report(Inbox.at(inbox), catalog, Settings(), output, None, 2).awaitTermination()
+    expected = [(name, reason) for name, (_, reason) in files.items() if reason]
+    for table in ("raw_payments_rejected", "inbox_rejected"):
+        rejected = spark.read.parquet(f"{output}/{table}")
+        assert_same_rows(rejected.select("source_file", "reason"), expected)
+
+
+def test_schemes_that_only_hadoop_knows_are_translated():
+    assert arrow_uri("s3a://bucket/in%20box") == "s3://bucket/in%20box"
+    assert arrow_uri("hdfs://host:8020/in") == "hdfs://host:8020/in"
+
+
 def test_every_kind_of_csv_record_and_unusable_file(spark, tmp_path):
     long_text = 'x"\n,' * 50_000
-    # The last four are deliberately broken for the test.
+    # The last five are deliberately broken for the test.
     files = {
         "a.csv": '\N{BOM}\r\n"Categoria",Nota,Id\r\n"a, ""b""\r\nc",,1\r\n\r\n 5" ,x,7.0,extra\r\n'
         '"NA",,"-2"\nshort\n""\n,, 3',
@@ -118,6 +152,7 @@ def test_every_kind_of_csv_record_and_unusable_file(spark, tmp_path):
         "semicolons.csv": "Id;Categoria\n1;renta\n",
         "spaced.csv": "Id, Categoria\n1,renta\n",
         "lines.csv": "\n\n",
+        "empty.csv": "",
     }
     tables = write_inputs(tmp_path, catalog_files=[(n, LOADED, text) for n, text in files.items()])
     loaded = payment_files.catalog_files_load(spark, tables, tmp_path)
@@ -129,7 +164,8 @@ def test_every_kind_of_csv_record_and_unusable_file(spark, tmp_path):
     rejected = spark.read.parquet(f"{tmp_path}/raw_catalog_rejected")
     assert dict(rows_of(rejected, "source_file", "reason")) == {
         "open.csv": "unclosed_quote",
-        **dict.fromkeys(["semicolons.csv", "spaced.csv", "lines.csv"], "missing_column"),
+        **dict.fromkeys(["semicolons.csv", "spaced.csv"], "missing_column"),
+        **dict.fromkeys(["lines.csv", "empty.csv"], "missing_column"),
     }
 
 
@@ -205,10 +241,34 @@ def test_export_round_trips_and_leaves_no_stale_file(spark, tmp_path):
     )
 
 
+def test_export_that_is_stopped_and_run_again_leaves_only_whole_files(spark, tmp_path):
+    payments = [("a.xlsx", n, n, f"pago {n}", "1") for n in range(12)]
+    tables = write_inputs(tmp_path / "tables", payments=payments)
+
+    def stopping(rows, target):
+        rows = list(rows)
+        if "pago 7" in rows[-1]:
+            target.write(b"half a workbook")
+            raise OSError("stopped by the test")
+        pack_sheet(rows, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
+        patch.setattr(workbooks, "pack_sheet", stopping)
+        payment_files.report_workbooks_export(spark, tables, output=tmp_path, rows_per_file=1)
+    assert all(len(exported_rows(path)) == 1 for path in tmp_path.glob("workbooks/*.xlsx"))
+    assert not (tmp_path / "workbooks" / "_SUCCESS").exists()
+
+    manifest = payment_files.report_workbooks_export(spark, tables, output=tmp_path, rows_per_file=5)
+    written = sorted(tmp_path.glob("workbooks/[!._]*"))
+    assert_same_rows(manifest.select("file_name"), [(path.name,) for path in written])
+    assert [row[0] for path in written for row in exported_rows(path)] == list(range(12))
+
+
 def test_a_very_long_sheet_is_packed_whole():
     text = "x" * 30_000
-    content = pack_sheet(text_row(number, text) for number in range(1, 3001))
-    assert list(first_sheet(content)) == [(number, {1: text}) for number in range(1, 3001)]
+    content = io.BytesIO()
+    pack_sheet((text_row(number, text) for number in range(1, 3001)), content)
+    assert list(first_sheet(content.getvalue())) == [(n, {1: text}) for n in range(1, 3001)]
 
 
 def test_whole_job_from_folders(spark, tmp_path, caplog):

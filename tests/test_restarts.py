@@ -15,7 +15,8 @@ from settlebook import Books
 from settlebook.config import MARCH_CLOSE
 from settlebook.jobs import all_jobs
 from settlebook.operators.ordered import MAX_GROUP_ROWS
-from settlebook.plans.upkeep import refresh_journal, upsert_orders
+from settlebook.plans.upkeep import current_orders, refresh_journal, upsert_orders
+from settlebook.sources import sinks
 from settlebook.sources.sinks import (
     AppendedTable,
     PartitionedTable,
@@ -24,7 +25,7 @@ from settlebook.sources.sinks import (
     partition_values,
 )
 from settlebook.sources.tables import SCHEMAS, read_table
-from settlebook.streaming.landing import landed_orders_table, start_order_landing
+from settlebook.streaming.landing import landed_orders_table, near_keys_of, start_order_landing
 from settlebook.streaming.runner import watch_table
 from settlebook.streaming.vouchers import start_reconciliation, vouchers_table
 from tests.support import (
@@ -70,7 +71,6 @@ def lose_partitions(table: PartitionedTable, rows) -> None:
     [
         ("journal_incremental_refresh", 1),
         ("voucher_history_roll", 2),
-        ("orders_upsert_latest", 2),
         ("stream_deposit_totals", 2),
         ("stream_expected_payouts", 2),
         ("stream_settlement_vouchers", 3),
@@ -83,14 +83,52 @@ def test_restart_after_a_stop_in_mid_overwrite(spark, awkward_dir, tmp_path, nam
     assert_agrees_with_sql(job(spark, awkward_dir, output=tmp_path), name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["stream_order_dedup", "stream_reversal_alerts"])
-def test_restart_after_a_stop_before_the_checkpoint(spark, awkward_dir, tmp_path, name):
+@pytest.mark.parametrize(
+    "name, call",
+    [("stream_order_dedup", 4), ("stream_reversal_alerts", 4), ("orders_upsert_latest", 2)],
+)
+def test_restart_after_a_stop_before_the_checkpoint(
+    spark, awkward_dir, tmp_path, monkeypatch, name, call
+):
+    monkeypatch.setattr(sinks, "PARTS_PER_MERGE", 2)
     job = all_jobs()[name]
-    with stopped_at(AppendedTable, "append", 4):
+    with stopped_at(AppendedTable, "append", call):
         job(spark, awkward_dir, output=tmp_path)
     assert_agrees_with_sql(job(spark, awkward_dir, output=tmp_path), name, awkward_dir)
 
 
+def test_compaction_keeps_folders_few_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "PARTS_PER_MERGE", 2)
+    table = AppendedTable(spark, str(tmp_path), "id bigint")
+    for increment in range(7):
+        if increment == 4:
+            with stopped_at(AppendedTable, "_write", 1):
+                table.compact(increment)
+            assert_same_rows(table.read(), [(n,) for n in range(increment)])
+        for _ in range(2):
+            table.compact(increment)
+            assert_same_rows(table.read(before=increment), [(n,) for n in range(increment)])
+            table.append(spark.range(increment, increment + 1), increment)
+    assert_same_rows(table.read(), [(n,) for n in range(7)])
+    assert len(list(tmp_path.glob("level=*/increment=*"))) == 3
+
+
+def test_a_small_load_rewrites_no_stored_order(spark, awkward_dir, tmp_path):
+    upsert_orders(read_table(spark, awkward_dir, "platform_orders"), str(tmp_path))
+    history = set(tmp_path.rglob("*.parquet"))
+    correction = sale(1, "01-09", "Sur", 5, loaded_at=datetime(2030, 1, 1))
+    upsert_orders(frame(spark, [correction], "platform_orders"), str(tmp_path))
+    now = set(tmp_path.rglob("*.parquet"))
+    assert history < now and sum(pq.read_metadata(path).num_rows for path in now - history) == 1
+    assert rows_of(current_orders(spark, str(tmp_path)).where("order_id = 1"))[0][:6] == correction
+
+
+def test_unrelated_history_is_dropped_before_any_shuffle(spark):
+    related = near_keys_of(spark.range(100_000), spark.range(5, 8), "id")
+    assert {5, 6, 7} <= {row.id for row in related.collect()} and related.count() < 10
+    assert related.rdd.getNumPartitions() == spark.range(100_000).rdd.getNumPartitions()
+
+
 @contextmanager
 def losing_shuffle_output(spark, times: int) -> Iterator[None]:
     """Make Spark forget all shuffle output twice a second, as it does when an executor is lost."""
@@ -168,8 +206,8 @@ def test_refresh_notices_backdated_loads_and_master_changes(spark, tmp_path):
 def test_order_loads_may_repeat_and_come_in_any_order(spark, awkward_dir, tmp_path):
     orders = read_table(spark, awkward_dir, "platform_orders")
     for month in (3, 1, 3, 2):
-        upsert_orders(orders.where(f"month(loaded_at) = {month}"), str(tmp_path), 100, 4)
-    stored = spark.read.parquet(f"{tmp_path}/current_orders").drop("id_bucket")
+        upsert_orders(orders.where(f"month(loaded_at) = {month}"), str(tmp_path))
+    stored = current_orders(spark, str(tmp_path))
     assert_agrees_with_sql(stored, "orders_upsert_latest", awkward_dir)
 
 
@@ -188,7 +226,7 @@ def test_redeliveries_are_dropped_and_corrections_kept(spark, tmp_path):
         deliver(tmp_path, "platform_orders", *delivery)
         orders = watch_table(spark, f"{tmp_path}/platform_orders", "platform_orders", 1)
         start_order_landing(orders, str(tmp_path)).awaitTermination()
-    landed = landed_orders_table(spark, str(tmp_path)).read().drop("month")
+    landed = landed_orders_table(spark, str(tmp_path)).read().drop("sale_date")
     assert_same_rows(landed, [first[:5], corrected[:5]])
     quarantine = spark.read.parquet(f"{tmp_path}/order_quarantine")
     assert rows_of(quarantine, "order_id", "reason") == [(2, "null_sold_at, null_payout")]
