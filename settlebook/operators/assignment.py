@@ -4,7 +4,8 @@ On a line, some best pairing never crosses: once it is known which rows take par
 deposit by amount goes with the k-th expectation. And rows of equal amount are interchangeable.
 So only *how many* rows of each amount take part has to be decided, from the day's histogram of
 amounts. Spark builds the histogram and ranks and joins the rows; no task sees a day's rows.
-A histogram has at most one entry per cent of the day's range of amounts, and takes one sweep.
+It is cut into stretches between which no pair is allowed, and each is solved apart in one sweep.
+A stretch has at most one entry per cent of its range of amounts.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ _QUOTA_SCHEMA = pa.schema(
     {
         "platform": pa.string(),
         "pay_date": pa.date32(),
+        "stretch": pa.int64(),
         **dict.fromkeys(["cents", "paid", "paid_before", "owed", "owed_before"], pa.int64()),
     }
 )
@@ -53,8 +55,9 @@ def match_optimally(deposits: DataFrame, expected: DataFrame, band: Band) -> Dat
         .agg(F.expr("sum(paid) as paid"), F.expr("sum(owed) as owed"))
     )
     reach = band.tolerance
-    quotas = histogram.groupBy(*DAY).applyInArrow(
-        lambda day: _quotas(day, reach), from_arrow_schema(_QUOTA_SCHEMA)
+    stretches = with_stretch(materialize(histogram, "histogram"), reach).groupBy(*DAY, "stretch")
+    quotas = stretches.applyInArrow(
+        lambda stretch: _quotas(stretch, reach), from_arrow_schema(_QUOTA_SCHEMA)
     )
     quotas, paid, owed = concurrently(
         deposits.sparkSession,
@@ -65,7 +68,8 @@ def match_optimally(deposits: DataFrame, expected: DataFrame, band: Band) -> Dat
 
     def chosen(ranked: DataFrame, side: str, columns: list[str]) -> DataFrame:
         within_quota = ranked.join(quotas, level).where(f"occurrence <= {side}")
-        return within_quota.selectExpr(*columns, f"{side}_before + occurrence as position")
+        position = f"struct(stretch, {side}_before + occurrence as turn) as position"
+        return within_quota.selectExpr(*columns, position)
 
     pairs = chosen(paid, "paid", deposits.columns).join(
         chosen(owed, "owed", expected.columns), [*DAY, "position"]
@@ -73,11 +77,34 @@ def match_optimally(deposits: DataFrame, expected: DataFrame, band: Band) -> Dat
     return pairs.drop("position")
 
 
+def with_stretch(histogram: DataFrame, reach: int) -> DataFrame:
+    """Number each day's stretches of amounts, so that no allowed pair lies in two of them.
+
+    Cuts are sought at the edges of cells just wider than `reach`. The window thus sees a row per
+    cell rather than per amount, and every gap that no pair can span holds such an edge.
+    """
+    histogram = histogram.withColumn("cell", F.expr(f"cents - pmod(cents, {reach + 1})"))
+    ends = (
+        F.expr(f"{end}(cents) filter (where {side} > 0) as {end}_{side}")
+        for end in ("min", "max")
+        for side in ("paid", "owed")
+    )
+    along = f"over (partition by {', '.join(DAY)} order by cell)"
+    gap = f"least(min_paid - lag(max_owed) {along}, min_owed - lag(max_paid) {along}) as gap"
+    cells = (
+        histogram.groupBy(*DAY, "cell")
+        .agg(*ends)
+        .selectExpr(*DAY, "cell", gap)
+        .selectExpr(*DAY, "cell", f"count_if(gap is null or gap > {reach}) {along} as stretch")
+    )
+    return histogram.join(cells, [*DAY, "cell"]).drop("cell")
+
+
 def _quotas(histogram: pa.Table, reach: int) -> pa.Table:
     """Per amount and side, how many rows take part, and how many of lower amounts do."""
     histogram = histogram.sort_by("cents")
     counts = (histogram[name].to_numpy() for name in ("cents", "paid", "owed"))
-    columns = {name: histogram[name] for name in (*DAY, "cents")}
+    columns = {name: histogram[name] for name in (*DAY, "stretch", "cents")}
     for side, used in zip(("paid", "owed"), rows_to_pair(*counts, reach)):
         columns |= {side: used, f"{side}_before": np.cumsum(used) - used}
     return pa.table(columns).cast(_QUOTA_SCHEMA)

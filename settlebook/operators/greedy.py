@@ -4,7 +4,8 @@ Repeating the nearest stage as Spark jobs could take as many passes as there are
 in which each is the other's first choice may be taken at any time without changing the end
 result. So a task can take pair after pair within a block of neighbouring amounts, as long as it
 leaves alone whatever could depend on rows outside. A day that fits one block is finished at
-once; otherwise the undecided rest is cut into new blocks.
+once; otherwise the undecided rest is cut into new blocks. Between passes, amounts that prefer each
+other to all others pair their rows in bulk, so a hot amount takes no more passes than a rare one.
 """
 
 from __future__ import annotations
@@ -23,17 +24,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from settlebook.functions.money import cents, from_cents
-from settlebook.operators.closest import Band, mutually_closest
+from settlebook.operators.closest import Band, mutually_closest, neighbouring_levels
 from settlebook.operators.ordered import (
     first_per_group,
     has_hot_group,
     max_group_rows,
     occurrence_rank,
+    pair_in_order,
     running_totals,
 )
 from settlebook.operators.period import DAY
 from settlebook.session import ship_with_tasks
-from settlebook.sources.storage import materialize
+from settlebook.sources.storage import materialize, working_tables
 
 ship_with_tasks(__name__)
 
@@ -67,30 +69,32 @@ def match_until_stable(deposits: DataFrame, expected: DataFrame, band: Band) ->
     items = deposits.select(*DAY, "bank_id", cents("bank_amount").alias("bank_cents"))
     items = items.unionByName(keyed.select(*offer).distinct(), allowMissingColumns=True)
 
-    reach, found = band.tolerance, []
+    items, reach, found = materialize(items, "unpaired"), band.tolerance, []
     for attempt in itertools.count():
-        blocks, waiting = _cut_into_blocks(materialize(items, "unpaired"), attempt)
-        settled = blocks.groupBy(*DAY, "block").applyInArrow(
-            lambda rows: _settle_block(rows, reach), from_arrow_schema(_ROW_SCHEMA)
-        )
-        settled = materialize(settled.unionByName(waiting), "settled")
-        found.append(settled.where(_IS_PAIR))
-        undecided = settled.where(f"not ({_IS_PAIR})")
-        if undecided.isEmpty():
-            break
-        # One pass over all blocks at once decides at least the closest pair of every day.
-        across = materialize(_mutual_pairs(undecided, band), "settled-across")
-        if across.isEmpty():
-            break
-        found.append(across)
-        items = undecided.join(across, "bank_id", "left_anti")
-        items = items.join(across, [*DAY, "trace_key"], "left_anti")
+        with working_tables() as keep:
+            blocks, waiting = _cut_into_blocks(items, attempt)
+            settled = blocks.groupBy(*DAY, "block").applyInArrow(
+                lambda rows: _settle_block(rows, reach), from_arrow_schema(_ROW_SCHEMA)
+            )
+            settled = materialize(settled.unionByName(waiting), "settled")
+            found.append(keep(settled.where(_IS_PAIR), "settled-in-blocks"))
+            undecided = settled.where(f"not ({_IS_PAIR})")
+            if undecided.isEmpty():
+                break
+            # One pass over all blocks at once decides at least the closest pair of every day.
+            across = _mutual_pairs(undecided, band).union(_bulk_pairs(undecided, band))
+            across = keep(across.distinct(), "settled-across")
+            if across.isEmpty():
+                break
+            found.append(across)
+            items = undecided.join(across, "bank_id", "left_anti")
+            items = keep(items.join(across, [*DAY, "trace_key"], "left_anti"), "unpaired")
 
     pairs = reduce(DataFrame.unionByName, found).join(offers, offer)
     return pairs.select(*expected.columns, "bank_id", from_cents("bank_cents").alias("bank_amount"))
 
 
-def _mutual_pairs(items: DataFrame, band: Band) -> DataFrame:
+def _sides(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     deposits = items.where("bank_id is not null").select(
         *DAY, "bank_id", from_cents("bank_cents").alias("bank_amount")
     )
@@ -99,11 +103,58 @@ def _mutual_pairs(items: DataFrame, band: Band) -> DataFrame:
         .selectExpr(*DAY, "trace_key as trace", "expected_cents", "0 as branch_id", "'' as segment")
         .withColumn("expected_amount", from_cents("expected_cents"))
     )
-    pairs = mutually_closest(deposits, expected, band)
+    return deposits, expected
+
+
+def _mutual_pairs(items: DataFrame, band: Band) -> DataFrame:
+    pairs = mutually_closest(*_sides(items), band)
     named = {"bank_cents": cents("bank_amount"), "trace_key": F.col("trace")}
     return pairs.withColumns(named).select(*DAY, *_ITEM)
 
 
+def _bulk_pairs(items: DataFrame, band: Band) -> DataFrame:
+    """The pairs within each star: an amount and its nearest ones, if it alone is nearest to them.
+
+    In a star the k-th deposit goes with the k-th trace, up to the first trace that has another
+    amount with a choice as good.
+    """
+    paid, owed = ([*DAY, column] for column in ("bank_cents", "expected_cents"))
+    at_paid, at_owed, of_trace = (
+        f"over (partition by {', '.join(keys)})" for keys in (paid, owed, [*DAY, "trace_key"])
+    )
+    star = f"""
+        case
+            when not (paid_best and owed_best) then null
+            when every(not paid_best or owed_sole) {at_paid} then 2 * bank_cents
+            when every(not owed_best or paid_sole) {at_owed} then 2 * expected_cents + 1
+        end as star"""
+    links = (
+        neighbouring_levels(*_sides(items), band)
+        .select(*paid, "expected_cents", "gap")
+        .distinct()
+        .withColumn("paid_best", F.expr(f"gap = min(gap) {at_paid}"))
+        .withColumn("paid_sole", F.expr(f"paid_best and count_if(paid_best) {at_paid} = 1"))
+        .withColumn("owed_best", F.expr(f"gap = min(gap) {at_owed}"))
+        .withColumn("owed_sole", F.expr(f"owed_best and count_if(owed_best) {at_owed} = 1"))
+        .selectExpr(*paid, "expected_cents", "gap", star)
+    )
+    links = materialize(links, "links")
+    choices = links.groupBy(*owed).agg(F.expr("min(gap) as gap"), F.expr("max(star) as star"))
+    traces = (
+        items.select(*owed, "trace_key")
+        .join(materialize(choices, "choices"), owed)
+        .withColumn("best", F.expr(f"gap = min(gap) {of_trace}"))
+        .withColumn("sure", F.expr(f"best and count_if(best) {of_trace} = 1"))
+    )
+    traces, in_star = materialize(traces.where("star is not null"), "traces"), [*DAY, "star"]
+    stops = traces.where("not sure").groupBy(*in_star).agg(F.expr("min(trace_key) as stop"))
+    traces = traces.join(materialize(stops, "stops"), in_star, "left")
+    traces = traces.where("stop is null or trace_key < stop").select(*owed, "star", "trace_key")
+    stars = materialize(links.where("star is not null").select(*paid, "star").distinct(), "stars")
+    deposits = items.select(*paid, "bank_id").join(stars, paid)
+    return pair_in_order(deposits, traces, in_star, ["bank_id"], ["trace_key"]).select(*DAY, *_ITEM)
+
+
 def _cut_into_blocks(items: DataFrame, attempt: int) -> tuple[DataFrame, DataFrame]:
     """The rows that enter this pass, each with its `block`, and those that wait for a later one.
 

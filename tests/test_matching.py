@@ -12,11 +12,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from settlebook.operators.assignment import match_optimally, rows_to_pair
+from settlebook.operators import greedy
+from settlebook.operators.assignment import match_optimally, rows_to_pair, with_stretch
 from settlebook.operators.closest import Band, mutually_closest
 from settlebook.operators.greedy import match_until_stable
 from settlebook.operators.leftovers import closest_payouts
 from settlebook.operators.matching import match_exact
+from settlebook.operators.ordered import MAX_GROUP_ROWS
 from tests.support import PLATFORM, assert_same_rows, day, frame, nulls_first, rows_of
 
 DEPOSITS = "platform string, pay_date date, bank_id bigint, bank_amount decimal(18,2)"
@@ -95,6 +97,22 @@ def test_until_stable_unwinds_a_long_chain_of_second_choices(spark):
     assert_same_rows(pairs, [(n, str(n)) for n in range(size)])
 
 
+@pytest.mark.parametrize("size", [2_000, 20_000])
+def test_until_stable_settles_hot_amounts_in_two_passes_at_any_size(spark, monkeypatch, size):
+    passes, cut = [], greedy._cut_into_blocks
+    monkeypatch.setattr(greedy, "_cut_into_blocks", lambda *a: passes.append(a) or cut(*a))
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS, "100")
+    # On the second day, the payouts are equally near on both sides of the deposits.
+    owed = [(day("01-02"), 105)] * size + [(day("01-03"), 95), (day("01-03"), 105)] * (size // 2)
+    deposits = [(PLATFORM, when, n, Decimal(100)) for n, (when, _) in enumerate(owed)]
+    expected = [(PLATFORM, w, f"{n:05}", Decimal(a), None, None) for n, (w, a) in enumerate(owed)]
+    sides = frame(session, deposits, DEPOSITS), frame(session, expected, EXPECTED)
+    pairs = match_until_stable(*sides, Band(0, 80_000)).select("bank_id", "trace")
+    assert_same_rows(pairs, [(n, f"{n:05}") for n in range(2 * size)])
+    assert len(passes) <= 2
+
+
 def test_exact_pairs_the_kth_with_the_kth(spark, any_group_size):
     deposits, expected = random_days(3, 4, Band(0, 0), most=400)
     waiting = defaultdict(list)
@@ -149,6 +167,14 @@ def test_rows_to_pair_is_optimal(paid, owed, reach):
     assert (len(gaps), gaps.sum()) == best_pairing(paid, owed, reach)
 
 
+def test_a_day_is_cut_where_no_allowed_pair_crosses(spark):
+    levels = [(-5, 1, 0), (5, 0, 1), (15, 1, 0), (26, 0, 1), (35, 0, 1), (90, 1, 1)]
+    schema = "platform string, pay_date date, cents long, paid long, owed long"
+    histogram = frame(spark, [(PLATFORM, day("01-02"), *level) for level in levels], schema)
+    stretches = with_stretch(histogram, 10).select("cents", "stretch")
+    assert_same_rows(stretches, [(-5, 1), (5, 1), (15, 1), (26, 2), (35, 3), (90, 4)])
+
+
 def test_optimal_pairs_are_valid_and_best(spark, any_group_size):
     band = Band(0, 80_000)
     deposits, expected = random_days(5, 80, band, most=7)
