@@ -10,6 +10,7 @@ from dataclasses import fields, replace
 from datetime import date
 from decimal import Decimal, InvalidOperation
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.config import Settings
@@ -17,6 +18,7 @@ from settlebook.jobs import all_jobs
 from settlebook.plans.payment_files import run_payments_report
 from settlebook.session import build_session
 from settlebook.sources.sinks import write_table
+from settlebook.sources.tables import STORED_AS
 
 _FOLDERS = {
     "data_dir": ("--tables", "folder of the input tables, or catalog:<database>"),
@@ -63,6 +65,14 @@ def build_parser() -> argparse.ArgumentParser:
             required="output" in parameters and parameters["output"].default is not None,
             help="folder to write into; without it, the first rows are shown",
         )
+        command.add_argument(
+            "--stored-as",
+            nargs="+",
+            default=[],
+            metavar="TABLE[.COLUMN]=NAME",
+            type=lambda text: text.split("=", 1),
+            help="your own names of input tables and columns",
+        )
         for parameter in parameters.values():
             if parameter.name in _FOLDERS:
                 flag, purpose = _FOLDERS[parameter.name]
@@ -93,7 +103,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("settlebook").setLevel(logging.INFO)
     try:
-        result = run_job(build_session(), options.job, vars(options))
+        names = {STORED_AS + declared: name for declared, name in options.stored_as}
+        result = run_job(build_session(conf=names), options.job, vars(options))
+    except AnalysisException as error:
+        parser.exit(1, f"{parser.prog}: {error.getMessage()}\n")
     except (ValueError, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if options.output:

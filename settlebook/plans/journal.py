@@ -13,7 +13,7 @@ from settlebook.functions.money import money_sum
 from settlebook.operators.journal import CREDIT, DEBIT, account_problems
 from settlebook.operators.period import DAY
 from settlebook.reconciliation import Reconciliation
-from settlebook.sources.sinks import publish_view, write_table
+from settlebook.sources.sinks import publish_table, publish_view, write_table
 from settlebook.sources.storage import output_folder
 from settlebook.sources.tables import read_table
 
@@ -44,15 +44,17 @@ def publish_journal(
     data_dir: str,
     settings: Settings | None = None,
     view: str = "settlement_journal",
+    table: str = "",
 ) -> DataFrame:
     """Reconcile as of today, or as `settings` say, and publish the journal as a view.
 
     The view shows the tables as they were read. Publish again to pick up late rows or to move
-    the period forward.
+    the period forward. A view ends with its session; name a catalog `table` to store the journal
+    there as well, in place of the last one, for other sessions to query.
     """
     accounts = read_table(spark, data_dir, "ledger_accounts")
-    reconciliation = Reconciliation.read(spark, data_dir, settings or Settings())
-    return publish_view(reconciliation.journal(accounts), view)
+    journal = Reconciliation.read(spark, data_dir, settings or Settings()).journal(accounts)
+    return publish_view(publish_table(journal, table) if table else journal, view)
 
 
 def settlement_journal(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -13,6 +14,9 @@ from settlebook.sources.storage import SharedPath
 
 CATALOG_PREFIX = "catalog:"
 
+# Followed by `<table>` or `<table>.<column>`, the setting that gives the name it is stored under.
+STORED_AS = "spark.settlebook.storedAs."
+
 SCHEMAS = {
     "platform_orders": (
         "order_id bigint, sold_at timestamp_ntz, branch string, payout decimal(18,4), "
@@ -38,6 +42,12 @@ SCHEMAS = {
     "catalog_files": "source_file string, loaded_at timestamp_ntz, content string",
 }
 
+# The reconciliation does without these; only the jobs that use one of them need it.
+OPTIONAL_COLUMNS = {
+    "platform_orders": ("order_id", "loaded_at"),
+    "bank_movements": ("transfer_ref", "memo", "loaded_at"),
+}
+
 
 class InputError(ValueError):
     """An input is absent or does not have its declared columns."""
@@ -55,8 +65,18 @@ def column_names(schema: str) -> list[str]:
     return StructType.fromDDL(schema).names
 
 
-def read_ledger_table(spark: SparkSession, source: str, schema: str) -> DataFrame:
-    """The declared columns of a Parquet path or of `catalog:<table>`, in their declared types."""
+def read_ledger_table(
+    spark: SparkSession,
+    source: str,
+    schema: str,
+    stored_as: Mapping[str, str] | None = None,
+    optional: Collection[str] = (),
+) -> DataFrame:
+    """The declared columns of a Parquet path or of `catalog:<table>`, in their declared types.
+
+    `stored_as` gives the names of columns that are called otherwise there. The `optional` columns
+    are left out if they are absent.
+    """
     try:
         if source.startswith(CATALOG_PREFIX):
             stored = spark.table(source.removeprefix(CATALOG_PREFIX))
@@ -64,21 +84,32 @@ def read_ledger_table(spark: SparkSession, source: str, schema: str) -> DataFram
             stored = spark.read.parquet(existing(spark, source))
         declared = StructType.fromDDL(schema)
         present = {name.lower() for name in stored.columns}
-        missing = [name for name in declared.names if name not in present]
-        if missing:
+        names = {name: (stored_as or {}).get(name, name) for name in declared.names}
+        absent = [name for name in names if names[name].lower() not in present]
+        if missing := [names[name] for name in absent if name not in optional]:
             raise InputError(f"{source} lacks the column(s) {', '.join(missing)}")
         return stored.selectExpr(
-            *(f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in declared)
+            *(
+                f"cast(`{names[field.name]}` as {field.dataType.simpleString()}) as {field.name}"
+                for field in declared
+                if field.name not in absent
+            )
         )
     except AnalysisException as error:
         raise InputError(f"{source} cannot be read as ({schema}): {error.getMessage()}") from error
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input, from a folder of `<name>.parquet` tables or from `catalog:<database>`."""
-    if data_dir.startswith(CATALOG_PREFIX):
-        return read_ledger_table(spark, f"{data_dir}.{name}", SCHEMAS[name])
-    return read_ledger_table(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    """One input, from a folder of `<name>.parquet` tables or from `catalog:<database>`.
+
+    The session's `STORED_AS` settings say which tables and columns have other names there.
+    """
+    table = spark.conf.get(f"{STORED_AS}{name}", name)
+    in_catalog = data_dir.startswith(CATALOG_PREFIX)
+    source = f"{data_dir}.{table}" if in_catalog else f"{data_dir}/{table}.parquet"
+    columns = column_names(SCHEMAS[name])
+    stored_as = {column: spark.conf.get(f"{STORED_AS}{name}.{column}", column) for column in columns}
+    return read_ledger_table(spark, source, SCHEMAS[name], stored_as, OPTIONAL_COLUMNS.get(name, ()))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

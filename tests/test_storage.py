@@ -9,14 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from settlebook import cli
+from settlebook.config import MARCH_CLOSE
 from settlebook.plain_sql import plain_sql
 from settlebook.plans.exceptions import match_optimal_assignment
+from settlebook.plans.journal import publish_journal
 from settlebook.plans.payment_files import report_workbooks_export
 from settlebook.plans.payments import amount_coercion_audit, payments_report
 from settlebook.plans.validation import ledger_inputs_validation
 from settlebook.session import concurrently
 from settlebook.sources.storage import materialize, new_folder, working_tables
-from settlebook.sources.tables import InputError, read_table
+from settlebook.sources.tables import SCHEMAS, STORED_AS, InputError, read_table
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -48,6 +50,25 @@ def test_catalog_tables_are_cast_to_the_declared_columns(spark):
     assert rows_of(calendar) == [(day("01-02"), 1)]
 
 
+def test_own_names_in_and_a_catalog_table_out(spark, tmp_path):
+    tables, session = write_inputs(tmp_path), spark.newSession()
+    stored = {
+        "bank_movements": ("banco", movement(1, "01-10", 40), "bank_id posted_on total platform"),
+        "platform_orders": ("ventas", sale(1, "01-09", "Sur", 40), "sold_at branch payout platform"),
+    }
+    for table, (own_name, row, columns) in stored.items():
+        names = {column: f"Campo {n}" for n, column in enumerate(columns.split())}
+        rows = arrow_table([row], SCHEMAS[table]).select(list(names)).rename_columns(names)
+        pq.write_table(rows, tmp_path / f"{own_name}.parquet")
+        session.conf.set(f"{STORED_AS}{table}", own_name)
+        for column, name in names.items():
+            session.conf.set(f"{STORED_AS}{table}.{column}", name)
+    for _ in range(2):
+        publish_journal(session, tables, MARCH_CLOSE, table="diario")
+    posted = spark.newSession().sql("SELECT outcome, debit, credit FROM diario")
+    assert_same_rows(posted, [("exact", 40, 0), ("exact", 0, 40)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
@@ -61,10 +82,11 @@ def test_a_block_removes_its_own_working_tables_only(spark):
         return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
 
     before = materialize(spark.range(3), "before")
-    with working_tables():
+    with working_tables() as keep:
         (inside,) = concurrently(spark, lambda: materialize(before, "inside"))
+        kept = keep(inside, "kept")
         assert is_stored(inside)
-    assert is_stored(before) and not is_stored(inside)
+    assert is_stored(before) and is_stored(kept) and not is_stored(inside)
 
 
 @pytest.mark.parametrize(
