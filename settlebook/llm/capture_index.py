@@ -20,7 +20,10 @@ from settlebook.llm.frames import shard_starts, stored
 
 _ORDER = ["url_key", "timestamp", "file", "offset"]
 _BLOCK_ROWS = 4096
-_URL_PARTS = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?([^/?#]*?)(:\d+)?(?=[/?#]|\z)([^?#]*)\??([^#]*)"
+_URL_PARTS = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?"
+    r"(?<host>[^/?#]*?)(?<port>:\d+)?(?=[/?#]|\z)(?<path>[^?#]*)\??(?<query>[^#]*)"
+)
 
 
 def url_key(url: Column | str) -> Column:

@@ -12,7 +12,7 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     """Each `node` of the two columns of `links` that reaches a smaller one, with the least `root`.
 
     Large-star and small-star steps (Kiveris et al., 2014) alternate until every group is a star.
-    Neither adds links, and their number grows with the logarithm of a group's size.
+    Neither adds links, and the number of steps grows with the logarithm of a group's size.
     """
     edges = links.toDF("a", "b").where("a <> b")
     edges = stored(edges.selectExpr("greatest(a, b) as node", "least(a, b) as root"), "links")
@@ -59,7 +59,8 @@ def across_groups(members: DataFrame, probes: DataFrame) -> DataFrame:
 
 def distinct_pairs(pairs: DataFrame) -> DataFrame:
     """The nodes of the rows `a` and `b`, each pair once."""
-    return pairs.selectExpr("least(a.node, b.node) as a", "greatest(a.node, b.node) as b").distinct()
+    ordered = pairs.selectExpr("least(a.node, b.node) as a", "greatest(a.node, b.node) as b")
+    return ordered.distinct()
 
 
 def with_contents(pairs: DataFrame, contents: DataFrame) -> DataFrame:

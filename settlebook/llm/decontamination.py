@@ -180,7 +180,7 @@ def _candidates(
             while len(minima) * block > len(permuted):
                 minima = np.minimum(minima[::2], minima[1::2])
             blocks = np.flatnonzero(present.take(minima & _FILTER_MASK))
-            first, last = (np.searchsorted(keys, minima[blocks], side) for side in ("left", "right"))
+            first, last = (keys.searchsorted(minima[blocks], side) for side in ("left", "right"))
             at = blocks * block + permuted.reshape(-1, block)[blocks].argmin(axis=1)
             hit = (first < last) & (at < len(shingles))
             rows = np.searchsorted(offsets, at[hit], "right") - 1

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from settlebook.llm.frames import broadcast_if_few, identity, per_key, stored, whole_text
+from settlebook.llm.frames import identity, per_key, stored, whole_text
 from settlebook.sources.inbox import ANY_FILE_AGE
 from settlebook.sources.sinks import write_table
 from settlebook.sources.storage import SharedPath, working_tables
@@ -130,7 +130,7 @@ def _false_hits(files: DataFrame, hits: DataFrame) -> DataFrame:
     contents = (
         files.where(F.col("_metadata.file_path").isin(names))
         .select(_place(), "text")
-        .join(broadcast_if_few(places), "place", "left_semi")
+        .join(places, "place", "left_semi")
         # The mark tells an empty text from the absence of another text.
         .select("place", F.concat(F.lit("="), _squeezed()).alias("other_text"))
     )

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.session import configured
-from settlebook.sources.storage import materialize
+from settlebook.sources.storage import materialize, working_tables
 
 IDENTITY = ["id", "version"]
 NULL_ID = 2**63 - 1
-MAX_BROADCAST_KEYS = "spark.settlebook.maxBroadcastKeys"
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -55,6 +54,14 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def stored_alone(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like `stored`, and the working tables that `build` made on the way are removed."""
+    with working_tables() as keep:
+        rows = build()
+        with configured(rows.sparkSession, _DROP_SHUFFLE_FILES):
+            return keep(rows, label)
+
+
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregates that can be joined back to `rows` even if a key is hot.
 
@@ -65,15 +72,6 @@ def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
     return grouped.select("_key.*", *grouped.columns[1:])
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """A working table of narrow rows, marked for broadcast if a count shows that it is small.
-
-    That spares the texts on the other side of a join their shuffle and changes no result.
-    """
-    limit = int(keys.sparkSession.conf.get(MAX_BROADCAST_KEYS, "500000"))
-    return F.broadcast(keys) if keys.count() <= limit else keys
-
-
 def shard_starts(rows: DataFrame, size: Column) -> DataFrame:
     """Per `shard`, its total `size` and in `shard_start` the total of all shards before it.
 

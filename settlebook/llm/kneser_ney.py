@@ -22,7 +22,7 @@ from settlebook.llm import arrays
 ORDER = 6
 DISCOUNT = 0.75
 
-# A difference is clear if chance gives it once in 10,000 times, and if the rates differ by a factor.
+# A difference is clear if chance gives it once in 10,000 times, and if it is this large a factor.
 _MIN_G_STATISTIC = 15.1
 _MIN_RATE_RATIO = 4
 
@@ -79,8 +79,8 @@ def fit(marked: np.ndarray, counts: np.ndarray, documents: np.ndarray) -> Model:
     for order in range(ORDER, 0, -1):
         contexts, which = np.unique(grams & (256 ** (order - 1) - 1), return_inverse=True)
         discounted = np.maximum(counts - DISCOUNT, 0) / np.maximum(_sums(which, counts), 1)[which]
-        backoff = 1 - _sums(which, discounted)
-        model.insert(0, (grams, discounted.astype(np.float32), contexts, backoff.astype(np.float32)))
+        backoff = (1 - _sums(which, discounted)).astype(np.float32)
+        model.insert(0, (grams, discounted.astype(np.float32), contexts, backoff))
         grams, which = _shortened(grams)
         counts = _sums(which, counts > 0)
     return model
@@ -93,7 +93,8 @@ def probabilities(model: Model, grams: np.ndarray) -> np.ndarray:
     known, discounted, contexts, backoff = model[-1]
     shorter, which = _shortened(grams)
     weights = _look_up(contexts, backoff, grams & (256 ** (len(model) - 1) - 1), 1)
-    return _look_up(known, discounted, grams, 0) + weights * probabilities(model[:-1], shorter)[which]
+    backed_off = probabilities(model[:-1], shorter)[which]
+    return _look_up(known, discounted, grams, 0) + weights * backed_off
 
 
 def mean_log_likelihoods(model: Model, texts: pa.Array) -> np.ndarray:
@@ -107,10 +108,10 @@ def mean_log_likelihoods(model: Model, texts: pa.Array) -> np.ndarray:
 
     lengths = np.diff(offsets)
     filled = np.flatnonzero(lengths)
-    means = np.zeros((len(texts), 2))
+    sums = np.zeros((len(texts), 2))
     for label, values in enumerate(logs):
-        means[filled, label] = np.add.reduceat(values.take(which), offsets[filled]) / lengths[filled]
-    return means
+        sums[filled, label] = np.add.reduceat(values.take(which), offsets[filled])
+    return sums / np.maximum(lengths, 1)[:, None]
 
 
 def _clearly_rarer(marked: np.ndarray, documents: np.ndarray) -> np.ndarray:

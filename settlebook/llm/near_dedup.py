@@ -33,7 +33,7 @@ from settlebook.llm.components import (
     with_links,
     with_root,
 )
-from settlebook.llm.frames import IDENTITY, boxed, identified, per_key, stored
+from settlebook.llm.frames import IDENTITY, boxed, identified, per_key, stored, stored_alone
 from settlebook.operators.ordered import top_per_group
 
 _NODE = "struct<id: long, version: int>"
@@ -77,8 +77,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of `docs`, with all its columns, for each group of `near_duplicates`."""
-    firsts = _grouped(docs, similarity).where("node = root").select("node.*")
-    staying = boxed(docs).join(firsts, IDENTITY, "left_semi")
+    groups = stored_alone(partial(_grouped, docs, similarity), "groups")
+    staying = boxed(docs).join(groups.where("node = root").select("node.*"), IDENTITY, "left_semi")
     repeat = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(*IDENTITY))
     return staying.withColumn("repeat", repeat).where("repeat = 1").select("doc.*")
 
@@ -150,7 +150,8 @@ def _rarest_shingles(contents: DataFrame, similarity: Similarity) -> DataFrame:
     members = sets.select("node", "size", F.explode("shingles").alias("bucket"))
     shared = per_key(members, ["bucket"], F.count("*").alias("crowd")).where("crowd > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("crowd"), "bucket")
-    ranked = members.join(shared, "bucket").withColumn("reach", F.row_number().over(commonest_first))
+    reach = F.row_number().over(commonest_first)
+    ranked = members.join(shared, "bucket").withColumn("reach", reach)
     prefixes = ranked.where(f"100L * reach >= {similarity.percent} * size").drop("crowd")
     return _within_reach(stored(prefixes, "prefixes"), similarity)
 

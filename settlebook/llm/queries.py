@@ -96,5 +96,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = F.expr("crc32(binary(string(doc_id))) % 5 <=> 0")
     scores = fit_toxicity(docs, labels.where(~held_out)).score(docs)
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.llm import arrays
-from settlebook.llm.frames import IDENTITY, identified, per_key, stored
+from settlebook.llm.frames import IDENTITY, identified, per_key, stored, stored_alone
 from settlebook.llm.suffixes import anchor_length, anchored_runs, longest_previous_factors
 
 _BATCH_BYTES = 2 << 20
@@ -49,11 +49,7 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 100, group_pieces: int =
         raise ValueError("min_bytes must be from 8 to 1000")
     docs = identified(docs)
     runs = stored(_shared_runs(docs, min_bytes), "runs")
-    pieces = docs.join(per_key(runs, IDENTITY, F.collect_set("run").alias("runs")), IDENTITY)
-    pieces = pieces.mapInArrow(partial(_cut_pieces, min_bytes), _PIECE)
-    grouped = _in_small_groups(pieces, min_bytes, group_pieces)
-    ordered = grouped.repartition("key").sortWithinPartitions("key")
-    firsts = stored(ordered.mapInArrow(partial(_first_occurrences, min_bytes), _RUN), "firsts")
+    firsts = stored_alone(partial(_first_runs, docs, runs, min_bytes, group_pieces), "firsts")
 
     both = runs.unionByName(firsts.withColumnRenamed("run", "first"), allowMissingColumns=True)
     lists = F.collect_set("run").alias("runs"), F.collect_set("first").alias("firsts")
@@ -71,6 +67,15 @@ def _shared_runs(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _first_runs(docs: DataFrame, runs: DataFrame, width: int, group_pieces: int) -> DataFrame:
+    """The parts of the shared `runs` whose windows occur nowhere earlier."""
+    listed = docs.join(per_key(runs, IDENTITY, F.collect_set("run").alias("runs")), IDENTITY)
+    pieces = listed.mapInArrow(partial(_cut_pieces, width), _PIECE)
+    grouped = _in_small_groups(pieces, width, group_pieces)
+    ordered = grouped.repartition("key").sortWithinPartitions("key")
+    return ordered.mapInArrow(partial(_first_occurrences, width), _RUN)
+
+
 def _in_small_groups(pieces: DataFrame, width: int, group_pieces: int) -> DataFrame:
     """The earliest of identical pieces, with a `key` that all equal windows share."""
     anchor = F.expr(f"xxhash64(substr(bytes, lead + 1, {anchor_length(width)}))")

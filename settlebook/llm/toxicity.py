@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from settlebook.llm import arrays, kneser_ney
 from settlebook.llm.frames import stored, texts, whole_text
 from settlebook.llm.near_dedup import min_max_signatures
+from settlebook.sources.storage import working_tables
 
 _BATCH_BYTES = 2 << 20
 # So many neutral bytes are added to every text's length, as a few letters prove nothing.
@@ -72,13 +73,18 @@ def fit_toxicity(
     """
     known = labels.where("doc_id is not null and int(toxic) in (0, 1)")
     known = known.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-    known = stored(known.agg(F.expr("max(int(toxic)) as label")), "labels")
-    sample = _training_sample(docs, known, rows_per_class, bytes_per_class)
+    with working_tables():
+        known = stored(known.agg(F.expr("max(int(toxic)) as label")), "labels")
+        sample = _training_sample(docs, known, rows_per_class, bytes_per_class)
+        return _fit(sample, dict(known.groupBy("label").count().collect()))
+
+
+def _fit(sample: DataFrame, class_sizes: dict[int, int]) -> ToxicityModel:
     grams, counts, documents = _ngram_counts(sample)
 
     def languages(*folds: int) -> Broadcast:
         model = kneser_ney.fit(grams, counts[[*folds]].sum(0), documents[[*folds]].sum(0))
-        return docs.sparkSession.sparkContext.broadcast(model)
+        return sample.sparkSession.sparkContext.broadcast(model)
 
     unseen = []
     for fold in (0, 1):
@@ -86,8 +92,7 @@ def fit_toxicity(
         rows = _with_evidence(sample.where(f"fold = {fold}"), of_other_fold)
         unseen += rows.select("evidence", "label").collect()
         of_other_fold.destroy()
-    curve = _logistic_curve(sorted(unseen), dict(known.groupBy("label").count().collect()))
-    return ToxicityModel(languages(0, 1), *curve)
+    return ToxicityModel(languages(0, 1), *_logistic_curve(sorted(unseen), class_sizes))
 
 
 def _training_sample(docs: DataFrame, known: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:

@@ -76,8 +76,8 @@ def write_warc(
     rows = rows.fillna({"date": UNKNOWN_DATE}).withColumn("digest", F.sha2("payload", 256))
 
     page = F.struct(F.coalesce("page_id", F.lit(NULL_ID)).alias("id"), "page_id", "url", "date")
-    large = rows.where(f"length(payload) >= {min_revisit_bytes}").select("digest", page.alias("page"))
-    originals = per_key(large, ["digest"], F.min("page").alias("original"), F.count("*").alias("n"))
+    large = rows.where(f"length(payload) >= {min_revisit_bytes}")
+    originals = per_key(large, ["digest"], F.min(page).alias("original"), F.count("*").alias("n"))
     originals = stored(originals.where("n > 1").drop("n"), "originals")
     records = rows.join(originals, "digest", "left").withColumn(
         "original", F.expr("if(original.page_id <=> page_id, null, original)")
