@@ -93,7 +93,8 @@ def name_hits(typed: DataFrame, known: DataFrame) -> DataFrame:
     typed = typed.toDF("text").join(sizes, F.expr("length(text) = size"), "left_semi")
     remainders = _remainders(known, _UNEDITED)
     is_crowded = F.expr(f"count(*) > {MAX_NAMES_PER_REMAINDER} as crowded")
-    crowded = materialize(remainders.groupBy("remainder").agg(is_crowded).where("crowded"), "crowded")
+    crowded = remainders.groupBy("remainder").agg(is_crowded).where("crowded")
+    crowded = materialize(crowded, "crowded-remainders")
     probes = _join_keys(_remainders(typed, _EDITED), crowded).toDF("typed", "typed_letters", "key")
     index = _join_keys(remainders, crowded).toDF("known", "known_letters", "key")
     # Size estimates ignore how often a row is exploded, so a broadcast has to be ruled out.

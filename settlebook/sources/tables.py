@@ -107,9 +107,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table = spark.conf.get(f"{STORED_AS}{name}", name)
     in_catalog = data_dir.startswith(CATALOG_PREFIX)
     source = f"{data_dir}.{table}" if in_catalog else f"{data_dir}/{table}.parquet"
-    columns = column_names(SCHEMAS[name])
-    stored_as = {column: spark.conf.get(f"{STORED_AS}{name}.{column}", column) for column in columns}
-    return read_ledger_table(spark, source, SCHEMAS[name], stored_as, OPTIONAL_COLUMNS.get(name, ()))
+    schema = SCHEMAS[name]
+    stored_as = {c: spark.conf.get(f"{STORED_AS}{name}.{c}", c) for c in column_names(schema)}
+    return read_ledger_table(spark, source, schema, stored_as, OPTIONAL_COLUMNS.get(name, ()))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

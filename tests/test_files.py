@@ -258,7 +258,9 @@ def test_export_that_is_stopped_and_run_again_leaves_only_whole_files(spark, tmp
     assert all(len(exported_rows(path)) == 1 for path in tmp_path.glob("workbooks/*.xlsx"))
     assert not (tmp_path / "workbooks" / "_SUCCESS").exists()
 
-    manifest = payment_files.report_workbooks_export(spark, tables, output=tmp_path, rows_per_file=5)
+    manifest = payment_files.report_workbooks_export(
+        spark, tables, output=tmp_path, rows_per_file=5
+    )
     written = sorted(tmp_path.glob("workbooks/[!._]*"))
     assert_same_rows(manifest.select("file_name"), [(path.name,) for path in written])
     assert [row[0] for path in written for row in exported_rows(path)] == list(range(12))

@@ -76,10 +76,11 @@ def test_a_rare_word_decides_among_thousands_of_commoner_ones(spark, tmp_path):
     vocabulary = ["".join(letters) for letters in product("abcdefghij", repeat=4)]
     memos = [" ".join(vocabulary[at : at + 100]) for at in range(0, len(vocabulary), 100)]
     labelled = [*product(memos, "AB"), ("rarisimo", "A"), ("unico", "B")]
-    bank = [movement(5 * n + 1, "01-02", 1, kind, memo=memo) for n, (memo, kind) in enumerate(labelled)]
-    bank += [movement(2, "01-02", 1, None, memo="rarisimo"), movement(3, None, 1, None, memo="unico")]
+    bank = [movement(5 * n + 1, None, 1, kind, memo=m) for n, (m, kind) in enumerate(labelled)]
+    bank += [movement(2, None, 1, None, memo="rarisimo"), movement(3, None, 1, None, memo="unico")]
     result = bank_platform_classifier(spark, write_inputs(tmp_path, bank_movements=bank))
-    assert_same_rows(result.where("label is null").select("bank_id", "predicted"), [(2, "A"), (3, "B")])
+    unlabelled = result.where("label is null")
+    assert_same_rows(unlabelled.select("bank_id", "predicted"), [(2, "A"), (3, "B")])
 
 
 def test_match_confidence_beats_the_gap(spark, sample_dir, tmp_path):

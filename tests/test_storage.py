@@ -54,7 +54,7 @@ def test_own_names_in_and_a_catalog_table_out(spark, tmp_path):
     tables, session = write_inputs(tmp_path), spark.newSession()
     stored = {
         "bank_movements": ("banco", movement(1, "01-10", 40), "bank_id posted_on total platform"),
-        "platform_orders": ("ventas", sale(1, "01-09", "Sur", 40), "sold_at branch payout platform"),
+        "platform_orders": ("ventas", sale(1, "01-09", "A", 40), "sold_at branch payout platform"),
     }
     for table, (own_name, row, columns) in stored.items():
         names = {column: f"Campo {n}" for n, column in enumerate(columns.split())}
