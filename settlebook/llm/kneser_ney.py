@@ -68,19 +68,19 @@ def count(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def fit(marked: np.ndarray, counts: np.ndarray, documents: np.ndarray) -> Model:
     """The models of two classes from the sums of `count`, sorted and with a column per class."""
-    seen = counts.any(axis=1)
-    marked, counts, documents = marked[seen], counts[seen], documents[seen]
-    longest = marked >= 256**ORDER
-    grams, counts = marked[longest] - 256**ORDER, counts[longest]
+    longest = (marked >= 256**ORDER) & counts.any(axis=1)
+    grams, counts = marked[longest] - 256**ORDER, counts[longest].astype(np.float32)
     pooled = counts.sum(axis=1, keepdims=True)
     counts = np.where(_clearly_rarer(marked, documents)[longest], counts, pooled)
 
     model = []
     for order in range(ORDER, 0, -1):
         contexts, which = np.unique(grams & (256 ** (order - 1) - 1), return_inverse=True)
-        discounted = np.maximum(counts - DISCOUNT, 0) / np.maximum(_sums(which, counts), 1)[which]
-        backoff = (1 - _sums(which, discounted)).astype(np.float32)
-        model.insert(0, (grams, discounted.astype(np.float32), contexts, backoff))
+        totals = _sums(which, counts)
+        freed = np.where(totals > 0, DISCOUNT * _sums(which, counts > 0), 1)
+        totals = np.maximum(totals, 1)
+        discounted = np.maximum(counts - DISCOUNT, 0) / totals[which]
+        model.insert(0, (grams, discounted, contexts, freed / totals))
         grams, which = _shortened(grams)
         counts = _sums(which, counts > 0)
     return model
@@ -124,12 +124,13 @@ def _clearly_rarer(marked: np.ndarray, documents: np.ndarray) -> np.ndarray:
     by_chance = np.maximum(documents[0] / documents[0].sum(), documents.sum(0) / documents.sum())
     for label, share in enumerate(by_chance):
         own, other = documents[:, label], documents[:, 1 - label]
+        lopsided = np.flatnonzero(own * (1 - share) > _MIN_RATE_RATIO * share * other)
+        own, other = own[lopsided], other[lopsided]
         g_statistic = 2 * sum(
             seen * np.log(np.maximum(seen, 1) / (own + other) / expected)
             for seen, expected in ((own, share), (other, 1 - share))
         )
-        lopsided = own / share >= _MIN_RATE_RATIO * other / (1 - share)
-        rarer[:, 1 - label] = lopsided & (g_statistic >= _MIN_G_STATISTIC)
+        rarer[lopsided, 1 - label] = g_statistic >= _MIN_G_STATISTIC
     shorter = np.searchsorted(marked, marked >> 8)
     for _ in range(ORDER):
         rarer |= rarer[shorter]
@@ -144,7 +145,7 @@ def _shortened(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sums(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.stack([np.bincount(groups, column) for column in values.T], axis=1)
+    return np.stack([np.bincount(groups, column) for column in values.T], 1, dtype=np.float32)
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: int) -> np.ndarray:

@@ -83,8 +83,8 @@ def _fit(sample: DataFrame, class_sizes: dict[int, int]) -> ToxicityModel:
     grams, counts, documents = _ngram_counts(sample)
 
     def languages(*folds: int) -> Broadcast:
-        model = kneser_ney.fit(grams, counts[[*folds]].sum(0), documents[[*folds]].sum(0))
-        return sample.sparkSession.sparkContext.broadcast(model)
+        sums = (sum(measure[fold] for fold in folds) for measure in (counts, documents))
+        return sample.sparkSession.sparkContext.broadcast(kneser_ney.fit(grams, *sums))
 
     unseen = []
     for fold in (0, 1):
