@@ -22,6 +22,9 @@ from settlebook.llm import arrays
 ORDER = 6
 DISCOUNT = 0.75
 
+# So few letters are no expression. Up to this order, the two models are one.
+SHARED_ORDER = 3
+
 # A difference is clear if chance gives it once in 10,000 times, and if it is this large a factor.
 _MIN_G_STATISTIC = 15.1
 _MIN_RATE_RATIO = 4
@@ -82,7 +85,10 @@ def fit(marked: np.ndarray, counts: np.ndarray, documents: np.ndarray) -> Model:
         discounted = np.maximum(counts - DISCOUNT, 0) / totals[which]
         model.insert(0, (grams, discounted, contexts, freed / totals))
         grams, which = _shortened(grams)
-        counts = _sums(which, counts > 0)
+        seen = counts > 0
+        if order <= SHARED_ORDER + 1:
+            seen |= seen[:, ::-1]
+        counts = _sums(which, seen)
     return model
 
 
@@ -131,8 +137,9 @@ def _clearly_rarer(marked: np.ndarray, documents: np.ndarray) -> np.ndarray:
             for seen, expected in ((own, share), (other, 1 - share))
         )
         rarer[lopsided, 1 - label] = g_statistic >= _MIN_G_STATISTIC
+    rarer[marked < 256 ** (SHARED_ORDER + 1)] = False
     shorter = np.searchsorted(marked, marked >> 8)
-    for _ in range(ORDER):
+    for _ in range(ORDER - SHARED_ORDER):
         rarer |= rarer[shorter]
     return rarer
 
