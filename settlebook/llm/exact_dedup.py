@@ -17,12 +17,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from settlebook.llm.frames import identity, per_key, stored, whole_text
+from settlebook.session import configured
 from settlebook.sources.inbox import ANY_FILE_AGE
 from settlebook.sources.sinks import write_table
 from settlebook.sources.storage import SharedPath, working_tables
 from settlebook.streaming.runner import start_increments
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
+# By default, the store of each partition reserves megabytes of disk however little it holds.
+_NO_RESERVED_DISK = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 _PLACE = "struct<file: string, row: long>"
 _SIGHTING = (
     f"doc_id long, place {_PLACE}, n_chars int, text_sha256 string, digest binary, "
@@ -53,22 +56,21 @@ def start_exact_dedup(
         F.length(whole_text()).alias("n_chars"),
         F.sha2(_squeezed(), 256).alias("text_sha256"),
     )
-    # Both uses below read this one shuffle, so each text is hashed once.
-    arrivals = arrivals.repartition("doc_id", "place", "n_chars").withColumn(
-        "digest", F.unhex(F.substring("text_sha256", 1, 2 * digest_bytes))
-    )
+    digest = F.unhex(F.substring("text_sha256", 1, 2 * digest_bytes))
+    arrivals = arrivals.withColumn("digest", digest)
     state = (
         arrivals.withColumn("seen_at", F.current_timestamp())
         .groupBy("digest")
         .agg(F.min(F.struct("seen_at", "doc_id", "place")).alias("first"))
     )
-    return start_increments(
-        arrivals.unionByName(state, allowMissingColumns=True),
-        partial(_log_increment, source, schema, output),
-        f"{output}/state",
-        interval,
-        mode="update",
-    )
+    with configured(spark, _NO_RESERVED_DISK):
+        return start_increments(
+            arrivals.unionByName(state, allowMissingColumns=True),
+            partial(_log_increment, source, schema, output),
+            f"{output}/state",
+            interval,
+            mode="update",
+        )
 
 
 def sightings(spark: SparkSession, output: str) -> DataFrame:
@@ -131,8 +133,7 @@ def _false_hits(files: DataFrame, hits: DataFrame) -> DataFrame:
         files.where(F.col("_metadata.file_path").isin(names))
         .select(_place(), "text")
         .join(places, "place", "left_semi")
-        # The mark tells an empty text from the absence of another text.
-        .select("place", F.concat(F.lit("="), _squeezed()).alias("other_text"))
+        .select("place", _squeezed().alias("other_text"))
     )
     contents = stored(contents, "contents")
     compared = hits.join(contents, "place").join(
@@ -155,7 +156,7 @@ def _place() -> Column:
 def _schema_of(spark: SparkSession, source: str) -> StructType:
     if not SharedPath(spark, source).children():
         return StructType.fromDDL("doc_id long, text string")
-    return spark.read.parquet(_as_glob(source)).select("doc_id", "text").schema
+    return spark.read.parquet(_as_glob(source)).drop("_metadata").schema
 
 
 def _as_glob(source: str) -> str:
