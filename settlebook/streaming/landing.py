@@ -16,7 +16,7 @@ from settlebook.session import concurrently
 from settlebook.sources.sinks import AppendedTable, in_partitions, partition_values
 from settlebook.sources.storage import output_folder
 from settlebook.sources.tables import SCHEMAS
-from settlebook.streaming.runner import replay_table, start_increments
+from settlebook.streaming.runner import near_keys_of, replay_table, start_increments
 
 ORDER_COLUMNS = ["order_id", "sold_at", "branch", "payout", "platform"]
 NEEDED_TO_SETTLE = ("sold_at", "payout", "platform")
@@ -29,17 +29,6 @@ REVERSAL_ALERTS = (
     "deposit_id bigint, reversal_id bigint, transfer_ref string, deposited_on date, "
     "reversed_on date, total decimal(18,4)"
 )
-KEY_SLOTS = 1 << 21
-
-
-def near_keys_of(history: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """The rows of `history` that have a `key` of `new`, and few others, without shuffling them.
-
-    Keys are hashed into `KEY_SLOTS` slots, which bounds what is broadcast.
-    """
-    slot = F.pmod(F.xxhash64(key), KEY_SLOTS)
-    used = new.select(slot.alias("slot")).distinct()
-    return history.join(F.broadcast(used), slot == F.col("slot"), "left_semi")
 
 
 def landed_orders_table(spark: SparkSession, output: str) -> AppendedTable:

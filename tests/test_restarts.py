@@ -25,8 +25,8 @@ from settlebook.sources.sinks import (
     partition_values,
 )
 from settlebook.sources.tables import SCHEMAS, read_table
-from settlebook.streaming.landing import landed_orders_table, near_keys_of, start_order_landing
-from settlebook.streaming.runner import watch_table
+from settlebook.streaming.landing import landed_orders_table, start_order_landing
+from settlebook.streaming.runner import near_keys_of, watch_table
 from settlebook.streaming.vouchers import start_reconciliation, vouchers_table
 from tests.support import (
     arrow_table,
