@@ -10,7 +10,7 @@ equal (Manku et al., 2007). So equi-joins on every choice of m blocks find all c
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,10 +25,11 @@ from settlebook.llm.components import (
     with_links,
     with_root,
 )
-from settlebook.llm.frames import IDENTITY, boxed, identified, per_key, stored
+from settlebook.llm.frames import IDENTITY, boxed, identified, per_key, stored, stored_alone
 
 _DIGEST = ["digest_low", "digest_high"]
-_HEAVIEST_WORD = 10
+_WEIGHT = "if(word < ':', 1, 4 * least(octet_length(word), 10))"
+_BOTH_HALVES = 2**32 + 1
 _CHANCE_BUCKET_ROWS = 16
 _CHAIN_ROWS = 500
 
@@ -53,14 +54,14 @@ def drop_repeated_lines(docs: DataFrame, max_bits: int = 3, min_percent: int = 8
     """`docs` with the texts of `dedup_lines`, less those that it left with nothing but blanks."""
     rows = _without_repeats(docs, max_bits, min_percent)
     staying = rows.where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
-    return staying.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
+    return staying.withColumn("doc", F.col("doc").withField("text", F.col("text"))).select("doc.*")
 
 
 def line_fingerprints(docs: DataFrame) -> DataFrame:
     """Each line that has a word: its `place`, a 128-bit digest of its words and its `fingerprint`.
 
     Longer words weigh more, so that function words don't make all lines alike. Words that start
-    with a digit all count as the same word, so that dates and counters move no bit.
+    with a digit weigh very little, so that dates and counters seldom move a bit.
     """
     digests = (F.xxhash64(F.lit(seed), "words").alias(name) for seed, name in enumerate(_DIGEST))
     # Passing through a generator, the digests are computed once per line and not once per word.
@@ -71,22 +72,19 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     )
     line = [*IDENTITY, "number", *_DIGEST]
     words = lines.select(*line, F.explode(F.split("words", " ")).alias("word")).where("word <> ''")
-    features = words.withColumn("word", F.expr("if(word < ':', '0', word)")).selectExpr(
-        *line, "xxhash64(word) as hash", f"least(octet_length(word), {_HEAVIEST_WORD}) as weight"
-    )
-    # Each sum counts the votes for two bits, one in either half.
-    votes = (
-        F.expr(f"sum((hash >>> {bit} & {2**32 + 1}) * weight) as votes_{bit}") for bit in range(32)
-    )
-    majorities = (
-        F.expr(f"if(2 * (votes_{bit} >>> {half} & {2**32 - 1}) > total, 1L << {bit + half}, 0L)")
-        for bit in range(32)
-        for half in (0, 32)
-    )
+    features = words.selectExpr(*line, "xxhash64(word) as hash", f"{_WEIGHT} as weight")
+    # Repeats of a row are summed only within a task, so no number of them overflows a sum.
+    features = features.withColumn("task", F.spark_partition_id())
+
+    # Each sum counts the votes for two bits, one in either half. With the head start added, a
+    # half reaches its bit 30 exactly if it has more than half of the total weight.
+    votes = [F.expr(f"sum((hash >>> {bit} & {_BOTH_HALVES}) * weight)") for bit in range(32)]
+    head_start = F.expr(f"({2**30 - 1} - sum(weight) div 2) * {_BOTH_HALVES} as head_start")
+    two_more_bits = f"(bits, vote) -> bits << 1 | (vote + head_start) >>> 30 & {_BOTH_HALVES}"
     return (
-        features.groupBy(*line)
-        .agg(F.sum("weight").alias("total"), *votes)
-        .select(_place(), *_DIGEST, reduce(lambda a, b: a + b, majorities).alias("fingerprint"))
+        features.groupBy(*line, "task")
+        .agg(F.array(*reversed(votes)).alias("votes"), head_start)
+        .select(_place(), *_DIGEST, F.expr(f"aggregate(votes, 0L, {two_more_bits}) as fingerprint"))
     )
 
 
@@ -107,14 +105,14 @@ def block_masks(max_bits: int, fingerprints: int) -> list[int]:
 
 def _without_repeats(docs: DataFrame, max_bits: int, min_percent: int) -> DataFrame:
     """The `boxed` documents with the numbers of their `removed` lines and the `text` left."""
-    repeats = _repeats(docs, max_bits, min_percent).select("place.*")
-    numbers = per_key(repeats, IDENTITY, F.sort_array(F.collect_list("number")).alias("removed"))
+    numbers = stored_alone(partial(_repeats, docs, max_bits, min_percent), "removed")
+    lines = F.when(F.col("removed").isNotNull(), F.split("doc.text", "\n"))
     staying = "array_except(sequence(0, size(lines) - 1), removed)"
     rest = f"array_join(transform({staying}, number -> lines[number]), '\\n')"
     return (
         boxed(docs)
-        .join(stored(numbers, "removed"), IDENTITY, "left")
-        .withColumn("lines", F.expr("explode(array(if(removed is null, null, split(doc.text, '\\n'))))"))
+        .join(numbers, IDENTITY, "left")
+        .withColumn("lines", F.explode(F.array(lines)))
         .selectExpr(
             "doc",
             f"if(removed is null, doc.text, {rest}) as text",
@@ -124,37 +122,43 @@ def _without_repeats(docs: DataFrame, max_bits: int, min_percent: int) -> DataFr
 
 
 def _repeats(docs: DataFrame, max_bits: int, min_percent: int) -> DataFrame:
-    """The `place` of each line that is not the first of its group."""
+    """Per document, as `removed` the numbers of its lines that are not the first of their group."""
     lines = stored(line_fingerprints(docs), "lines")
     masks = F.lit(block_masks(max_bits, lines.count())).cast("array<long>")
-    suspects = lines.join(_not_alone(lines, masks, max_bits), "fingerprint", "left_semi")
-    suspects = stored(suspects, "suspects")
+    not_alone = stored(_not_alone(lines, masks, max_bits), "fingerprints")
+    suspects = stored(lines.join(not_alone, "fingerprint", "left_semi"), "suspects")
     nodes = per_key(suspects, [*_DIGEST, "fingerprint"], F.min("place").alias("node"))
     nodes = stored(nodes, "nodes")
 
-    members = stored(_in_buckets(nodes.select("node", "fingerprint"), masks), "members")
-    contents = stored(_spelled_in_words(docs, nodes), "contents")
+    variants = nodes.join(not_alone.where("has_variants"), "fingerprint", "left_semi")
+    variants = stored(variants.select("node", "fingerprint"), "variants")
+    members = stored(_in_buckets(variants, masks), "members")
+    contents = stored(_spelled_in_words(docs, variants), "contents")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         close = pairs.where(f"bit_count(a.fingerprint ^ b.fingerprint) <= {max_bits}")
         longer = "greatest(length(a_content), length(b_content))"
         edits = f"levenshtein(a_content, b_content, int({100 - min_percent}L * {longer} div 100))"
-        return with_contents(distinct_pairs(close), contents).where(f"{edits} >= 0").select("a", "b")
+        candidates = with_contents(distinct_pairs(close), contents)
+        return candidates.where(f"{edits} >= 0").select("a", "b")
 
     roots = smallest_connected(confirmed(_neighbours(members)))
     unsettled = stored(mixed_buckets(members, roots), "members")
     roots = with_links(roots, confirmed(across_groups(unsettled, unsettled.where("not in_main"))))
     firsts = with_root(nodes, roots).select(*_DIGEST, "root")
-    return suspects.join(firsts, _DIGEST).where("place <> root").select("place")
+    repeats = suspects.join(firsts, _DIGEST).where("place <> root").select("place.*")
+    return repeats.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("number")).alias("removed"))
 
 
 def _not_alone(lines: DataFrame, masks: Column, max_bits: int) -> DataFrame:
-    """The fingerprints that several lines share or that lie close to another one."""
-    counted = stored(lines.groupBy("fingerprint").count(), "fingerprints")
+    """The fingerprints of repeated lines, and as `has_variants` those close to another line's."""
+    varied = F.expr("min(digest_low) <> max(digest_low) as has_variants")
+    counted = stored(lines.groupBy("fingerprint").agg(varied, F.expr("count(*) as n")), "counts")
     keyed = _in_buckets(counted.select("fingerprint"), masks)
     close = f"bit_count(a.fingerprint ^ b.fingerprint) between 1 and {max_bits}"
-    near = keyed.alias("a").join(keyed.alias("b"), F.expr(f"a.bucket = b.bucket and {close}"), "semi")
-    return near.drop("bucket").union(counted.where("count > 1").drop("count"))
+    meets = F.expr(f"a.bucket = b.bucket and {close}")
+    near = keyed.alias("a").join(keyed.alias("b"), meets, "left_semi")
+    return counted.where("n > 1").drop("n").union(near.selectExpr("fingerprint", "true"))
 
 
 def _in_buckets(rows: DataFrame, masks: Column) -> DataFrame:
@@ -185,8 +189,9 @@ def _spelled_in_words(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         .withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
         .withColumn("number", F.explode("numbers"))
     )
-    words = F.split(_words(F.expr("lines[number]")), " ")
-    codes = F.transform(words, lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), 2**20) + 2**16), 8, "0"))
+    words = F.array_remove(F.split(_words(F.expr("lines[number]")), " "), "")
+    code_points = F.transform(words, lambda word: F.pmod(F.xxhash64(word), 2**20) + 2**16)
+    codes = F.transform(code_points, lambda code_point: F.lpad(F.hex(code_point), 8, "0"))
     spelled = F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
     return lines.select(_place().alias("node"), spelled.alias("content")).distinct()
 
@@ -196,8 +201,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _words(line: Column | str) -> Column:
-    """The words of a line in lower case, with one blank between them."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
+    """A line in lower case, with blanks in place of all that is no letter or digit."""
+    return F.regexp_replace(F.lower(line), r"[^a-z \p{L}\p{M}\p{N}]", " ")
 
 
 def _place() -> Column:
