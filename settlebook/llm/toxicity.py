@@ -49,12 +49,15 @@ class ToxicityModel:
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows of `docs`, with all their columns, that score below `threshold`."""
-        rows = docs.select(F.struct("*").alias("doc"), whole_text().alias("text"))
-        return self._scored(rows).where(F.col("score") < threshold).select("doc.*")
+        # The text travels once, beside a copy of the row that only notes whether it was null.
+        rest = F.struct("*").withField("text", F.col("text").isNotNull()).alias("doc")
+        rows = self._scored(docs.select(rest, whole_text().alias("text")), keep_text=True)
+        doc = F.col("doc").withField("text", F.when(F.col("doc.text"), F.col("text")))
+        return rows.where(F.col("score") < threshold).select(doc.alias("doc")).select("doc.*")
 
-    def _scored(self, rows: DataFrame) -> DataFrame:
+    def _scored(self, rows: DataFrame, keep_text: bool = False) -> DataFrame:
         logit = self.intercept + self.slope * F.col("evidence")
-        rows = _with_evidence(rows, self.languages)
+        rows = _with_evidence(rows, self.languages, keep_text)
         return rows.withColumn("score", 1 / (1 + F.exp(-logit))).drop("evidence")
 
 
@@ -131,16 +134,17 @@ def _ngram_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return grams.to_numpy()[order], *table.reshape(2, 2, 2, len(order)).swapaxes(2, 3)
 
 
-def _with_evidence(rows: DataFrame, languages: Broadcast) -> DataFrame:
-    """Replace `text` by its log-likelihoods and `evidence`, the signed root of their difference."""
+def _with_evidence(rows: DataFrame, languages: Broadcast, keep_text: bool = False) -> DataFrame:
+    """Add the log-likelihoods of `text` and `evidence`, the signed root of their difference."""
     rows = rows.withColumn("bytes", F.octet_length("text"))
-    schema = StructType(list(rows.drop("text").schema))
+    dropped = [] if keep_text else ["text"]
+    schema = StructType(list(rows.drop(*dropped).schema))
     for name in _LIKELIHOODS:
         schema.add(name, "double")
     difference = F.col(_LIKELIHOODS[1]) - F.col(_LIKELIHOODS[0])
     difference *= F.col("bytes") / (F.col("bytes") + _PRIOR_BYTES)
     evidence = F.signum(difference) * F.sqrt(F.abs(difference))
-    scored = rows.mapInArrow(partial(_score, languages), schema)
+    scored = rows.mapInArrow(partial(_score, languages, dropped), schema)
     return scored.withColumn("evidence", evidence).drop("bytes")
 
 
@@ -185,10 +189,12 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.record_batch([*columns, which], ["gram", "count", "documents", "cell"])
 
 
-def _score(languages: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(
+    languages: Broadcast, dropped: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in arrays.bounded_batches(batches, _BATCH_BYTES):
         means = kneser_ney.mean_log_likelihoods(languages.value, batch["text"])
-        batch = batch.drop_columns("text")
+        batch = batch.drop_columns(dropped)
         for name, values in zip(_LIKELIHOODS, means.T):
             batch = batch.append_column(name, pa.array(values))
         yield batch
