@@ -21,7 +21,7 @@ from settlebook.session import configured
 from settlebook.sources.inbox import ANY_FILE_AGE
 from settlebook.sources.sinks import write_table
 from settlebook.sources.storage import SharedPath, working_tables
-from settlebook.streaming.runner import start_increments
+from settlebook.streaming.runner import near_keys_of, start_increments
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 # By default, the store of each partition reserves megabytes of disk however little it holds.
@@ -127,15 +127,12 @@ def _false_hits(files: DataFrame, hits: DataFrame) -> DataFrame:
     """The hits whose bytes differ from those at `first_place`. Only files with a hit are read."""
     places = hits.select(F.explode(F.array("place", "first_place")).alias("place")).distinct()
     places = stored(places, "places")
-    # The stream's source holds the names of all files on the driver anyway.
+    # No more names than the stream's own listing of the files holds.
     names = [row.file for row in places.select("place.file").distinct().collect()]
-    contents = (
-        files.where(F.col("_metadata.file_path").isin(names))
-        .select(_place(), "text")
-        .join(places, "place", "left_semi")
-        .select("place", _squeezed().alias("other_text"))
-    )
-    contents = stored(contents, "contents")
+    texts = files.where(F.col("_metadata.file_path").isin(names)).select(_place(), "text")
+    # The hits grow with the increment, so only their filter of fixed size is ever broadcast.
+    texts = near_keys_of(texts, places, "place").join(places.hint("merge"), "place", "left_semi")
+    contents = stored(texts.select("place", _squeezed().alias("other_text")), "contents")
     compared = hits.join(contents, "place").join(
         contents.toDF("first_place", "first_text"), "first_place"
     )
