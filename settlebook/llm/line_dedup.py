@@ -29,7 +29,8 @@ from settlebook.llm.frames import IDENTITY, boxed, identified, per_key, stored,
 
 _DIGEST = ["digest_low", "digest_high"]
 _WEIGHT = "if(word < ':', 1, 4 * least(octet_length(word), 10))"
-_BOTH_HALVES = 2**32 + 1
+# The words of a shorter line weigh less than 2**15 together.
+_LONG_LINE_BYTES = 5000
 _CHANCE_BUCKET_ROWS = 16
 _CHAIN_ROWS = 500
 
@@ -63,29 +64,11 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     Longer words weigh more, so that function words don't make all lines alike. Words that start
     with a digit weigh very little, so that dates and counters seldom move a bit.
     """
-    digests = (F.xxhash64(F.lit(seed), "words").alias(name) for seed, name in enumerate(_DIGEST))
-    # Passing through a generator, the digests are computed once per line and not once per word.
-    lines = (
-        _lines(identified(docs))
-        .withColumn("words", _words("line"))
-        .select(*IDENTITY, "number", F.inline(F.array(F.struct("words", *digests))))
-    )
-    line = [*IDENTITY, "number", *_DIGEST]
-    words = lines.select(*line, F.explode(F.split("words", " ")).alias("word")).where("word <> ''")
-    features = words.selectExpr(*line, "xxhash64(word) as hash", f"{_WEIGHT} as weight")
-    # Repeats of a row are summed only within a task, so no number of them overflows a sum.
-    features = features.withColumn("task", F.spark_partition_id())
-
-    # Each sum counts the votes for two bits, one in either half. With the head start added, a
-    # half reaches its bit 30 exactly if it has more than half of the total weight.
-    votes = [F.expr(f"sum((hash >>> {bit} & {_BOTH_HALVES}) * weight)") for bit in range(32)]
-    head_start = F.expr(f"({2**30 - 1} - sum(weight) div 2) * {_BOTH_HALVES} as head_start")
-    two_more_bits = f"(bits, vote) -> bits << 1 | (vote + head_start) >>> 30 & {_BOTH_HALVES}"
-    return (
-        features.groupBy(*line, "task")
-        .agg(F.array(*reversed(votes)).alias("votes"), head_start)
-        .select(_place(), *_DIGEST, F.expr(f"aggregate(votes, 0L, {two_more_bits}) as fingerprint"))
-    )
+    docs = identified(docs)
+    short = _lines(docs).where(f"octet_length(line) < {_LONG_LINE_BYTES}")
+    long = _lines(docs.where(f"octet_length(text) >= {_LONG_LINE_BYTES}"))
+    long = long.where(f"octet_length(line) >= {_LONG_LINE_BYTES}")
+    return _simhash(short, counter_bits=16).union(_simhash(long, counter_bits=32))
 
 
 def block_masks(max_bits: int, fingerprints: int) -> list[int]:
@@ -103,6 +86,30 @@ def block_masks(max_bits: int, fingerprints: int) -> list[int]:
     return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(blocks, equal)]
 
 
+def _simhash(lines: DataFrame, counter_bits: int) -> DataFrame:
+    """The rows of `line_fingerprints`. Narrower counters give the same result in fewer sums."""
+    digests = (F.xxhash64(F.lit(seed), "words").alias(name) for seed, name in enumerate(_DIGEST))
+    # Passing through a generator, the digests are computed once per line and not once per word.
+    lines = lines.withColumn("words", _words("line")).select(
+        *IDENTITY, "number", F.inline(F.array(F.struct("words", *digests))), "row"
+    )
+    line = [*IDENTITY, "number", *_DIGEST, "row"]
+    words = lines.select(*line, F.explode(F.split("words", " ")).alias("word")).where("word <> ''")
+    features = words.selectExpr(*line, "xxhash64(word) as hash", f"{_WEIGHT} as weight")
+
+    # Each sum holds several counters side by side, each with the votes for one bit. With the head
+    # start added, a counter reaches its bit `mark` exactly if it has over half of the weight.
+    ones, mark = sum(2**shift for shift in range(0, 64, counter_bits)), counter_bits - 2
+    votes = [F.expr(f"sum((hash >>> {bit} & {ones}) * weight)") for bit in range(counter_bits)]
+    head_start = F.expr(f"({2**mark - 1} - sum(weight) div 2) * {ones} as head_start")
+    next_bits = f"(bits, vote) -> bits << 1 | (vote + head_start) >>> {mark} & {ones}"
+    return (
+        features.groupBy(*line)
+        .agg(F.array(*reversed(votes)).alias("votes"), head_start)
+        .select(_place(), *_DIGEST, F.expr(f"aggregate(votes, 0L, {next_bits}) as fingerprint"))
+    )
+
+
 def _without_repeats(docs: DataFrame, max_bits: int, min_percent: int) -> DataFrame:
     """The `boxed` documents with the numbers of their `removed` lines and the `text` left."""
     numbers = stored_alone(partial(_repeats, docs, max_bits, min_percent), "removed")
@@ -182,10 +189,11 @@ def _neighbours(members: DataFrame) -> DataFrame:
 
 def _spelled_in_words(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each node's line with one of a million characters per word, for edit distances in words."""
+    # These lists grow with the corpus, so they are never broadcast.
     wanted = per_key(nodes.select("node.*"), IDENTITY, F.collect_list("number").alias("numbers"))
     lines = (
         identified(docs)
-        .join(wanted, IDENTITY)
+        .join(wanted.hint("merge"), IDENTITY)
         .withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
         .withColumn("number", F.explode("numbers"))
     )
@@ -197,7 +205,13 @@ def _spelled_in_words(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    return docs.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    """The numbered lines. `row` keeps repeated rows apart, whose votes must not add up.
+
+    Sorted, the rows get the same numbers when a lost task is run again.
+    """
+    rows = docs.sortWithinPartitions(*IDENTITY).withColumn("row", F.monotonically_increasing_id())
+    lines = F.posexplode(F.split("text", "\n")).alias("number", "line")
+    return rows.select(*IDENTITY, "row", lines)
 
 
 def _words(line: Column | str) -> Column:

@@ -68,12 +68,14 @@ def test_only_the_first_line_of_each_group_stays(spark):
     lines += [f"Updated on {day} May by the staff of the site." for day in range(1, 30)]
     lines += ["", "", "---", "---", "Menu", " MENU! \r", "menú", "日本語", "日本語"]
     lines += [prose(rng, 20) for _ in range(100)] + [prose(rng, 20_000)] * 2
+    around_5000_bytes = prose(rng, 900)
+    lines += [around_5000_bytes[:length] for length in range(4650, 4850, 10)]
     rng.shuffle(lines)
     texts = ["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)]
     rows = numbered(rng, [*texts, None, "", "\n\n", "same\nsame\n"])
-    rows += [rows[3], (None, "menu\nof no id")]
+    rows += [*[rows[3]] * 200, (None, "menu\nof no id")]
     expected = brute_force(rows)
-    assert sum("Updated" in (row[1] or "") for row in set(map(lambda r: r[:2], expected))) == 1
+    assert sum("Updated" in (row[1] or "") for row in {row[:2] for row in expected}) == 1
     assert_same_rows(dedup_lines(documents(spark, rows)), expected)
 
 
