@@ -29,9 +29,9 @@ from settlebook.llm.frames import texts
 from settlebook.llm.tokenizing import (
     BATCH_BYTES,
     PerWorker,
-    WordMemo,
     ignores_white_space,
     read_tokenizer,
+    word_encoder,
 )
 
 # The last letter of a word is another symbol than the same letter inside; it is moved up by this.
@@ -110,7 +110,8 @@ class Backtracker:
 
     def encode(self, word: str) -> list[int]:
         """The ids that applying the merges in their order would give."""
-        size, length, shorter, compatible = self._size, self._length, self._shorter, self._compatible
+        size, length, shorter = self._size, self._length, self._shorter
+        compatible = self._compatible
         if len(compatible) > _REMEMBERED_PAIRS:
             compatible.clear()
         longest = [_NONE] * len(word)
@@ -164,7 +165,7 @@ class _Codec:
         self._specials = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self.encode = WordMemo(self._encode_words).encode
+        self.encode = word_encoder(definition, self._encode_words)
 
         # A string array is an offset table: the bytes of all tokens, and where each one starts.
         size = max(tokenizer.get_vocab().values()) + 1
@@ -221,7 +222,9 @@ def _encode(
         yield rows.append_column("decoded", codec.get().decode(ids)) if with_decoded else rows
 
 
-def _decode(codec: PerWorker[_Codec], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(
+    codec: PerWorker[_Codec], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch({"doc_id": batch["doc_id"], "text": codec.get().decode(batch["ids"])})
 

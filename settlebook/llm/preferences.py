@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from settlebook.llm import arrays
 from settlebook.llm.frames import per_key, stored, whole_text
-from settlebook.llm.tokenizing import PerWorker, library_encoder, read_tokenizer, with_end
+from settlebook.llm.tokenizing import Encoder, PerWorker, library_encoder, read_tokenizer, with_end
 from settlebook.operators.ordered import occurrence_rank
 
 _PARTS = ("prompt", "chosen", "rejected")
@@ -90,7 +90,7 @@ def _side(turns: DataFrame, side: str) -> DataFrame:
 
 
 def _prompt_lengths(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Per `pair`, `n_prompt_turns` and `usable`. Only digests of the turns are shuffled for this."""
+    """Per `pair`, `n_prompt_turns` and `usable`. Only the turns' digests are shuffled."""
     digest = F.struct("role", F.sha2("text", 256))
     sides = _PARTS[1:]
     beside = turns.groupBy("pair", "occurrence").agg(
@@ -121,7 +121,7 @@ def _render(
 
 
 def _render_part(
-    lists: pa.Array, encode: Callable[[pa.Array], pa.Array], template: ChatTemplate, end_id: int
+    lists: pa.Array, encode: Encoder, template: ChatTemplate, end_id: int
 ) -> tuple[pa.Array, pa.Array, pa.Array]:
     """Lists of turns as text, ids and mask. Heads are encoded apart, so no token is half masked."""
     turns, offsets = lists.flatten(), arrays.offsets_of(pc.list_value_length(lists).to_numpy())

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Sequence
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -14,13 +15,25 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from settlebook.llm.arrays import flat_lists, list_array, offsets_of
+from settlebook.llm.arrays import (
+    WHITE_SPACE,
+    binary_array,
+    flat_bytes,
+    flat_lists,
+    list_array,
+    offsets_of,
+)
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 BATCH_BYTES = 4 << 20
 
-_REMEMBERED_WORDS = 1_000_000
+_MEMO_BYTES = 48 << 20
 _WORDS_PER_CALL = 2_000
+# The end of a split pattern that parts letters, digits and other marks from each other.
+_LETTERS_APART = r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+# From an array of texts to the array of their lists of ids.
+type Encoder = Callable[[pa.Array], pa.Array]
 
 
 def read_tokenizer(path: str | None) -> str:
@@ -57,32 +70,65 @@ class PerWorker[T]:
 class WordMemo:
     """Encodes texts through the ids of their words, remembering a bounded number of words."""
 
-    def __init__(self, encode_words: Callable[[list[str]], Sequence[Sequence[int]]]):
+    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]):
         self._encode_words = encode_words
         self._words = pa.array([], pa.string())
         self._ids = id_lists([])
+        self._uses = np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        words, ids = numbered.dictionary, [self._ids]
-        for first in range(known, len(words), _WORDS_PER_CALL):
-            new_words = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
-            ids.append(id_lists(self._encode_words(new_words.tolist())))
-        ids, used = pa.concat_arrays(ids), numbered.indices[known:]
-        values, word_offsets = flat_lists(ids.take(used))
-
-        # Frequent words turn up early, so the latest words are the ones to forget.
-        keep = len(words) if len(words) <= _REMEMBERED_WORDS else _REMEMBERED_WORDS // 2
-        if words.nbytes + ids.nbytes > 128 * _REMEMBERED_WORDS:
-            keep = 0
-        self._words, self._ids = words[:keep], ids[:keep]
+        numbered = split.flatten().dictionary_encode()
+        values, word_offsets = flat_lists(self._look_up(numbered.dictionary).take(numbered.indices))
         return list_array(values, word_offsets[offsets_of(pc.list_value_length(split).to_numpy())])
 
-
-def library_encoder(definition: str, plain_specials: bool = False) -> Callable[[pa.Array], pa.Array]:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked_as >= 0)
+        places = np.full(len(words), -1)
+        places[asked_as[known]] = known
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        calls = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        ids = pa.concat_arrays([self._ids, *(id_lists(self._encode_words([*c])) for c in calls)])
+        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        self._uses = np.concatenate([self._uses + (asked_as >= 0), np.ones(len(new), np.int64)])
+        while self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            commonest = np.argsort(-self._uses, kind="stable")[: len(self._uses) * 3 // 4]
+            self._words, self._ids = self._words.take(commonest), self._ids.take(commonest)
+            self._uses = self._uses[commonest]
+        return ids.take(places)
+
+
+def word_encoder(definition: str, encode_words: Callable[[list[str]], list[list[int]]]) -> Encoder:
+    """Encodes texts through a `WordMemo`, for a tokenizer that `ignores_white_space`."""
+    memo, parsed = WordMemo(encode_words), json.loads(definition)
+    steps = (parsed["normalizer"] or {}).get("normalizers", [])
+    splits = parsed["pre_tokenizer"].get("pretokenizers", [{}])
+    if (
+        {"type": "Lowercase"} in steps
+        and splits[0].get("pattern", {}).get("Regex", "").endswith(_LETTERS_APART)
+        and all(re.fullmatch(r"<[\w|/]+>", token["content"]) for token in parsed["added_tokens"])
+    ):
+        return lambda texts: memo.encode(_with_fewer_spellings(texts))
+    return memo.encode
+
+
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """'Word,' as 'word ,', where only ASCII is involved. The tokenizer would do the same."""
+    data, offsets = flat_bytes(texts)
+    data = np.concatenate([data, [np.uint8(ord(" "))]])
+    capitals = np.flatnonzero(data - np.uint8(ord("A")) < 26)
+    starts_word = np.isin(data[capitals - 1], list(WHITE_SPACE)) & (data[capitals + 1] < 128)
+    data[capitals[starts_word]] |= 32
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    marks = marks[(data[marks - 1] | 32) - np.uint8(ord("a")) < 26]
+    return binary_array(np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets))
+
+
+def library_encoder(definition: str, plain_specials: bool = False) -> Encoder:
     """Encodes texts with the tokenizers library, adding and truncating nothing.
 
     With `plain_specials`, the string of a special token in a text is ordinary text.
@@ -97,7 +143,7 @@ def library_encoder(definition: str, plain_specials: bool = False) -> Callable[[
         return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     if ignores_white_space(definition):
-        return WordMemo(encode_each).encode
+        return word_encoder(definition, encode_each)
     return lambda texts: id_lists(encode_each(texts.to_pylist()))
 
 
