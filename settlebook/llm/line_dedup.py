@@ -26,6 +26,7 @@ from settlebook.llm.components import (
     with_root,
 )
 from settlebook.llm.frames import IDENTITY, boxed, identified, per_key, stored, stored_alone
+from settlebook.streaming.runner import near_keys_of
 
 _DIGEST = ["digest_low", "digest_high"]
 _WEIGHT = "if(word < ':', 1, 4 * least(octet_length(word), 10))"
@@ -43,10 +44,11 @@ def dedup_lines(docs: DataFrame, max_bits: int = 3, min_percent: int = 80) -> Da
     with null last, and then of the smallest line number. Lines without a word always stay, and so
     do null and empty texts. Repeated rows get the same answer; other columns are ignored.
     """
+    breaks = F.expr("octet_length(doc.text) - octet_length(replace(doc.text, '\\n'))")
     return _without_repeats(docs.select("doc_id", "text"), max_bits, min_percent).select(
         "doc.doc_id",
         "text",
-        F.coalesce(F.array_size(F.split("doc.text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(breaks + 1, F.lit(0)).cast("long").alias("n_lines"),
         "removed",
     )
 
@@ -100,14 +102,13 @@ def _simhash(lines: DataFrame, counter_bits: int) -> DataFrame:
     # Each sum holds several counters side by side, each with the votes for one bit. With the head
     # start added, a counter reaches its bit `mark` exactly if it has over half of the weight.
     ones, mark = sum(2**shift for shift in range(0, 64, counter_bits)), counter_bits - 2
-    votes = [F.expr(f"sum((hash >>> {bit} & {ones}) * weight)") for bit in range(counter_bits)]
-    head_start = F.expr(f"({2**mark - 1} - sum(weight) div 2) * {ones} as head_start")
-    next_bits = f"(bits, vote) -> bits << 1 | (vote + head_start) >>> {mark} & {ones}"
-    return (
-        features.groupBy(*line)
-        .agg(F.array(*reversed(votes)).alias("votes"), head_start)
-        .select(_place(), *_DIGEST, F.expr(f"aggregate(votes, 0L, {next_bits}) as fingerprint"))
+    head_start = f"({2**mark - 1} - (sum(weight) >> 1)) * {ones}"
+    bits = " | ".join(
+        f"(((sum((hash >>> {bit} & {ones}) * weight) + {head_start}) >>> {mark} & {ones}) << {bit})"
+        for bit in range(counter_bits)
     )
+    fingerprints = features.groupBy(*line).agg(F.expr(f"{bits} as fingerprint"))
+    return fingerprints.select(_place(), *_DIGEST, "fingerprint")
 
 
 def _without_repeats(docs: DataFrame, max_bits: int, min_percent: int) -> DataFrame:
@@ -192,7 +193,7 @@ def _spelled_in_words(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     # These lists grow with the corpus, so they are never broadcast.
     wanted = per_key(nodes.select("node.*"), IDENTITY, F.collect_list("number").alias("numbers"))
     lines = (
-        identified(docs)
+        near_keys_of(identified(docs), nodes.select("node.id"), "id")
         .join(wanted.hint("merge"), IDENTITY)
         .withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
         .withColumn("number", F.explode("numbers"))
