@@ -96,7 +96,7 @@ def _simhash(lines: DataFrame, counter_bits: int) -> DataFrame:
         *IDENTITY, "number", F.inline(F.array(F.struct("words", *digests))), "row"
     )
     line = [*IDENTITY, "number", *_DIGEST, "row"]
-    words = lines.select(*line, F.explode(F.split("words", " ")).alias("word")).where("word <> ''")
+    words = lines.select(*line, F.explode("words").alias("word"))
     features = words.selectExpr(*line, "xxhash64(word) as hash", f"{_WEIGHT} as weight")
 
     # Each sum holds several counters side by side, each with the votes for one bit. With the head
@@ -198,7 +198,7 @@ def _spelled_in_words(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         .withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
         .withColumn("number", F.explode("numbers"))
     )
-    words = F.array_remove(F.split(_words(F.expr("lines[number]")), " "), "")
+    words = _words(F.expr("lines[number]"))
     code_points = F.transform(words, lambda word: F.pmod(F.xxhash64(word), 2**20) + 2**16)
     codes = F.transform(code_points, lambda code_point: F.lpad(F.hex(code_point), 8, "0"))
     spelled = F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
@@ -216,8 +216,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _words(line: Column | str) -> Column:
-    """A line in lower case, with blanks in place of all that is no letter or digit."""
-    return F.regexp_replace(F.lower(line), r"[^a-z \p{L}\p{M}\p{N}]", " ")
+    """A line's runs of letters and digits, in lower case."""
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
 
 
 def _place() -> Column:
