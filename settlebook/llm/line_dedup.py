@@ -5,11 +5,13 @@ SimHash fingerprints of their words differ in few bits and few word edits turn o
 Of each connected group, only the first occurrence stays.
 
 If fingerprints that differ in at most k bits are cut into k + m blocks, then m of the blocks are
-equal (Manku et al., 2007). So equi-joins on every choice of m blocks find all close pairs.
+equal (Manku et al., 2007). So equi-joins on every choice of m blocks find all close pairs. So do
+fewer and shorter keys within each half, as one half differs in at most k / 2 bits.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from itertools import combinations
 
@@ -80,12 +82,21 @@ def block_masks(max_bits: int, fingerprints: int) -> list[int]:
     """
     if not 0 <= max_bits <= 12:
         raise ValueError("max_bits must be from 0 to 12")
-    equal = 2
-    while fingerprints > _CHANCE_BUCKET_ROWS * 2 ** (64 * equal / (max_bits + equal)):
+    key_bits = math.log2(max(1, fingerprints / _CHANCE_BUCKET_ROWS))
+    widths = [64, 32] if key_bits < 30 else [64]
+    return min((_masks_within(width, max_bits, key_bits) for width in widths), key=len)
+
+
+def _masks_within(width: int, max_bits: int, key_bits: float) -> list[int]:
+    """Masks of about `key_bits` bits or more, each within one part of `width` bits."""
+    differing, equal = max_bits * width // 64, 2
+    while width * equal / (differing + equal) < key_bits:
         equal += 1
-    cuts = [64 * block // (max_bits + equal) for block in range(max_bits + equal + 1)]
+    cuts = [width * block // (differing + equal) for block in range(differing + equal + 1)]
     blocks = [2**high - 2**low for low, high in zip(cuts, cuts[1:])]
-    return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(blocks, equal)]
+    keys = map(sum, combinations(blocks, equal))
+    masks = (key << start for key in keys for start in range(0, 64, width))
+    return [(mask + 2**63) % 2**64 - 2**63 for mask in masks]
 
 
 def _simhash(lines: DataFrame, counter_bits: int) -> DataFrame:

@@ -91,10 +91,12 @@ def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("fingerprints", [0, 10**12])
-def test_some_block_key_survives_any_three_flipped_bits(fingerprints):
-    masks = block_masks(3, fingerprints)
-    for bits in combinations(range(64), 3):
+@pytest.mark.parametrize("max_bits", range(4))
+@pytest.mark.parametrize("fingerprints", [0, 10**8, 10**10, 10**12])
+def test_some_block_key_survives_the_flipped_bits(max_bits, fingerprints):
+    masks = block_masks(max_bits, fingerprints)
+    assert all(fingerprints <= 64 * 2 ** (mask % 2**64).bit_count() for mask in masks)
+    for bits in combinations(range(64), max_bits):
         flipped = sum(1 << bit for bit in bits)
         assert any(not mask & flipped for mask in masks)
 
