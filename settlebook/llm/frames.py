@@ -48,10 +48,12 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("doc"), *identity())
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def stored(
+    rows: DataFrame, label: str, write: Callable[[DataFrame, str], DataFrame] = materialize
+) -> DataFrame:
     """A working table of `rows`. The shuffle files behind it are given up once it is written."""
     with configured(rows.sparkSession, _DROP_SHUFFLE_FILES):
-        return materialize(rows, label)
+        return write(rows, label)
 
 
 def stored_alone(build: Callable[[], DataFrame], label: str) -> DataFrame:

@@ -1,19 +1,19 @@
 """Removing lines that repeat across a corpus, exactly or nearly, in Spark SQL alone.
 
-A line is reduced to its lower-case words of letters and digits. Two lines are linked if the
-SimHash fingerprints of their words differ in few bits and few word edits turn one into the other.
-Of each connected group, only the first occurrence stays.
-
-If fingerprints that differ in at most k bits are cut into k + m blocks, then m of the blocks are
-equal (Manku et al., 2007). So equi-joins on every choice of m blocks find all close pairs. So do
-fewer and shorter keys within each half, as one half differs in at most k / 2 bits.
+A line is reduced to its lower-case words of letters and digits. Two lines are linked if few word
+edits turn one into the other. Of each connected group, only the first occurrence stays.
+
+An edit spoils at most q of a line's runs of q words. So if all lines list their runs in one order,
+two lines k edits apart share one of their first q * k + 1 (prefix filtering, Chaudhuri et al.,
+2006), and an equi-join on those finds every link. Rare runs come first, so few lines meet by
+chance. Lines that meet in crowds, as around a much quoted passage, are joined on their rarest
+single words instead, which loses no link either.
 """
 
 from __future__ import annotations
 
 import math
 from functools import partial
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,26 +28,30 @@ from settlebook.llm.components import (
     with_root,
 )
 from settlebook.llm.frames import IDENTITY, boxed, identified, per_key, stored, stored_alone
+from settlebook.sources.storage import working_tables
 from settlebook.streaming.runner import near_keys_of
 
 _DIGEST = ["digest_low", "digest_high"]
-_WEIGHT = "if(word < ':', 1, 4 * least(octet_length(word), 10))"
-# The words of a shorter line weigh less than 2**15 together.
-_LONG_LINE_BYTES = 5000
-_CHANCE_BUCKET_ROWS = 16
+_WORD_CODES = 2**20
+
+# These decide how much is compared, and never which lines are linked.
+_LONGEST_RUN = 3
+_FREQUENCY_SLOTS = 2**14
+_FREQUENCY_LINES = 50_000
+_CROWD_ROWS = 16
 _CHAIN_ROWS = 500
 
 
-def dedup_lines(docs: DataFrame, max_bits: int = 3, min_percent: int = 80) -> DataFrame:
+def dedup_lines(docs: DataFrame, *, min_percent: int = 80) -> DataFrame:
     """Per row: `doc_id`, the `text` that is left, `n_lines` and the `removed` line numbers from 0.
 
-    Lines are linked if their fingerprints differ in at most `max_bits` and their word edit
-    similarity is at least `min_percent`. The first occurrence is that of the smallest `doc_id`,
-    with null last, and then of the smallest line number. Lines without a word always stay, and so
-    do null and empty texts. Repeated rows get the same answer; other columns are ignored.
+    Lines are linked if their word edit similarity, 1 - edits / words of the longer line, is at
+    least `min_percent`. The first occurrence is that of the smallest `doc_id`, with null last, and
+    then of the smallest line number. Lines without a word always stay, and so do null and empty
+    texts. Repeated rows get the same answer; other columns are ignored.
     """
     breaks = F.expr("octet_length(doc.text) - octet_length(replace(doc.text, '\\n'))")
-    return _without_repeats(docs.select("doc_id", "text"), max_bits, min_percent).select(
+    return _without_repeats(docs.select("doc_id", "text"), min_percent).select(
         "doc.doc_id",
         "text",
         F.coalesce(breaks + 1, F.lit(0)).cast("long").alias("n_lines"),
@@ -55,76 +59,18 @@ def dedup_lines(docs: DataFrame, max_bits: int = 3, min_percent: int = 80) -> Da
     )
 
 
-def drop_repeated_lines(docs: DataFrame, max_bits: int = 3, min_percent: int = 80) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, *, min_percent: int = 80) -> DataFrame:
     """`docs` with the texts of `dedup_lines`, less those that it left with nothing but blanks."""
-    rows = _without_repeats(docs, max_bits, min_percent)
+    rows = _without_repeats(docs, min_percent)
     staying = rows.where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
     return staying.withColumn("doc", F.col("doc").withField("text", F.col("text"))).select("doc.*")
 
 
-def line_fingerprints(docs: DataFrame) -> DataFrame:
-    """Each line that has a word: its `place`, a 128-bit digest of its words and its `fingerprint`.
-
-    Longer words weigh more, so that function words don't make all lines alike. Words that start
-    with a digit weigh very little, so that dates and counters seldom move a bit.
-    """
-    docs = identified(docs)
-    short = _lines(docs).where(f"octet_length(line) < {_LONG_LINE_BYTES}")
-    long = _lines(docs.where(f"octet_length(text) >= {_LONG_LINE_BYTES}"))
-    long = long.where(f"octet_length(line) >= {_LONG_LINE_BYTES}")
-    return _simhash(short, counter_bits=16).union(_simhash(long, counter_bits=32))
-
-
-def block_masks(max_bits: int, fingerprints: int) -> list[int]:
-    """Bit masks, under one of which any two fingerprints at most `max_bits` apart are equal.
-
-    More fingerprints get longer keys, so that few meet by chance. The pairs found are the same.
-    """
-    if not 0 <= max_bits <= 12:
-        raise ValueError("max_bits must be from 0 to 12")
-    key_bits = math.log2(max(1, fingerprints / _CHANCE_BUCKET_ROWS))
-    widths = [64, 32] if key_bits < 30 else [64]
-    return min((_masks_within(width, max_bits, key_bits) for width in widths), key=len)
-
-
-def _masks_within(width: int, max_bits: int, key_bits: float) -> list[int]:
-    """Masks of about `key_bits` bits or more, each within one part of `width` bits."""
-    differing, equal = max_bits * width // 64, 2
-    while width * equal / (differing + equal) < key_bits:
-        equal += 1
-    cuts = [width * block // (differing + equal) for block in range(differing + equal + 1)]
-    blocks = [2**high - 2**low for low, high in zip(cuts, cuts[1:])]
-    keys = map(sum, combinations(blocks, equal))
-    masks = (key << start for key in keys for start in range(0, 64, width))
-    return [(mask + 2**63) % 2**64 - 2**63 for mask in masks]
-
-
-def _simhash(lines: DataFrame, counter_bits: int) -> DataFrame:
-    """The rows of `line_fingerprints`. Narrower counters give the same result in fewer sums."""
-    digests = (F.xxhash64(F.lit(seed), "words").alias(name) for seed, name in enumerate(_DIGEST))
-    # Passing through a generator, the digests are computed once per line and not once per word.
-    lines = lines.withColumn("words", _words("line")).select(
-        *IDENTITY, "number", F.inline(F.array(F.struct("words", *digests))), "row"
-    )
-    line = [*IDENTITY, "number", *_DIGEST, "row"]
-    words = lines.select(*line, F.explode("words").alias("word"))
-    features = words.selectExpr(*line, "xxhash64(word) as hash", f"{_WEIGHT} as weight")
-
-    # Each sum holds several counters side by side, each with the votes for one bit. With the head
-    # start added, a counter reaches its bit `mark` exactly if it has over half of the weight.
-    ones, mark = sum(2**shift for shift in range(0, 64, counter_bits)), counter_bits - 2
-    head_start = f"({2**mark - 1} - (sum(weight) >> 1)) * {ones}"
-    bits = " | ".join(
-        f"(((sum((hash >>> {bit} & {ones}) * weight) + {head_start}) >>> {mark} & {ones}) << {bit})"
-        for bit in range(counter_bits)
-    )
-    fingerprints = features.groupBy(*line).agg(F.expr(f"{bits} as fingerprint"))
-    return fingerprints.select(_place(), *_DIGEST, "fingerprint")
-
-
-def _without_repeats(docs: DataFrame, max_bits: int, min_percent: int) -> DataFrame:
+def _without_repeats(docs: DataFrame, min_percent: int) -> DataFrame:
     """The `boxed` documents with the numbers of their `removed` lines and the `text` left."""
-    numbers = stored_alone(partial(_repeats, docs, max_bits, min_percent), "removed")
+    if not 1 <= min_percent <= 100:
+        raise ValueError("min_percent must be from 1 to 100")
+    numbers = stored_alone(partial(_repeats, docs, min_percent), "removed")
     lines = F.when(F.col("removed").isNotNull(), F.split("doc.text", "\n"))
     staying = "array_except(sequence(0, size(lines) - 1), removed)"
     rest = f"array_join(transform({staying}, number -> lines[number]), '\\n')"
@@ -140,49 +86,124 @@ def _without_repeats(docs: DataFrame, max_bits: int, min_percent: int) -> DataFr
     )
 
 
-def _repeats(docs: DataFrame, max_bits: int, min_percent: int) -> DataFrame:
+def _repeats(docs: DataFrame, min_percent: int) -> DataFrame:
     """Per document, as `removed` the numbers of its lines that are not the first of their group."""
-    lines = stored(line_fingerprints(docs), "lines")
-    masks = F.lit(block_masks(max_bits, lines.count())).cast("array<long>")
-    not_alone = stored(_not_alone(lines, masks, max_bits), "fingerprints")
-    suspects = stored(lines.join(not_alone, "fingerprint", "left_semi"), "suspects")
-    nodes = per_key(suspects, [*_DIGEST, "fingerprint"], F.min("place").alias("node"))
-    nodes = stored(nodes, "nodes")
-
-    variants = nodes.join(not_alone.where("has_variants"), "fingerprint", "left_semi")
-    variants = stored(variants.select("node", "fingerprint"), "variants")
-    members = stored(_in_buckets(variants, masks), "members")
-    contents = stored(_spelled_in_words(docs, variants), "contents")
+    places, nodes = _distinct_lines(docs)
+    groups = with_root(nodes.drop("codes"), _roots(nodes, min_percent))
+    groups = stored(groups, "groups")
+    firsts = groups.join(per_key(groups, ["root"], F.min("earliest").alias("first")), "root")
+    firsts = firsts.where("copies > 1 or earliest <> first").select(*_DIGEST, "first")
+    repeats = places.join(firsts, _DIGEST).where("place <> first").select("place.*")
+    return repeats.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("number")).alias("removed"))
+
+
+def _distinct_lines(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each line's `place` and digest, and per digest a `node` with the `codes` of its words."""
+    with working_tables() as keep:
+        lines = stored(_coded_lines(docs), "lines")
+        nodes = lines.groupBy(*_DIGEST).agg(
+            F.min("place").alias("earliest"),
+            F.count("*").alias("copies"),
+            F.first("codes").alias("codes"),
+        )
+        nodes = nodes.withColumn("node", F.monotonically_increasing_id())
+        return keep(lines.drop("codes"), "places"), stored(nodes, "nodes", keep)
+
+
+def _coded_lines(docs: DataFrame) -> DataFrame:
+    """Each line that has a word: its `place`, a 128-bit digest of its words and their `codes`."""
+    numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")
+    lines = identified(docs).select(*IDENTITY, numbered)
+    # Passing through a generator, the words are extracted once and not once per use.
+    lines = lines.withColumn("words", F.explode(F.array(_words("line")))).where("size(words) > 0")
+    return lines.select(
+        F.struct(*IDENTITY, "number").alias("place"),
+        *(F.xxhash64(F.lit(seed), "words").alias(name) for seed, name in enumerate(_DIGEST)),
+        F.expr(f"transform(words, word -> int(xxhash64(word) & {_WORD_CODES - 1})) as codes"),
+    )
+
+
+def _roots(nodes: DataFrame, min_percent: int) -> DataFrame:
+    """The result of `smallest_connected` for all links between the `nodes`."""
+    members = stored(_sharing_a_run(nodes, min_percent), "members")
+    sizes = per_key(members, ["bucket"], F.expr(f"count(*) > {_CROWD_ROWS} as crowded"))
+    members = stored(members.join(sizes, "bucket"), "members")
+    variants = stored(_among(nodes.select("node", "codes"), members), "variants")
+    contents = stored(variants.select("node", _spelled("codes").alias("content")), "contents")
+    crowd = stored(_among(variants, members.where("crowded")), "crowd")
+    by_word = stored(_by_rarest_words(crowd, min_percent), "members")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        close = pairs.where(f"bit_count(a.fingerprint ^ b.fingerprint) <= {max_bits}")
         longer = "greatest(length(a_content), length(b_content))"
         edits = f"levenshtein(a_content, b_content, int({100 - min_percent}L * {longer} div 100))"
-        candidates = with_contents(distinct_pairs(close), contents)
-        return candidates.where(f"{edits} >= 0").select("a", "b")
-
-    roots = smallest_connected(confirmed(_neighbours(members)))
-    unsettled = stored(mixed_buckets(members, roots), "members")
-    roots = with_links(roots, confirmed(across_groups(unsettled, unsettled.where("not in_main"))))
-    firsts = with_root(nodes, roots).select(*_DIGEST, "root")
-    repeats = suspects.join(firsts, _DIGEST).where("place <> root").select("place.*")
-    return repeats.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("number")).alias("removed"))
+        return with_contents(pairs, contents).where(f"{edits} >= 0").select("a", "b")
+
+    def possible(pairs: DataFrame) -> DataFrame:
+        enough = f"100L * least(a.rest, b.rest) >= {min_percent}L * greatest(a.size, b.size)"
+        return distinct_pairs(pairs.where(enough))
+
+    few = members.where("not crowded")
+    pairs = distinct_pairs(few.alias("a").join(few.alias("b"), "bucket").where("a.node < b.node"))
+    roots = smallest_connected(confirmed(pairs.union(possible(_neighbours(by_word)))))
+    unsettled = stored(mixed_buckets(by_word, roots), "members")
+    rest = across_groups(unsettled, unsettled.where("not in_main"))
+    return with_links(roots, confirmed(possible(rest)))
+
+
+def _sharing_a_run(nodes: DataFrame, min_percent: int) -> DataFrame:
+    """Each `node` with, as `bucket`, those of its rarest runs that are among another's rarest.
+
+    A linked line, even a longer one, lacks at most `width` * `slack` runs per 100 words of this.
+    """
+    slack = 100 - min_percent
+    width = min(_LONGEST_RUN, 99 // max(1, slack))
+    commonness = _commonness(nodes)
+    table = F.split(F.lit(",".join(map(str, commonness))), ",").cast("array<long>")
+    levels = F.transform("codes", lambda code: F.get(table, code.bitwiseAND(_FREQUENCY_SLOTS - 1)))
+
+    def padded(values: Column, edge: int) -> Column:
+        edges = F.array_repeat(F.lit(edge), width - 1)
+        return F.concat(edges, values, edges)
+
+    codes, levels = padded(F.col("codes"), -1), padded(levels, max(commonness) + 8)
+    editable = nodes.where(f"{slack}L * size(codes) >= {min_percent}").select(
+        "node",
+        F.expr(f"int({width * slack}L * size(codes) div 100) + 1 as needed"),
+        F.inline(F.array(F.struct(codes.alias("codes"), levels.alias("levels")))),
+    )
+    places = ["at", *(f"at + {step}" for step in range(1, width))]
+    level = " + ".join(f"levels[{place}]" for place in places)
+    words = ", ".join(f"codes[{place}]" for place in places)
+    run = f"shiftleft({level}, 40) | shiftrightunsigned(xxhash64({words}), 24)"
+    runs = f"sort_array(transform(sequence(0, size(codes) - {width}), at -> {run}))"
+    keyed = editable.selectExpr("node", f"explode(array_distinct(slice({runs}, 1, needed))) bucket")
+    meets = F.expr("a.bucket = b.bucket and a.node <> b.node")
+    return keyed.alias("a").join(keyed.alias("b").hint("merge"), meets, "left_semi")
 
 
-def _not_alone(lines: DataFrame, masks: Column, max_bits: int) -> DataFrame:
-    """The fingerprints of repeated lines, and as `has_variants` those close to another line's."""
-    varied = F.expr("min(digest_low) <> max(digest_low) as has_variants")
-    counted = stored(lines.groupBy("fingerprint").agg(varied, F.expr("count(*) as n")), "counts")
-    keyed = _in_buckets(counted.select("fingerprint"), masks)
-    close = f"bit_count(a.fingerprint ^ b.fingerprint) between 1 and {max_bits}"
-    meets = F.expr(f"a.bucket = b.bucket and {close}")
-    near = keyed.alias("a").join(keyed.alias("b"), meets, "left_semi")
-    return counted.where("n > 1").drop("n").union(near.selectExpr("fingerprint", "true"))
+def _commonness(nodes: DataFrame) -> list[int]:
+    """Per slot of word codes, a rough logarithm of its frequency. Any list gives the same links."""
+    sample = nodes.sample(min(1.0, _FREQUENCY_LINES / max(1, nodes.count())), seed=0)
+    slots = sample.selectExpr("explode(codes) as code").groupBy(F.col("code") % _FREQUENCY_SLOTS)
+    counts = dict(slots.count().collect())
+    return [round(2 * math.log2(1 + counts.get(slot, 0))) for slot in range(_FREQUENCY_SLOTS)]
 
 
-def _in_buckets(rows: DataFrame, masks: Column) -> DataFrame:
-    masked = rows.withColumn("mask", F.explode(masks))
-    return masked.selectExpr(*rows.columns, "fingerprint & mask as bucket")
+def _by_rarest_words(nodes: DataFrame, min_percent: int) -> DataFrame:
+    """Each `node` of `size` words with, as `bucket`, one more of its rarest than a link can lack.
+
+    `rest` counts the words from that one on: the most it shares with a line that has no rarer one.
+    """
+    words = nodes.selectExpr("node", "size(codes) as size", "explode(codes) as bucket")
+    uses = per_key(words, ["bucket"], F.count("*").alias("uses"))
+    rarest_first = Window.partitionBy("node").orderBy("uses", "bucket")
+    return (
+        words.join(uses, "bucket")
+        .withColumn("rest", F.col("size") + 1 - F.rank().over(rarest_first))
+        .where(f"100L * rest >= {min_percent}L * size")
+        .select("node", "size", "rest", "bucket")
+        .distinct()
+    )
 
 
 def _neighbours(members: DataFrame) -> DataFrame:
@@ -192,44 +213,25 @@ def _neighbours(members: DataFrame) -> DataFrame:
     """
     crowds = per_key(members, ["bucket"], F.count("*").alias("crowd")).where("crowd > 1")
     chain = F.expr(f"pmod(xxhash64(bucket, node), crowd div {_CHAIN_ROWS} + 1)")
-    in_order = Window.partitionBy("bucket", chain).orderBy("fingerprint", "node")
-    member = F.struct("node", "fingerprint")
+    in_order = Window.partitionBy("bucket", chain).orderBy("size", "node")
+    member = F.struct("node", "size", "rest")
     return members.join(crowds, "bucket").select(
         member.alias("a"), F.lag(member).over(in_order).alias("b")
     )
 
 
-def _spelled_in_words(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each node's line with one of a million characters per word, for edit distances in words."""
-    # These lists grow with the corpus, so they are never broadcast.
-    wanted = per_key(nodes.select("node.*"), IDENTITY, F.collect_list("number").alias("numbers"))
-    lines = (
-        near_keys_of(identified(docs), nodes.select("node.id"), "id")
-        .join(wanted.hint("merge"), IDENTITY)
-        .withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
-        .withColumn("number", F.explode("numbers"))
-    )
-    words = _words(F.expr("lines[number]"))
-    code_points = F.transform(words, lambda word: F.pmod(F.xxhash64(word), 2**20) + 2**16)
-    codes = F.transform(code_points, lambda code_point: F.lpad(F.hex(code_point), 8, "0"))
-    spelled = F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
-    return lines.select(_place().alias("node"), spelled.alias("content")).distinct()
+def _among(nodes: DataFrame, members: DataFrame) -> DataFrame:
+    # This list grows with the corpus, so it is never broadcast.
+    wanted = stored(members.select("node").distinct(), "wanted")
+    return near_keys_of(nodes, wanted, "node").join(wanted.hint("merge"), "node", "left_semi")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """The numbered lines. `row` keeps repeated rows apart, whose votes must not add up.
-
-    Sorted, the rows get the same numbers when a lost task is run again.
-    """
-    rows = docs.sortWithinPartitions(*IDENTITY).withColumn("row", F.monotonically_increasing_id())
-    lines = F.posexplode(F.split("text", "\n")).alias("number", "line")
-    return rows.select(*IDENTITY, "row", lines)
+def _spelled(codes: str) -> Column:
+    """A line with one of a million characters per word, for edit distances in words."""
+    code_points = F.transform(codes, lambda code: F.lpad(F.hex(code + 2**16), 8, "0"))
+    return F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
 
 
 def _words(line: Column | str) -> Column:
     """A line's runs of letters and digits, in lower case."""
     return F.regexp_extract_all(F.lower(line), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
-
-
-def _place() -> Column:
-    return F.struct(*IDENTITY, "number").alias("place")

@@ -3,28 +3,18 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 import regex
-import xxhash
 
-from settlebook.llm.line_dedup import block_masks, dedup_lines, drop_repeated_lines
+from settlebook.llm.line_dedup import dedup_lines, drop_repeated_lines
 from settlebook.llm.queries import line_dedup
 from tests.llm.corpus import documents, edited, in_id_order, numbered, prose, stated
 from tests.llm.test_near_dedup import first_of_group
 from tests.support import assert_same_rows
 
-SPARK_HASH_SEED = 42
-
-
-def simhash(words):
-    weights = (1 if word[0] in "0123456789" else 4 * min(len(word.encode()), 10) for word in words)
-    hashes = (xxhash.xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in words)
-    hashed = list(zip(hashes, weights))
-    votes = (sum(weight if h >> bit & 1 else -weight for h, weight in hashed) for bit in range(64))
-    return sum(1 << bit for bit, vote in enumerate(votes) if vote > 0)
-
 
 def edit_distance(a, b):
     costs = list(range(len(b) + 1))
@@ -35,19 +25,21 @@ def edit_distance(a, b):
     return costs[-1]
 
 
-def brute_force(rows):
+def brute_force(rows, min_percent=80):
     def words(line):
         return tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
     split = {row: [] if row[1] is None else row[1].split("\n") for row in in_id_order(rows)}
     distinct = list(dict.fromkeys(w for lines in split.values() for w in map(words, lines) if w))
-    prints = list(map(simhash, distinct))
-    links = (
-        (a, b)
-        for a, b in combinations(range(len(distinct)), 2)
-        if (prints[a] ^ prints[b]).bit_count() <= 3
-        and 5 * edit_distance(distinct[a], distinct[b]) <= max(len(distinct[a]), len(distinct[b]))
-    )
+    bags = [{(word, k) for word, n in Counter(w).items() for k in range(n)} for w in distinct]
+
+    def similar(a, b):
+        longer = max(len(distinct[a]), len(distinct[b]))
+        allowed = (100 - min_percent) * longer // 100
+        unshared = longer - len(bags[a] & bags[b])
+        return unshared <= allowed and edit_distance(distinct[a], distinct[b]) <= allowed
+
+    links = (pair for pair in combinations(range(len(distinct)), 2) if similar(*pair))
     group, seen, answers = dict(zip(distinct, first_of_group(len(distinct), links))), set(), {}
     for row, lines in split.items():
         removed = []
@@ -91,14 +83,33 @@ def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("max_bits", range(4))
-@pytest.mark.parametrize("fingerprints", [0, 10**8, 10**10, 10**12])
-def test_some_block_key_survives_the_flipped_bits(max_bits, fingerprints):
-    masks = block_masks(max_bits, fingerprints)
-    assert all(fingerprints <= 64 * 2 ** (mask % 2**64).bit_count() for mask in masks)
-    for bits in combinations(range(64), max_bits):
-        flipped = sum(1 << bit for bit in bits)
-        assert any(not mask & flipped for mask in masks)
+@pytest.mark.parametrize("min_percent", [40, 60, 80, 100])
+def test_every_pair_up_to_the_threshold_is_linked_and_none_beyond(spark, min_percent):
+    rng, texts = random.Random(8), []
+    for size in range(1, 32):
+        allowed = (100 - min_percent) * size // 100
+        for edits in (allowed, allowed + 1):
+            for dropped, added in ((1, 1), (1, 0), (0, 1)):
+                base = prose(rng, size).split()
+                variant = list(base)
+                # Evenly spread edits leave the fewest runs of words whole.
+                for edit in reversed(range(edits)):
+                    at = (2 * edit + 1) * size // (2 * edits)
+                    variant[at : at + dropped] = prose(rng, added).split()
+                texts.append(f"{' '.join(base)}\n{' '.join(variant)}")
+    rows = numbered(rng, texts)
+    found = dedup_lines(documents(spark, rows), min_percent=min_percent)
+    assert_same_rows(found, brute_force(rows, min_percent))
+
+
+def test_variants_are_found_among_many_lines_that_quote_one_passage(spark):
+    rng = random.Random(9)
+    passage = prose(rng, 20)
+    lines = [f"{passage} {prose(rng, rng.randint(4, 9))}" for _ in range(80)]
+    lines += [edited(rng, line, rng.randint(4, 6)) for line in lines]
+    lines += [" ".join(rng.choices(["ba", "ke"], k=rng.randint(4, 24))) for _ in range(80)]
+    rows = numbered(rng, lines)
+    assert_same_rows(dedup_lines(documents(spark, rows)), brute_force(rows))
 
 
 def test_sample_corpus(spark, small_dir):
