@@ -32,7 +32,8 @@ REVERSAL_ALERTS = (
 
 
 def landed_orders_table(spark: SparkSession, output: str) -> AppendedTable:
-    return AppendedTable(spark, f"{output}/landed_orders", LANDED_ORDERS, "sale_date")
+    path = f"{output}/landed_orders"
+    return AppendedTable(spark, path, LANDED_ORDERS, "sale_date", gather_dates=False)
 
 
 def reversal_alerts_table(spark: SparkSession, output: str) -> AppendedTable:
@@ -48,15 +49,14 @@ def start_order_landing(
     rejected = f"{SCHEMAS['platform_orders']}, reason string"
     quarantine = AppendedTable(spark, f"{output}/order_quarantine", rejected)
     reasons = ", ".join(f"if({c} is null, 'null_{c}', null)" for c in NEEDED_TO_SETTLE)
-    same_order = F.expr(" and ".join(f"new.{c} <=> seen.{c}" for c in ORDER_COLUMNS))
+    sale_date = F.expr("date(sold_at) as sale_date")
 
     def land(usable: DataFrame, increment: int) -> None:
-        new = usable.selectExpr(*ORDER_COLUMNS, "date(sold_at) as sale_date")
+        new = usable.select(*ORDER_COLUMNS, sale_date)
         days = partition_values(new, "sale_date")
         seen = in_partitions(landed.read(before=increment), "sale_date", days)
         seen = near_keys_of(seen, new, "order_id")
-        unseen = new.distinct().alias("new").join(seen.alias("seen"), same_order, "left_anti")
-        landed.append(unseen, increment)
+        landed.append(_unseen(new, seen).select("*", sale_date), increment)
 
     def apply(rows: DataFrame, increment: int) -> None:
         checked = rows.selectExpr("*", f"concat_ws(', ', {reasons}) as reason")
@@ -70,6 +70,15 @@ def start_order_landing(
     return start_increments(orders, apply, checkpoint, interval, compact=[landed, quarantine])
 
 
+def _unseen(new: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct orders of `new` that are not in `seen`. One shuffle serves for both."""
+    sides = new.selectExpr(*ORDER_COLUMNS, "false as seen").union(
+        seen.selectExpr(*ORDER_COLUMNS, "true")
+    )
+    orders = sides.groupBy(*ORDER_COLUMNS).agg(F.expr("any(seen) as seen"))
+    return orders.where("not seen").drop("seen")
+
+
 def stream_order_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The order stream without its redeliveries. An order sent with another payout stays."""
     output = output_folder(spark, output, "landed-orders")
