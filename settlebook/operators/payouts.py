@@ -19,6 +19,8 @@ BATCH = ["platform", "branch", "batch_date"]
 IS_ACTIVE = "status = '1'"
 MAX_DAYS_UNTIL_DUE = 3
 
+_MAPPING = "if(branch_id is null, 'unmapped', 'mapped')"
+
 
 def with_batch_date(sales: DataFrame) -> DataFrame:
     """Add `batch_date`, the day under which the platform settles a `sale_date`."""
@@ -143,7 +145,7 @@ def resolve_branch(batches: DataFrame, branches: DataFrame) -> DataFrame:
             "coalesce(named.segment, aliased.segment) as segment",
             "expected_amount",
         )
-        .withColumn("mapping", F.expr("if(branch_id is null, 'unmapped', 'mapped')"))
+        .withColumn("mapping", F.expr(_MAPPING))
     )
 
 
@@ -153,6 +155,19 @@ def with_trace(resolved: DataFrame) -> DataFrame:
     return resolved.withColumn("trace", F.expr(f"concat({parts})"))
 
 
+def without_labels(expectations: DataFrame) -> DataFrame:
+    """Narrower rows to match: `branch` and `mapping` are null, since trace and id tell them."""
+    return expectations.withColumns(dict.fromkeys(("branch", "mapping"), F.expr("string(null)")))
+
+
+def with_labels(rows: DataFrame) -> DataFrame:
+    """Restore what `without_labels` left out."""
+    before = "length(concat(platform, '|', string(pay_date), '|'))"
+    after = "length(substring_index(trace, '|', -1)) + 1"
+    branch = F.expr(f"substring(trace, {before} + 1, length(trace) - {before} - ({after}))")
+    return rows.withColumns({"branch": branch, "mapping": F.expr(f"coalesce(mapping, {_MAPPING})")})
+
+
 def branch_expectations(batches: DataFrame, branches: DataFrame, settings: Settings) -> DataFrame:
     """`expected_payouts` resolved to branches and traced."""
     if settings.loose_names:

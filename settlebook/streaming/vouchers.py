@@ -40,8 +40,10 @@ def start_reconciliation(
     """
     spark = books.bank.sparkSession
     vouchers = vouchers_table(spark, output)
-    deposits = AppendedTable(spark, f"{output}/deposits", DEPOSITS, "pay_date")
-    parts = AppendedTable(spark, f"{output}/batch_parts", BATCH_PARTS, "pay_date")
+    deposits = AppendedTable(spark, f"{output}/deposits", DEPOSITS, "pay_date", gather_dates=False)
+    parts = AppendedTable(
+        spark, f"{output}/batch_parts", BATCH_PARTS, "pay_date", gather_dates=False
+    )
 
     def land(table: AppendedTable, rows: DataFrame, increment: int) -> list:
         return partition_values(table.append(rows, increment), "pay_date")
@@ -63,10 +65,10 @@ def start_reconciliation(
             return
         paid = in_partitions(deposits.read(), "pay_date", affected)
         owed = batches(in_partitions(parts.read(), "pay_date", affected))
-        expectations = payouts.branch_expectations(owed, books.branches, settings)
+        expectations = payouts.branch_expectations(_in_play(owed, paid), books.branches, settings)
         with working_tables():
-            renewed = Reconciliation(paid, expectations, settings)
-            vouchers.replace_partitions(renewed.vouchers, affected)
+            renewed = Reconciliation(paid, payouts.without_labels(expectations), settings)
+            vouchers.replace_partitions(payouts.with_labels(renewed.vouchers), affected)
 
     both = books.bank.select("bank_id", "posted_on", "total", "platform").unionByName(
         books.orders.drop("loaded_at"), allowMissingColumns=True
@@ -75,6 +77,12 @@ def start_reconciliation(
     return start_increments(both, apply, checkpoint, interval, compact=[deposits, parts])
 
 
+def _in_play(batches: DataFrame, deposits: DataFrame) -> DataFrame:
+    """The batches that can get a voucher: debts, and payouts of a day that has a deposit."""
+    days = ", ".join(f"date '{day}'" for day in partition_values(deposits, "pay_date"))
+    return batches.where(f"expected_amount <= 0 or pay_date in ({days or 'null'})")
+
+
 def stream_settlement_vouchers(
     spark: SparkSession, data_dir: str, settings: Settings = MARCH_CLOSE, output: str | None = None
 ) -> DataFrame:

@@ -39,3 +39,8 @@ def distinct_sales(count: int) -> list[tuple]:
 def test_landing_shuffles_an_order_once(spark, tmp_path):
     orders = distinct_sales(30_000)
     assert times_shuffled(spark, tmp_path, "stream_order_dedup", orders + orders[:50]) < 1.7
+
+
+def test_payouts_of_days_without_deposits_are_not_matched(spark, tmp_path):
+    orders = [*distinct_sales(30_000), sale(-1, "01-09", "Sur|2", -5), sale(-2, "01-09", None, -5)]
+    assert times_shuffled(spark, tmp_path, "stream_settlement_vouchers", orders) < 3
