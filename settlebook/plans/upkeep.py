@@ -21,6 +21,7 @@ from settlebook.functions.dates import month_start
 from settlebook.operators.journal import JOURNAL_SCHEMA
 from settlebook.operators.orders import current_versions
 from settlebook.operators.period import since_cutoff
+from settlebook.operators.repeats import merge_repeated
 from settlebook.operators.vouchers import VOUCHER_SCHEMA
 from settlebook.reconciliation import Books, Reconciliation
 from settlebook.session import concurrently
@@ -167,14 +168,19 @@ def voucher_changes(
     )
 
 
+def _latest(versions: DataFrame) -> DataFrame:
+    """`current_versions`, without shuffling the orders that have a single one."""
+    return merge_repeated(versions, "order_id", current_versions)
+
+
 def _order_versions(spark: SparkSession, output: str) -> AppendedTable:
     schema = f"{SCHEMAS['platform_orders']}, first_loaded_at timestamp_ntz"
-    return AppendedTable(spark, f"{output}/order_versions", schema, merge=current_versions)
+    return AppendedTable(spark, f"{output}/order_versions", schema, merge=_latest)
 
 
 def current_orders(spark: SparkSession, output: str) -> DataFrame:
     """The latest version of each order that `upsert_orders` has stored under `output`."""
-    return current_versions(_order_versions(spark, output).read())
+    return _latest(_order_versions(spark, output).read())
 
 
 def upsert_orders(load: DataFrame, output: str) -> None:
@@ -186,7 +192,7 @@ def upsert_orders(load: DataFrame, output: str) -> None:
     table = _order_versions(load.sparkSession, output)
     increment = table.next_increment()
     table.compact(increment)
-    table.append(current_versions(load.selectExpr("*", "loaded_at as first_loaded_at")), increment)
+    table.append(_latest(load.selectExpr("*", "loaded_at as first_loaded_at")), increment)
 
 
 def orders_upsert_latest(

@@ -44,3 +44,8 @@ def test_landing_shuffles_an_order_once(spark, tmp_path):
 def test_payouts_of_days_without_deposits_are_not_matched(spark, tmp_path):
     orders = [*distinct_sales(30_000), sale(-1, "01-09", "Sur|2", -5), sale(-2, "01-09", None, -5)]
     assert times_shuffled(spark, tmp_path, "stream_settlement_vouchers", orders) < 3
+
+
+def test_an_upsert_shuffles_only_the_ids_of_orders_with_one_version(spark, tmp_path):
+    orders = [*distinct_sales(30_000), sale(1, "01-09", "Sur", 500)]
+    assert times_shuffled(spark, tmp_path, "orders_upsert_latest", orders) < 1.2
