@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 import regex
 
+from settlebook.llm import line_dedup as operator
 from settlebook.llm.line_dedup import dedup_lines, drop_repeated_lines
 from settlebook.llm.queries import line_dedup
 from tests.llm.corpus import documents, edited, in_id_order, numbered, prose, stated
@@ -112,6 +113,39 @@ def test_variants_are_found_among_many_lines_that_quote_one_passage(spark):
     assert_same_rows(dedup_lines(documents(spark, rows)), brute_force(rows))
 
 
+def rows_given_to(monkeypatch, step):
+    """A list that gets the size of the first argument of each call of a step."""
+    sizes, original = [], getattr(operator, step)
+
+    def counting(rows, *others):
+        sizes.append(rows.count())
+        return original(rows, *others)
+
+    monkeypatch.setattr(operator, step, counting)
+    return sizes
+
+
+def test_a_shared_phrase_makes_no_crowd(spark, monkeypatch):
+    rng = random.Random(10)
+    common = [f"word{n}" for n in range(60)]
+    lines = [" ".join(rng.choices(common, k=40)) for _ in range(200)]
+    lines = [f"{line} rare{n % 10}" for n, line in enumerate(lines)]
+    rows = numbered(rng, [*lines, edited(rng, lines[0], 8)])
+    crowds = rows_given_to(monkeypatch, "_by_rarest_words")
+    assert_same_rows(dedup_lines(documents(spark, rows)), brute_force(rows))
+    assert crowds == [0]
+
+
+def test_lines_of_a_crowd_that_share_one_rare_word_are_not_compared(spark, monkeypatch):
+    rng = random.Random(11)
+    passage, own = prose(rng, 24), [f"word{n}" for n in range(1500)]
+    lines = [f"{passage} {' '.join(rng.sample(own, 16))}" for _ in range(300)]
+    rows = numbered(rng, [*lines, edited(rng, lines[0], 8)])
+    compared = rows_given_to(monkeypatch, "with_contents")
+    assert_same_rows(dedup_lines(documents(spark, rows)), brute_force(rows))
+    assert 0 < sum(compared) < 10
+
+
 def test_sample_corpus(spark, small_dir):
     answers = brute_force(stated("SELECT doc_id, text FROM documents", small_dir))
     expected = [(doc_id, lines, len(removed), text) for doc_id, text, lines, removed in answers]
