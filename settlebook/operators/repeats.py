@@ -17,11 +17,22 @@ def merge_repeated(rows: DataFrame, key: str, merge: Callable[[DataFrame], DataF
     bounds what is broadcast, and only the rows that hit it are shuffled whole. `rows` is read more
     than once, so it should be a scan or a working table.
     """
+    single, others = split_repeated(rows, key)
+    return single.unionByName(merge(others))
+
+
+def split_repeated(
+    rows: DataFrame, key: str, store: Callable[[DataFrame], DataFrame] = lambda bitmap: bitmap
+) -> tuple[DataFrame, DataFrame]:
+    """Rows whose `key` surely occurs once, and all others, by the bitmap of `merge_repeated`.
+
+    A caller that reads them in several steps can `store` the bitmap, so that it is built once.
+    """
     word = F.pmod(F.shiftright(F.xxhash64(key), 6), BITMAP_WORDS)
     bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
     repeated = rows.groupBy(key).agg(F.expr("count(*) as _rows")).where("_rows > 1")
     bitmap = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    marked = rows.join(F.broadcast(store(bitmap)), word == F.col("_word"), "left")
     hit = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
     single, others = (marked.where(side).select(*rows.columns) for side in (~hit, hit))
-    return single.unionByName(merge(others))
+    return single, others

@@ -146,6 +146,37 @@ def test_lines_of_a_crowd_that_share_one_rare_word_are_not_compared(spark, monke
     assert 0 < sum(compared) < 10
 
 
+def test_lines_that_repeat_a_phrase_of_their_own_make_no_crowd(spark, monkeypatch):
+    rng = random.Random(12)
+    lines = [" ".join([f"first{n} second{n} third{n}"] * 30) for n in range(20)]
+    lines += [" ".join(["ba ke li mo"] * times) for times in (4, 5, 7)]
+    rows = numbered(rng, lines)
+    crowds = rows_given_to(monkeypatch, "_by_rarest_words")
+    assert_same_rows(dedup_lines(documents(spark, rows)), brute_force(rows))
+    assert crowds == [0]
+
+
+def test_long_lines_with_several_stock_phrases_are_not_compared(spark, monkeypatch):
+    rng = random.Random(13)
+    common = [f"word{n}" for n in range(100)]
+    phrases = [" ".join(f"phrase{n}part{k}" for k in range(5)) for n in range(20)]
+    lines = [
+        " ".join(f"{' '.join(rng.choices(common, k=15))} {one}" for one in rng.sample(phrases, 4))
+        for _ in range(150)
+    ]
+    rows = numbered(rng, [*lines, edited(rng, lines[0], 16), lines[1].split(" ", 16)[-1]])
+    crowds = rows_given_to(monkeypatch, "_by_rarest_words")
+    compared = rows_given_to(monkeypatch, "with_contents")
+    assert_same_rows(dedup_lines(documents(spark, rows)), brute_force(rows))
+    assert (crowds, sum(compared)) == ([0], 2)
+
+
+def test_any_marks_between_words_are_ignored(spark):
+    lines = ["ba ké 7", "Ba, Ké. 7.", " ba  ké , 7 ", "ba,ké.7", "ba\tké\xa07!"]
+    rows = list(enumerate([*lines, "baké 7", ". ", ". "]))
+    assert_same_rows(dedup_lines(documents(spark, rows)), brute_force(rows))
+
+
 def test_sample_corpus(spark, small_dir):
     answers = brute_force(stated("SELECT doc_id, text FROM documents", small_dir))
     expected = [(doc_id, lines, len(removed), text) for doc_id, text, lines, removed in answers]
