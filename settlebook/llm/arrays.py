@@ -43,7 +43,11 @@ def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def bounded_batches(
     batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most `max_bytes` of text; a longer text comes alone."""
+    """The same rows in batches of at most `max_bytes` of text; a longer text comes alone.
+
+    Arrow keeps freed memory to itself and workers outlive their tasks, so what one job left would
+    add to the needs of the next. It is handed back after each given batch.
+    """
     for batch in batches:
         ends = offsets_of(pc.binary_length(batch[column]).to_numpy())
         first = 0
@@ -51,6 +55,7 @@ def bounded_batches(
             last = max(first + 1, np.searchsorted(ends, ends[first] + max_bytes, "right") - 1)
             yield batch.slice(first, last - first)
             first = last
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import random
 import shutil
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from settlebook.llm.arrays import bounded_batches
 from tests.llm.corpus import prose, stated
 from tests.llm.test_bpe import library_ids
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def test_each_stage_removes_its_case_and_clean_documents_are_encoded(spark, sample_dir, tmp_path):
     rng = random.Random(16)
@@ -36,3 +41,28 @@ def test_each_stage_removes_its_case_and_clean_documents_are_encoded(spark, samp
     survivors = {doc_id: ids for doc_id, ids in encoded.items() if doc_id < 0}
     assert survivors == {-6: library_ids(planted[-6]), -5: library_ids(own), -1: []}
     assert 0.7 * len(docs) < len(encoded) < 0.9 * len(docs)
+
+
+@pytest.mark.parametrize(("chosen", "most_bytes"), [(None, 4_300_000), ("1m", 1_100_000)])
+def test_workers_get_long_texts_in_small_batches(spark, sample_dir, chosen, most_bytes):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    docs = spark.range(0, 1000, 1, 1).selectExpr("id as doc_id", "repeat('ba ', 10000) as text")
+    spark.conf.unset(BATCH_LIMIT)
+    if chosen:
+        spark.conf.set(BATCH_LIMIT, chosen)
+    try:
+        corpus_pipeline.tokenize(spark, docs, sample_dir)
+        received = [row.bytes for row in docs.mapInArrow(sizes, "bytes long").collect()]
+    finally:
+        spark.conf.unset(BATCH_LIMIT)
+    assert max(received) < most_bytes
+    assert sum(received) > 30_000_000
+
+
+def test_freed_memory_is_handed_back_after_each_batch(monkeypatch):
+    batch, pool = pa.record_batch({"text": ["ba", "ke", "li"]}), Mock()
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    assert [len(part) for part in bounded_batches([batch, batch], 4)] == [2, 1, 2, 1]
+    assert pool.release_unused.call_count == 2
