@@ -177,6 +177,47 @@ def test_any_marks_between_words_are_ignored(spark):
     assert_same_rows(dedup_lines(documents(spark, rows)), brute_force(rows))
 
 
+def test_edits_between_a_common_start_and_end_are_counted(spark):
+    rng, texts = random.Random(14), []
+    for n in range(150):
+        words = [f"one{n}", f"two{n}"]
+        base = rng.choices(words, k=rng.randint(4, 20))
+        variant = list(base)
+        for _ in range(rng.randint(1, 5)):
+            at = rng.randint(0, len(variant))
+            variant[at : at + rng.randint(0, 1)] = rng.choices(words, k=rng.randint(0, 2))
+        texts.append(f"{' '.join(base)}\n{' '.join(variant)}")
+    rows = numbered(rng, texts)
+    assert_same_rows(dedup_lines(documents(spark, rows)), brute_force(rows))
+
+
+def test_very_long_lines_are_linked_up_to_the_threshold(spark):
+    words = [f"word{n}" for n in range(10_000)]
+    lines = [words, words[2000:], words[:-2001]]
+    found = dedup_lines(documents(spark, enumerate(map(" ".join, lines))))
+    assert_same_rows(found.select("doc_id", "removed"), [(0, []), (1, [0]), (2, [])])
+
+
+def test_far_fewer_rows_than_words_are_shuffled(spark):
+    def shuffled_rows():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag("long-lines"))
+        stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+        return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+    rng = random.Random(15)
+    lines = [prose(rng, 200) for _ in range(500)]
+    docs = documents(spark, enumerate([*lines, edited(rng, lines[0], 40)]))
+    spark.sparkContext.addJobTag("long-lines")
+    try:
+        assert_same_rows(dedup_lines(docs).where("size(removed) > 0").select("doc_id"), [(500,)])
+    finally:
+        spark.sparkContext.removeJobTag("long-lines")
+    assert 0 < shuffled_rows() < 200 * len(lines) // 10
+
+
 def test_sample_corpus(spark, small_dir):
     answers = brute_force(stated("SELECT doc_id, text FROM documents", small_dir))
     expected = [(doc_id, lines, len(removed), text) for doc_id, text, lines, removed in answers]
