@@ -31,6 +31,7 @@ from settlebook.llm.tokenizing import (
     PerWorker,
     ignores_white_space,
     read_tokenizer,
+    tokenizer_rules,
     word_encoder,
 )
 
@@ -205,7 +206,7 @@ def _as_word(letters: str) -> str:
 
 def _codec(spark: SparkSession, tokenizer_file: str | None) -> PerWorker[_Codec]:
     definition = read_tokenizer(tokenizer_file)
-    parsed = json.loads(definition)
+    parsed = tokenizer_rules(definition)
     byte_level = '"ByteLevel"' in json.dumps(parsed["pre_tokenizer"])
     if not byte_level or parsed["decoder"] or not ignores_white_space(definition):
         raise ValueError("expected a byte-level BPE tokenizer with word ends and without a decoder")

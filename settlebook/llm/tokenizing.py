@@ -42,12 +42,21 @@ def read_tokenizer(path: str | None) -> str:
     return file.read_text(encoding="utf-8")
 
 
+def tokenizer_rules(definition: str) -> dict:
+    """A parsed tokenizer file without its vocabulary and merges, which take nearly all the room."""
+    parsed = json.loads(definition)
+    parsed["model"].update(vocab={}, merges=[])
+    return parsed
+
+
 def ignores_white_space(definition: str) -> bool:
     """Whether a tokenizer encodes the words of a text one by one and drops what lies between."""
-    parsed, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
+    parsed = tokenizer_rules(definition)
+    if not parsed["model"].get("end_of_word_suffix"):
+        return False
+    tokenizer = Tokenizer.from_str(json.dumps(parsed))
     return (
-        bool(parsed["model"].get("end_of_word_suffix"))
-        and all(len(token["content"].split()) == 1 for token in parsed["added_tokens"])
+        all(len(token["content"].split()) == 1 for token in parsed["added_tokens"])
         and tokenizer.pre_tokenizer is not None
         and [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str("a \n! ?")] == [*"a!?"]
     )

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 import shutil
+from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -11,8 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from settlebook.llm import tokenizing
 from settlebook.llm.arrays import bounded_batches
-from tests.llm.corpus import prose, stated
+from tests.llm.corpus import documents, prose, stated
 from tests.llm.test_bpe import library_ids
 
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -66,3 +69,31 @@ def test_freed_memory_is_handed_back_after_each_batch(monkeypatch):
     monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
     assert [len(part) for part in bounded_batches([batch, batch], 4)] == [2, 1, 2, 1]
     assert pool.release_unused.call_count == 2
+
+
+def test_a_stage_hands_back_what_the_jvm_freed_before_it(spark, tmp_path):
+    def resident_mb():
+        status = Path(f"/proc/{spark.sparkContext._gateway.proc.pid}/status").read_text()
+        return int(re.search(r"VmRSS:\s+(\d+)", status)[1]) / 1000
+
+    docs, native = documents(spark, []), spark._jvm.org.apache.spark.unsafe.Platform
+    blocks = [native.allocateMemory(100_000) for _ in range(3000)]
+    for number, block in enumerate(blocks):
+        native.setMemory(block, 1, 100_000)
+        # The few blocks that stay keep the allocator from returning the others by itself.
+        if number % 20:
+            native.freeMemory(block)
+    before = resident_mb()
+    corpus_pipeline.tokenize(spark, docs, str(tmp_path))
+    after = resident_mb()
+    for block in blocks[::20]:
+        native.freeMemory(block)
+    assert before - after > 150
+
+
+def test_only_workers_build_the_vocabulary(spark, tmp_path, monkeypatch):
+    library = Mock(wraps=tokenizing.Tokenizer)
+    monkeypatch.setattr(tokenizing, "Tokenizer", library)
+    encoded = corpus_pipeline.tokenize(spark, documents(spark, [(1, "ba ke")]), str(tmp_path))
+    assert encoded.first().ids == library_ids("ba ke")
+    assert max(len(call.args[0]) for call in library.from_str.call_args_list) < 10_000
