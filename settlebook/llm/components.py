@@ -14,17 +14,14 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     Large-star and small-star steps (Kiveris et al., 2014) alternate until every group is a star.
     Neither adds links, and the number of steps grows with the logarithm of a group's size.
     """
-    edges = links.toDF("a", "b").where("a <> b")
-    edges = stored(edges.selectExpr("greatest(a, b) as node", "least(a, b) as root"), "links")
-    while not _only_stars(edges):
-        edges = stored(_small_star(_large_star(edges)), "links")
-    return edges
+    edges = _edges(links)
+    return edges if _only_stars(edges) else _as_stars(edges)
 
 
 def with_links(roots: DataFrame, links: DataFrame) -> DataFrame:
     """A result of `smallest_connected` after adding further `links`."""
-    links = stored(links, "links")
-    return roots if links.isEmpty() else smallest_connected(roots.union(links))
+    edges = _edges(links)
+    return roots if edges.isEmpty() else _as_stars(roots.union(edges))
 
 
 def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -70,6 +67,18 @@ def with_contents(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     )
 
 
+def _edges(links: DataFrame) -> DataFrame:
+    edges = links.toDF("a", "b").where("a <> b")
+    return stored(edges.selectExpr("greatest(a, b) as node", "least(a, b) as root"), "links")
+
+
+def _as_stars(edges: DataFrame) -> DataFrame:
+    while True:
+        edges = stored(_small_star(_large_star(edges)), "links")
+        if _only_stars(edges):
+            return edges
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return per_key(edges, ["node"], F.min("root").alias("least"))
 
@@ -87,4 +96,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, node, true, root, false) as (node, has_root)")
     uses = ends.groupBy("node").agg(F.expr("any(has_root) and count(*) > 1 as unsettled"))
-    return uses.where("unsettled").count() == 0
+    return uses.where("unsettled").isEmpty()

@@ -171,6 +171,27 @@ def test_long_lines_with_several_stock_phrases_are_not_compared(spark, monkeypat
     assert (crowds, sum(compared)) == ([0], 2)
 
 
+def test_lines_that_share_only_their_first_and_last_word_never_meet(spark, monkeypatch):
+    lines = [f"first{n % 9} one{n} two{n} three{n} four{n} last{n % 2}" for n in range(90)]
+    rows = list(enumerate(lines))
+    groups = rows_given_to(monkeypatch, "_sharing_a_run")
+    assert_same_rows(dedup_lines(documents(spark, rows)), brute_force(rows))
+    assert groups == [0]
+
+
+def test_two_edits_at_any_places_of_a_short_line_are_linked(spark):
+    texts = []
+    for n, places in enumerate(combinations(range(10), 2)):
+        for kind, new in (("changed", ["other"]), ("dropped", [])):
+            base = [f"{kind}{n}word{at}" for at in range(10)]
+            variant = list(base)
+            for at in reversed(places):
+                variant[at : at + 1] = new
+            texts.append(f"{' '.join(base)}\n{' '.join(variant)}")
+    found = dedup_lines(documents(spark, enumerate(texts)))
+    assert_same_rows(found.select("doc_id", "removed"), [(n, [1]) for n in range(len(texts))])
+
+
 def test_any_marks_between_words_are_ignored(spark):
     lines = ["ba ké 7", "Ba, Ké. 7.", " ba  ké , 7 ", "ba,ké.7", "ba\tké\xa07!"]
     rows = list(enumerate([*lines, "baké 7", ". ", ". "]))
